@@ -31,3 +31,18 @@ def scored_runs(spark: SparkSession, data_dir: str, tasks: tuple[str, ...] | str
     if tasks is not None:
         df = df.where(F.col("task").isin(list(tasks) if not isinstance(tasks, str) else [tasks]))
     return df.dropDuplicates(["run_id", "obs_id"])
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the shared
+# inputs above; the per-job SQL next to each job builds on these.
+OBS_COLUMNS = [
+    "obs_id", "site_code", "name", "qty", "amount", "x1", "x2", "x3", "x4", "x5", "rate_version",
+    "grade", "channel", "region_code", "label", "label3", "target", "recorded_at", "loaded_at",
+]
+ARRIVAL_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in ["loaded_at", "obs_id"] + [c for c in OBS_COLUMNS if c not in ("loaded_at", "obs_id")])
+OBSERVATIONS_WITH_ROW_ID_SQL = f"SELECT row_number() OVER (ORDER BY {ARRIVAL_ORDER_SQL}) AS row_id, * FROM observations"
+
+_LATEST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["loaded_at"] + [c for c in OBS_COLUMNS if c not in ("obs_id", "loaded_at")])
+LATEST_PER_OBS_ID_SQL = f"""SELECT {', '.join(OBS_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY {_LATEST_ORDER}) AS rn FROM observations) WHERE rn = 1"""
+

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_of_long
 from quarry.operators import clean, features, sampling, stats
-from quarry.plans.common import observations, observations_with_row_id
+from quarry.plans.common import (
+    LATEST_PER_OBS_ID_SQL,
+    OBS_COLUMNS,
+    OBSERVATIONS_WITH_ROW_ID_SQL,
+    observations,
+    observations_with_row_id,
+)
 from quarry.session import store_path
 from quarry.sources import store
 from quarry.sources.delimited import import_delimited
@@ -204,3 +210,97 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     return ingested_lines(spark, root).select("line_id", "dataset_id", "file_name", "line_no", "fields", "n_fields", "status")
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; tests compare each job with it.
+_R = f"WITH r AS ({OBSERVATIONS_WITH_ROW_ID_SQL})"
+_REST = ", ".join(c for c in OBS_COLUMNS)
+
+LOAD_WITH_ROW_ID_SQL = OBSERVATIONS_WITH_ROW_ID_SQL
+
+RENAME_NAME_SQL = "SELECT " + ", ".join("name AS asset_name" if c == "name" else c for c in OBS_COLUMNS) + " FROM observations"
+
+SELECT_LABEL_FEATURES_SQL = f"{_R} SELECT row_id, label, x1, x2, x3 FROM r"
+
+AMOUNT_AT_LEAST_100_SQL = "SELECT obs_id, site_code, amount, qty, loaded_at FROM observations WHERE amount >= 100"
+
+PRESENT_NAMES_SQL = f"""{_R} SELECT row_id, obs_id, name FROM r
+WHERE NOT (name IS NULL OR trim(name, ' ') = '' OR name IN ('null', 'NULL'))"""
+
+FILLED_CONSTANTS_SQL = f"""{_R} SELECT row_id, obs_id,
+  CASE WHEN name IS NULL OR name IN ('', '''''', '""', 'null', 'NULL') THEN 'unknown' ELSE name END AS name,
+  coalesce(qty, 0) AS qty FROM r"""
+
+FILLED_MEANS_SQL = f"""{_R} SELECT row_id, obs_id,
+  coalesce(qty, (SELECT CAST(trunc(avg(qty)) AS INTEGER) FROM observations)) AS qty,
+  coalesce(x3, (SELECT avg(x3) FROM observations)) AS x3 FROM r"""
+
+MARKER_TO_ZERO_SQL = f"{_R} SELECT row_id, obs_id, CASE WHEN qty = -999 THEN 0 ELSE qty END AS qty FROM r"
+
+MARKER_TO_MEAN_SQL = f"""{_R} SELECT row_id, obs_id,
+  CASE WHEN qty = -999 THEN (SELECT CAST(trunc(avg(qty)) AS INTEGER) FROM observations) ELSE qty END AS qty FROM r"""
+
+DISTINCT_CONTENT_SQL = f"{_R} SELECT min(row_id) AS row_id, {_REST} FROM r GROUP BY {_REST}"
+
+
+def _draw(seed: int, key: str = "row_id") -> str:
+    return f"CAST(('0x' || substr(md5('{seed}' || ':' || CAST({key} AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0"
+
+
+TEN_PERCENT_SAMPLE_SQL = f"{_R} SELECT row_id, obs_id, site_code, amount, label FROM r WHERE {_draw(42)} < 0.1"
+
+X1_STRATA_SAMPLE_SQL = f"""{_R}, s AS (SELECT min(x1) AS lo, max(x1) AS hi FROM r),
+t AS (SELECT r.*, CASE WHEN s.hi = s.lo THEN 1
+  ELSE CAST(least(greatest(ceil((x1 - s.lo) / ((s.hi - s.lo) / 4)), 1), 4) AS INTEGER) END AS stratum FROM r, s WHERE x1 IS NOT NULL)
+SELECT row_id, obs_id, x1, stratum FROM t WHERE {_draw(0)} < 0.2"""
+
+SEVENTY_THIRTY_SPLIT_SQL = f"""{_R} SELECT row_id, obs_id, label,
+  CASE WHEN {_draw(11)} < 0.7 THEN 'train' ELSE 'test' END AS part,
+  (SELECT count(DISTINCT label) FROM observations) AS num_classes FROM r"""
+
+SCALED_BESIDE_SOURCE_SQL = f"""{_R}, s AS (SELECT min(x1) a1, max(x1) b1, min(x2) a2, max(x2) b2, min(x3) a3, max(x3) b3 FROM r)
+SELECT row_id, obs_id, label,
+  CASE WHEN b1 = a1 THEN CASE WHEN x1 IS NOT NULL THEN 0.0 END ELSE (x1 - a1) * (1.0 / (b1 - a1)) END AS s_x1,
+  CASE WHEN b2 = a2 THEN CASE WHEN x2 IS NOT NULL THEN 0.0 END ELSE (x2 - a2) * (1.0 / (b2 - a2)) END AS s_x2,
+  CASE WHEN b3 = a3 THEN CASE WHEN x3 IS NOT NULL THEN 0.0 END ELSE (x3 - a3) * (1.0 / (b3 - a3)) END AS s_x3
+FROM r, s"""
+
+ID_MD5_SQL = "SELECT obs_id, md5(unhex(lpad(hex(obs_id), 16, '0'))) AS hash_key FROM new_observations"
+
+_TRAINING_REST = "name, qty, x1, x2, x3, x4, x5, grade, channel, label"
+TRAINING_TABLE_SQL = f"""WITH latest AS ({LATEST_PER_OBS_ID_SQL}),
+l AS (SELECT * REPLACE (CASE WHEN qty = -999 THEN NULL ELSE qty END AS qty) FROM latest WHERE label IS NOT NULL),
+m AS (SELECT CAST(trunc(avg(qty)) AS INTEGER) AS q, avg(x2) AS m2, avg(x3) AS m3, avg(x4) AS m4 FROM l),
+f AS (SELECT obs_id,
+  CASE WHEN name IS NULL OR trim(name, ' ') = '' OR name IN ('null', 'NULL') THEN 'unknown' ELSE trim(name, ' ') END AS name,
+  coalesce(qty, m.q) AS qty, x1, coalesce(x2, m.m2) AS x2, coalesce(x3, m.m3) AS x3, coalesce(x4, m.m4) AS x4,
+  x5, grade, channel, label FROM l, m)
+SELECT min(obs_id) AS obs_id, {_TRAINING_REST} FROM f GROUP BY {_TRAINING_REST}"""
+
+PREPARED_ABOVE_AVERAGE_SQL = f"""{_R}, k AS (SELECT * FROM r WHERE amount > (SELECT avg(amount) FROM observations)),
+s AS (SELECT avg(x1) m1, stddev_samp(x1) s1, avg(x4) m4, stddev_samp(x4) s4 FROM k)
+SELECT row_id, obs_id, site_code, amount,
+  CASE WHEN s1 IS NULL OR s1 = 0 OR isnan(s1) THEN CASE WHEN x1 IS NOT NULL THEN 0.0 END ELSE (x1 - m1) / s1 END AS x1,
+  CASE WHEN s4 IS NULL OR s4 = 0 OR isnan(s4) THEN CASE WHEN x4 IS NOT NULL THEN 0.0 END ELSE (x4 - m4) / s4 END AS x4
+FROM k, s"""
+
+OBSERVATION_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS records, count(*) - count({c}) AS lost_records,
+  avg(CAST({c} AS DOUBLE)) AS mean, var_samp(CAST({c} AS DOUBLE)) AS variance, stddev_samp(CAST({c} AS DOUBLE)) AS stddev,
+  min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM observations"""
+    for c in OBS_NUMERIC
+)
+
+FIRST_100_PREVIEW_SQL = f"""{_R} SELECT 'load-1' AS step_id, CAST(row_id AS INTEGER) AS ordinal, row_id, obs_id, site_code, name,
+  qty, amount, x1, label, loaded_at FROM r WHERE row_id <= 100"""
+
+_SCORED = "run_id, obs_id, task, model_kind, prediction, label"
+TEN_SEEDED_SCORED_ROWS_SQL = f"""WITH d AS (SELECT DISTINCT {_SCORED} FROM scored_rows WHERE prediction IS NOT NULL),
+c AS (SELECT * FROM d ORDER BY run_id, obs_id LIMIT 1000)
+SELECT * FROM c ORDER BY {_draw(5, "CAST(run_id AS VARCHAR) || ':' || CAST(obs_id AS VARCHAR)")} LIMIT 10"""
+
+KEYED_SCORED_ROWS_SQL = "SELECT DISTINCT * FROM scored_rows"
+
+FIRST_TO_LAST_RUN_SQL = """WITH d AS (SELECT DISTINCT * FROM scored_rows), b AS (SELECT min(run_id) lo, max(run_id) hi FROM d)
+SELECT run_id, obs_id, prediction, label FROM d, b
+WHERE (run_id > lo OR (run_id = lo AND obs_id >= 0)) AND (run_id < hi OR (run_id = hi AND obs_id < 0))"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import features, stats
 from quarry.operators.mdlp import apply_cuts, mdlp_cuts, save_cuts
-from quarry.plans.common import observations, observations_with_row_id
+from quarry.plans.common import OBSERVATIONS_WITH_ROW_ID_SQL, observations, observations_with_row_id
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +103,70 @@ def svd_project(spark: SparkSession, data_dir: str) -> DataFrame:
     df = observations_with_row_id(spark, data_dir).select("row_id", "obs_id", "x1", "x2", "x3", "x4")
     return features.svd_project(df, ["x1", "x2", "x3", "x4"], 2, prefix="sv")
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return; tests compare each job with it.
+_R = f"WITH r AS ({OBSERVATIONS_WITH_ROW_ID_SQL})"
+
+
+def _scaled(c: str) -> str:
+    return f"CASE WHEN max({c}) OVER () = min({c}) OVER () THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END " \
+           f"ELSE ({c} - min({c}) OVER ()) * (1.0 / (max({c}) OVER () - min({c}) OVER ())) END AS {c}"
+
+
+UNIT_RANGE_SQL = f"{_R} SELECT row_id, obs_id, {_scaled('amount')}, {_scaled('x4')}, {_scaled('rate_version')} FROM r"
+
+L2_ROWS_SQL = f"""{_R}, n AS (SELECT *, sqrt(x1 * x1 + x2 * x2 + x3 * x3) AS nrm FROM r)
+SELECT row_id, obs_id,
+  CASE WHEN nrm IS NULL THEN NULL WHEN nrm = 0 THEN x1 ELSE x1 / nrm END AS x1,
+  CASE WHEN nrm IS NULL THEN NULL WHEN nrm = 0 THEN x2 ELSE x2 / nrm END AS x2,
+  CASE WHEN nrm IS NULL THEN NULL WHEN nrm = 0 THEN x3 ELSE x3 / nrm END AS x3 FROM n"""
+
+
+def _log10_shifted(c: str) -> str:
+    shift = f"(CASE WHEN min({c}) OVER () <= 0 THEN -2.0 * min({c}) OVER () ELSE 0.0 END)"
+    return f"CASE WHEN {c} + {shift} > 0 THEN log10({c} + {shift}) END AS {c}"
+
+
+LOG10_SHIFTED_SQL = f"{_R} SELECT row_id, obs_id, {_log10_shifted('amount')}, {_log10_shifted('x4')} FROM r"
+
+X1_TIMES_X5_SQL = f"{_R} SELECT row_id, obs_id, label, x1 * x5 AS x1_x5 FROM r"
+
+
+def _width_bin(c: str, n: int) -> str:
+    lo, hi = f"min({c}) OVER ()", f"max({c}) OVER ()"
+    return f"CASE WHEN {hi} = {lo} THEN CASE WHEN {c} IS NOT NULL THEN 0.0 END " \
+           f"ELSE CAST(floor(({c} - {lo}) * ({n - 1}.0 / ({hi} - {lo}))) AS DOUBLE) END AS {c}"
+
+
+EQUAL_WIDTH_BINS_SQL = f"{_R} SELECT row_id, obs_id, {_width_bin('x1', 10)}, {_width_bin('x4', 10)} FROM r"
+
+
+def _frequency_bin(c: str, n: int) -> str:
+    return f"""(SELECT row_id, CAST(floor((row_number() OVER (ORDER BY {c}, row_id) - 1) / (count(*) OVER () / {n}.0)) AS DOUBLE) AS b
+  FROM r WHERE {c} IS NOT NULL)"""
+
+
+EQUAL_FREQUENCY_BINS_SQL = f"""{_R} SELECT r.row_id, r.obs_id, a.b AS x4, m.b AS amount FROM r
+LEFT JOIN {_frequency_bin('x4', 10)} a ON a.row_id = r.row_id
+LEFT JOIN {_frequency_bin('amount', 10)} m ON m.row_id = r.row_id"""
+
+
+def _clamp(c: str, lo: str, hi: str) -> str:
+    return f"CASE WHEN {c} < {lo} THEN {lo} WHEN {c} > {hi} THEN {hi} ELSE {c} END AS {c}"
+
+
+ZSCORE_CLAMPED_SQL = f"""{_R}, s AS (SELECT avg(amount) ma, stddev_samp(amount) sa, avg(x4) m4, stddev_samp(x4) s4 FROM r)
+SELECT row_id, obs_id, {_clamp('amount', 'ma - 3 * sa', 'ma + 3 * sa')}, {_clamp('x4', 'm4 - 3 * s4', 'm4 + 3 * s4')} FROM r, s"""
+
+THRESHOLD_CLAMPED_SQL = f"{_R} SELECT row_id, obs_id, {_clamp('amount', '0.0', '10000.0')} FROM r"
+
+
+def _order_stat(c: str, frac: float) -> str:
+    return f"""(SELECT {c} FROM (SELECT {c}, row_number() OVER (ORDER BY {c}) - 1 AS i, count(*) OVER () AS n FROM r WHERE {c} IS NOT NULL)
+  WHERE i = least(CAST(floor(n * {frac}) AS BIGINT), n - 1))"""
+
+
+PERCENTILE_CLAMPED_SQL = f"""{_R}, s AS (SELECT {_order_stat('amount', 0.01)} AS la, {_order_stat('amount', 0.99)} AS ua,
+  {_order_stat('x4', 0.01)} AS l4, {_order_stat('x4', 0.99)} AS u4)
+SELECT row_id, obs_id, {_clamp('amount', 'la', 'ua')}, {_clamp('x4', 'l4', 'u4')} FROM r, s"""
