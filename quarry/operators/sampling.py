@@ -30,7 +30,8 @@ def stratum_expr(column: str, lo: float, hi: float, layers: int):
         return F.when(F.col(column).isNotNull(), F.lit(1))
     width = (hi - lo) / layers
     raw = F.ceil((F.col(column) - F.lit(lo)) / F.lit(width))
-    return F.least(F.greatest(raw, F.lit(1)), F.lit(layers)).cast("int")
+    # greatest/least skip NULLs, so guard NULL values explicitly
+    return F.when(F.col(column).isNotNull(), F.least(F.greatest(raw, F.lit(1)), F.lit(layers)).cast("int"))
 
 
 def stratified_sample(
