@@ -117,3 +117,50 @@ def with_running_sums(df: DataFrame, order: Sequence[str | Column], columns: Seq
         offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PID) + 1)
         out = out.withColumn(prefix + c, offset + F.sum(c).over(window))
     return out.drop(_TIE, _PID)
+
+
+def with_next_value(df: DataFrame, feature: str = "feature", value: str = "value", name: str = "next_value") -> DataFrame:
+    """Add ``name``: the next larger ``value`` within the same ``feature`` (NULL for the largest).
+
+    Expects one row per ``(feature, value)``. The rows are range-partitioned
+    and sorted once; inside a partition the successor comes from ``lead``
+    over a window confined to that partition, and the successor of a
+    partition's last row is the first row of the next non-empty partition
+    (one small row per partition collected to the driver).
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    keys = [F.col(feature).asc_nulls_first(), F.col(value).asc_nulls_first()]
+    ordered = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    firsts = {
+        r[_PID]: (r["f"], r["v"])
+        for r in ordered.groupBy(_PID).agg(F.min(F.struct(F.col(feature).alias("f"), F.col(value).alias("v"))).alias("m"))
+        .select(_PID, "m.f", "m.v").collect()
+    }
+    following_f, following_v = [], []
+    pids = sorted(firsts)
+    for i, p in enumerate(pids):
+        nxt = firsts[pids[i + 1]] if i + 1 < len(pids) else (None, None)
+        following_f.append((p, nxt[0]))
+        following_v.append((p, nxt[1]))
+    if pids:
+        next_f = F.create_map(*[x for p, f in following_f for x in (F.lit(p), F.lit(f))])
+        next_v = F.create_map(*[x for p, v in following_v for x in (F.lit(p), F.lit(v).cast("double"))])
+    window = Window.partitionBy(_PID).orderBy(*keys)
+    inside = F.lead(F.col(value)).over(window)
+    is_last = F.lead(F.col(value)).over(window).isNull()
+    if pids:
+        across = F.when(next_f[F.col(_PID)] == F.col(feature), next_v[F.col(_PID)])
+    else:
+        across = F.lit(None).cast("double")
+    same_feature = F.lead(F.col(feature)).over(window) == F.col(feature)
+    out = ordered.withColumn(name, F.when(is_last, across).when(same_feature, inside))
+    return out.drop(_PID)

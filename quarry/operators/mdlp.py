@@ -13,9 +13,10 @@ Distributed plan: class counts per (feature, value) are aggregated once and
 given running sums in (feature, value) order by the distributed running-sum
 primitive, so any interval's class counts left of a candidate are a
 difference of two running sums. Each recursion level is then one aggregate
-over all open intervals of all features (the best candidate per interval)
-plus one small aggregate for the next distinct value after each winner;
-only the winners, one row per open interval, reach the driver.
+over all open intervals of all features (the best candidate per interval,
+carrying the next distinct value for the midpoint); only the winners, one
+row per open interval, reach the driver, which also derives the new
+intervals' class counts from them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from quarry.functions.ranks import with_running_sums
+from quarry.functions.ranks import with_next_value, with_running_sums
 from quarry.session import store_path
 
 
@@ -71,68 +72,52 @@ def mdlp_cuts(df: DataFrame, label: str, features: Sequence[str], max_bins: int
     base_map = [F.create_map(*[x for f in sorted(base) for x in (F.lit(f), F.lit(base[f][i]))]) for i in range(k)] if base else []
     table = summed.select(
         "feature", "value", *cnt, *[(F.col(f"p_{c}") - base_map[i][F.col("feature")]).alias(f"l_{c}") for i, c in enumerate(cnt)]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    table = with_next_value(table).persist(StorageLevel.MEMORY_AND_DISK)
 
     accepted: dict[str, list[tuple[float, float]]] = {f: [] for f in features}
-    # open intervals by their bounding cuts, None for an open end
-    open_ivs: set[tuple[str, float | None, float | None]] = {(f, None, None) for f in totals}
+    # open intervals: (feature, lower cut, upper cut) -> (running counts before it, its class counts)
+    open_ivs = {(f, None, None): ([0.0] * k, list(totals[f])) for f in totals}
     try:
         while open_ivs:
             bounds = {f: sorted(c for c, _ in accepted[f]) for f in features}
             by_key = {f"{f}#{0 if lo is None else bounds[f].index(lo) + 1}": (f, lo, hi) for f, lo, hi in open_ivs}
-            cut_map = F.create_map(*[x for f in features for x in (F.lit(f), F.array(*[F.lit(float(b)) for b in bounds[f]]) if bounds[f] else F.array().cast("array<double>"))])
+            empty = F.array().cast("array<double>")
+            cut_map = F.create_map(*[x for f in features for x in (F.lit(f), F.array(*[F.lit(float(b)) for b in bounds[f]]) if bounds[f] else empty)])
             idx = F.size(F.filter(cut_map[F.col("feature")], lambda b: b < F.col("value")))
             keys = sorted(by_key)
-            rows = table.withColumn("iv", idx).withColumn("key", _key("feature", F.col("iv"))).where(F.col("key").isin(keys))
-            ivs = rows.groupBy("key").agg(
-                *[F.min(F.col(f"l_{c}") - F.col(c)).alias(f"s_{c}") for c in cnt],
-                *[F.max(f"l_{c}").alias(f"e_{c}") for c in cnt],
-                F.max("value").alias("vmax"),
-                F.count(F.lit(1)).alias("nd"),
-            ).collect()
-            info = {r["key"]: r for r in ivs}
-            live = [kk for kk in keys if kk in info and info[kk]["nd"] >= 2]
-            if not live:
-                break
-            start = [F.create_map(*[x for kk in live for x in (F.lit(kk), F.lit(float(info[kk][f"s_{c}"])))]) for c in cnt]
-            tot = [F.create_map(*[x for kk in live for x in (F.lit(kk), F.lit(float(info[kk][f"e_{c}"] - info[kk][f"s_{c}"])))]) for c in cnt]
-            vmax = F.create_map(*[x for kk in live for x in (F.lit(kk), F.lit(float(info[kk]["vmax"])))])
-            cand = rows.where(F.col("key").isin(live) & (F.col("value") < vmax[F.col("key")]))
+            start = [F.create_map(*[x for kk in keys for x in (F.lit(kk), F.lit(float(open_ivs[by_key[kk]][0][i])))]) for i in range(k)]
+            tot = [F.create_map(*[x for kk in keys for x in (F.lit(kk), F.lit(float(open_ivs[by_key[kk]][1][i])))]) for i in range(k)]
+            rows = table.withColumn("key", _key("feature", idx)).where(F.col("key").isin(keys))
             left = [F.col(f"l_{c}") - start[i][F.col("key")] for i, c in enumerate(cnt)]
             right = [tot[i][F.col("key")] - left[i] for i in range(k)]
             nl = sum(left[1:], left[0])
             nr = sum(right[1:], right[0])
             weighted = _xlogx(nl) - sum((_xlogx(x) for x in left[1:]), _xlogx(left[0])) + _xlogx(nr) - sum((_xlogx(x) for x in right[1:]), _xlogx(right[0]))
-            best = cand.groupBy("key").agg(
-                F.min(F.struct(weighted.alias("w"), F.col("value").alias("v"), *[x.alias(f"a{i}") for i, x in enumerate(left)])).alias("b")
+            # a candidate cut needs rows on both sides; one aggregate finds every open interval's best cut
+            best = rows.where(nr > 0).groupBy("key").agg(
+                F.min(F.struct(weighted.alias("w"), F.col("value").alias("v"), F.col("next_value").alias("nv"),
+                               *[x.alias(f"a{i}") for i, x in enumerate(left)])).alias("b")
             ).collect()
-            winners = {r["key"]: r["b"] for r in best}
-            nxt_cond = None
-            for kk, b in winners.items():
-                cond = (F.col("key") == kk) & (F.col("value") > F.lit(b["v"]))
-                nxt_cond = cond if nxt_cond is None else nxt_cond | cond
-            nexts = {}
-            if nxt_cond is not None:
-                nexts = {r["key"]: r["n"] for r in rows.where(nxt_cond).groupBy("key").agg(F.min("value").alias("n")).collect()}
-            new_open = set()
-            for kk, b in winners.items():
-                f, lo, hi = by_key[kk]
-                total = [info[kk][f"e_{c}"] - info[kk][f"s_{c}"] for c in cnt]
+            new_open = {}
+            for r in best:
+                b = r["b"]
+                f, lo, hi = by_key[r["key"]]
+                before, total = open_ivs[(f, lo, hi)]
                 lcounts = [b[f"a{j}"] for j in range(k)]
                 rcounts = [t - a for t, a in zip(total, lcounts)]
                 n = sum(total)
                 hs, h1, h2 = _entropy(total), _entropy(lcounts), _entropy(rcounts)
-                e = (sum(lcounts) * h1 + sum(rcounts) * h2) / n
-                gain = hs - e
+                gain = hs - (sum(lcounts) * h1 + sum(rcounts) * h2) / n
                 ks = sum(1 for t in total if t > 0)
                 k1 = sum(1 for t in lcounts if t > 0)
                 k2 = sum(1 for t in rcounts if t > 0)
                 delta = math.log2(3**ks - 2) - (ks * hs - k1 * h1 - k2 * h2)
                 if n > 1 and gain > (math.log2(n - 1) + delta) / n:
-                    cut = (b["v"] + nexts[kk]) / 2.0
+                    cut = (b["v"] + b["nv"]) / 2.0
                     accepted[f].append((cut, gain))
-                    new_open.add((f, lo, cut))
-                    new_open.add((f, cut, hi))
+                    new_open[(f, lo, cut)] = (before, lcounts)
+                    new_open[(f, cut, hi)] = ([p + a for p, a in zip(before, lcounts)], rcounts)
             open_ivs = new_open
     finally:
         table.unpersist()

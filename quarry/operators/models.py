@@ -9,8 +9,9 @@ Trainers return a fitted :class:`pyspark.ml.PipelineModel` whose stages are
 
 so a saved model scores any table by feature *names*, and rows with a missing
 feature get NULL instead of a guess. Fitting is done by ``pyspark.ml`` (all
-distributed); the two gradient-descent learners run one DataFrame aggregate
-per iteration over a persisted training set.
+distributed); least squares by gradient descent reads the table once for its
+sufficient statistics, and the hinge-loss learner runs one aggregate per
+iteration over a persisted training set.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import json
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark import keyword_only
 from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -151,30 +154,51 @@ def gradient_descent(
     ``loss="hinge"`` (labels 0/1 mapped to -1/+1, L2 ``reg``):
     ``w = w (1 - eta reg) - eta * mean(-y x if y w.x < 1 else 0)``.
     Stops early when the update's norm falls below ``tol * max(|w|, 1)``.
-    Each iteration is one aggregate over the persisted rows.
+
+    The squared loss needs only ``X'X``, ``X'y`` and the row count, so the
+    table is read once (one aggregate) and the iterations run on the d x d
+    sums. The hinge loss depends on which rows are inside the margin, so it
+    runs one aggregate per iteration over the persisted rows.
     """
     if loss not in ("squared", "hinge"):
         raise ValueError("loss must be 'squared' or 'hinge'")
-    cols = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(features)]
+    d = len(features)
+    xs = [F.col(c).cast("double") for c in features]
     y = F.col(label).cast("double")
-    if loss == "hinge":
-        y = F.when(y == 1.0, F.lit(1.0)).otherwise(F.lit(-1.0))
-    rows = df.select(*cols, y.alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    if loss == "squared":
+        sums = [F.count(F.lit(1)).alias("n")]
+        sums += [F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}") for i in range(d) for j in range(i, d)]
+        sums += [F.sum(y * xs[i]).alias(f"b{i}") for i in range(d)]
+        row = df.agg(*sums).first()
+        n = row["n"]
+        if not n:
+            return [0.0] * d
+        gram = np.zeros((d, d))
+        for i in range(d):
+            for j in range(i, d):
+                gram[i, j] = gram[j, i] = row[f"g{i}_{j}"]
+        xty = np.array([row[f"b{i}"] for i in range(d)])
+        w = np.zeros(d)
+        for t in range(1, iterations + 1):
+            eta = step / math.sqrt(t)
+            new = w - eta * (gram @ w - xty) / n
+            delta = float(np.linalg.norm(new - w))
+            w = new
+            if delta < tol * max(float(np.linalg.norm(w)), 1.0):
+                break
+        return [float(v) for v in w]
+    y = F.when(y == 1.0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    rows = df.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], y.alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        d = len(features)
         w = [0.0] * d
         for t in range(1, iterations + 1):
             eta = step / math.sqrt(t)
             dot = sum((F.col(f"x{i}") * F.lit(w[i]) for i in range(1, d)), F.col("x0") * F.lit(w[0]))
-            if loss == "squared":
-                grads = [F.avg((dot - F.col("y")) * F.col(f"x{i}")).alias(f"g{i}") for i in range(d)]
-            else:
-                active = F.col("y") * dot < 1.0
-                grads = [F.avg(F.when(active, -F.col("y") * F.col(f"x{i}")).otherwise(0.0)).alias(f"g{i}") for i in range(d)]
+            active = F.col("y") * dot < 1.0
+            grads = [F.avg(F.when(active, -F.col("y") * F.col(f"x{i}")).otherwise(0.0)).alias(f"g{i}") for i in range(d)]
             row = rows.agg(*grads).first()
             g = [row[f"g{i}"] or 0.0 for i in range(d)]
-            shrink = 1.0 - eta * reg if loss == "hinge" else 1.0
-            new = [w[i] * shrink - eta * g[i] for i in range(d)]
+            new = [w[i] * (1.0 - eta * reg) - eta * g[i] for i in range(d)]
             delta = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
             w = new
             if delta < tol * max(math.sqrt(sum(v * v for v in w)), 1.0):
@@ -259,8 +283,15 @@ def fit_supervised(df: DataFrame, kind: str, features: Sequence[str], label: str
         )
         learned = LinearWeightsModel(featureNames=list(features), weights=w, classify=kind == "linear_svm")
         return PipelineModel(stages=[learned])
-    assembled = CompleteRowAssembler(inputCols=list(features)).transform(rows)
-    model = _estimator(kind, label, params).fit(assembled)
+    # iterative learners read the training rows many times: keep the assembled rows for the fit only
+    assembled = (
+        CompleteRowAssembler(inputCols=list(features)).transform(rows).select(FEATURES, label)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        model = _estimator(kind, label, params).fit(assembled)
+    finally:
+        assembled.unpersist()
     return _wrap(features, model)
 
 

@@ -9,10 +9,13 @@ metrics, and score a table (NULL where a feature is missing).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.functions.ranks import with_position
 from quarry.operators import clustering, metrics
@@ -256,21 +259,28 @@ COMPARED = [
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every binary classifier on one shared 70/30 split, compared on the held-out part."""
+    """Every binary classifier on one shared 70/30 split, compared on the held-out part.
+
+    The training part is persisted once and the six learners are fitted from
+    concurrent driver threads, so their Spark jobs share the cluster instead
+    of queueing one model after another.
+    """
     obs = complete_rows(observations_with_row_id(spark, data_dir), ["label", *FEATURES_7])
     train, test = split_parts(obs, 0.7, seed=11)
-    scored_parts = []
-    for kind, feats, params in COMPARED:
-        model = fit_supervised(train, kind, feats, "label", num_classes=2, **params)
-        scored = model.transform(test).select("label", "prediction").withColumn("model_kind", F.lit(kind))
-        scored_parts.append(scored)
-        save_model(spark, f"compare_{kind}", kind, model, {})
-    allp = scored_parts[0]
-    for s in scored_parts[1:]:
-        allp = allp.unionByName(s)
-    held = metrics.binary_metrics(allp, group="model_kind")
-    acc = metrics.accuracy(allp, group="model_kind")
-    return held.join(acc, "model_kind").select(
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=len(COMPARED)) as pool:
+            models = list(pool.map(lambda c: fit_supervised(train, c[0], c[1], "label", num_classes=2, **c[2]), COMPARED))
+    finally:
+        train.unpersist()
+    parts = [m.transform(test).select("label", "prediction", F.lit(c[0]).alias("model_kind")) for m, c in zip(models, COMPARED)]
+    scored = reduce(DataFrame.unionByName, parts)
+    held = metrics.binary_metrics(scored, group="model_kind")
+    acc = metrics.accuracy(scored, group="model_kind")
+    result = held.join(acc, "model_kind").select(
         "model_kind", F.col("rows").alias("held_out_rows"), "accuracy", "roc_area", "pr_area"
-    )
-
+    ).collect()
+    for (kind, _, _), model in zip(COMPARED, models):
+        found = [r.asDict() for r in result if r["model_kind"] == kind]
+        save_model(spark, f"compare_{kind}", kind, model, found[0] if found else {})
+    return spark.createDataFrame(result, "model_kind string, held_out_rows bigint, accuracy double, roc_area double, pr_area double")
