@@ -50,18 +50,24 @@ def prediction_histogram(df: DataFrame, prediction: str = "prediction", group: s
 def class_feature_profile(
     df: DataFrame, features: Sequence[str], prediction: str = "prediction", group: str = "run_id", bins: int = 3
 ) -> DataFrame:
-    """Per group and feature, rows by predicted class in ``bins`` equal-width bins; constant features skipped."""
+    """Per group and feature, rows by predicted class in ``bins`` equal-width bins; constant features skipped.
+
+    Two passes over the long ``(group, prediction, feature, x)`` cells: one
+    aggregate per (group, feature, class) gives both the ranges and the
+    classes present, the second counts the bins.
+    """
     cells = df.select(
         group,
         F.col(prediction).alias("prediction"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features])).alias("c"),
-    ).select(group, "prediction", "c.feature", "c.x").where(F.col("x").isNotNull())
-    stats = cells.groupBy(group, "feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).where(F.col("hi") > F.col("lo"))
-    binned = cells.join(stats, [group, "feature"]).select(
+    ).select(group, "prediction", "c.feature", "c.x")
+    per_class = cells.groupBy(group, "feature", "prediction").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    stats = per_class.groupBy(group, "feature").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).where(F.col("hi") > F.col("lo"))
+    classes = per_class.select(group, "prediction").distinct()
+    binned = cells.where(F.col("x").isNotNull()).join(stats, [group, "feature"]).select(
         group, "feature", "prediction", _bin(F.col("x"), F.col("lo"), F.col("hi"), F.lit(bins)).alias("bin")
     )
     counts = binned.groupBy(group, "feature", "bin", "prediction").agg(F.count(F.lit(1)).alias("count"))
-    classes = df.select(group, F.col(prediction).alias("prediction")).distinct()
     grid = stats.select(group, "feature", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).join(classes, group)
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     return grid.join(counts, [group, "feature", "bin", "prediction"], "left").select(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators import features, stats
 from quarry.operators.mdlp import apply_cuts, mdlp_cuts, save_cuts
 from quarry.plans.common import OBSERVATIONS_WITH_ROW_ID_SQL, observations, observations_with_row_id
+from quarry.sources.tables import read_table
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,19 @@ def bin_mdlp(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_cuts(df, cuts).select("row_id", "obs_id", "x1", "x4")
 
 
+def bin_new_observations_mdlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new batch binned with the cut points learned on the labelled observations."""
+    from quarry.operators.mdlp import load_cuts
+
+    try:
+        cuts = load_cuts(spark, "observations_label")
+    except KeyError:
+        bin_mdlp(spark, data_dir)
+        cuts = load_cuts(spark, "observations_label")
+    new = read_table(spark, data_dir, "new_observations").select("obs_id", "x1", "x4")
+    return apply_cuts(new, cuts)
+
+
 def clip_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """amount and x4 clamped to mean +- 3 sample deviations."""
     df = observations_with_row_id(spark, data_dir).select("row_id", "obs_id", "amount", "x4")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clean, features, metrics, profiles, stats
-from quarry.plans.common import CLASSIFICATION_TASKS, LATEST_PER_OBS_ID_SQL, observations, scored_runs
+from quarry.plans.common import CLASSIFICATION_TASKS, observations, scored_runs
 from quarry.sources.tables import read_table
 
 
@@ -83,7 +83,9 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per classification run and feature x1..x4, counts by predicted class in three bins."""
     runs = scored_runs(spark, data_dir, CLASSIFICATION_TASKS).select("run_id", "obs_id", "prediction")
-    latest = clean.latest_per_key(observations(spark, data_dir), "obs_id", ["loaded_at"]).select("obs_id", "x1", "x2", "x3", "x4")
+    # only the columns the profile uses are read; ties on loaded_at are broken by them
+    needed = observations(spark, data_dir).select("obs_id", "loaded_at", "x1", "x2", "x3", "x4")
+    latest = clean.latest_per_key(needed, "obs_id", ["loaded_at"]).select("obs_id", "x1", "x2", "x3", "x4")
     joined = runs.join(latest, "obs_id")
     return profiles.class_feature_profile(joined, ["x1", "x2", "x3", "x4"], "prediction", "run_id", bins=3)
 
@@ -183,7 +185,8 @@ _CLASS_RUNS = """(SELECT run_id, obs_id, any_value(prediction) AS prediction, an
 PREDICTED_CLASS_COUNTS_SQL = f"""WITH d AS {_CLASS_RUNS}, c AS (SELECT run_id, prediction, count(*) AS count FROM d GROUP BY run_id, prediction)
 SELECT run_id, prediction, count, CAST(count(*) OVER (PARTITION BY run_id) AS INTEGER) AS num_classes FROM c"""
 
-_LATEST_OBS = f"({LATEST_PER_OBS_ID_SQL})"
+_LATEST_OBS = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY loaded_at DESC,
+  x1 DESC NULLS LAST, x2 DESC NULLS LAST, x3 DESC NULLS LAST, x4 DESC NULLS LAST) AS rn FROM observations) WHERE rn = 1)"""
 
 CLASS_FEATURE_BINS_SQL = f"""WITH d AS {_CLASS_RUNS},
 j AS (SELECT d.run_id, d.prediction, o.x1, o.x2, o.x3, o.x4 FROM d JOIN {_LATEST_OBS} o ON o.obs_id = d.obs_id),
