@@ -1,20 +1,23 @@
-"""Distributed global ranks, without a single-partition window.
+"""Distributed global ranks, running sums and successors, without a single-partition window.
 
 A global ``row_number()`` over an unpartitioned window moves every row into
 one task. Instead the rows are range-partitioned on the order (plus a hidden
 tie-breaker, so even one hot value spreads over many partitions), sorted
 within each partition and materialised by a reliable checkpoint together
-with each row's partition number and index inside its partition. The
-partition sizes (one number per partition) are then turned into offsets, and
-a row's global position is ``offset[partition] + index``: a plain expression
-over stored columns, so it is stable under retries and later unions.
+with each row's partition number and index inside its partition.
+
+Per-partition totals (one row per partition) are prefix-summed into offsets
+in a tiny table and broadcast-joined back by partition number; its size is
+bounded by the partition count, never by the data. A row's global position
+is then ``offset + index``: a plain expression over stored columns, stable
+under retries and later unions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
@@ -29,6 +32,39 @@ def _sort_key(c: str | Column) -> Column:
     return col.asc_nulls_first()
 
 
+def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    if num_partitions is not None:
+        return num_partitions
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+
+
+def _ordered(df: DataFrame, keys: Sequence[Column], num_partitions: int | None, index: bool) -> DataFrame:
+    """Range-partitioned, sorted and checkpointed rows with their partition number (and index)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    out = (
+        df.repartitionByRange(_partitions(df, num_partitions), *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PID, F.spark_partition_id())
+    )
+    if index:
+        out = out.withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+    return out.checkpoint(eager=True)
+
+
+def _offsets(ordered: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """``(pid, off_<name>...)``: the sum of each total over all earlier partitions.
+
+    The window runs over one row per partition, so it stays small however
+    large the data is.
+    """
+    per_part = ordered.groupBy(_PID).agg(*[agg.alias(name) for name, agg in totals.items()])
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select(
+        _PID, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"off_{name}") for name in totals]
+    )
+
+
 def with_position(
     df: DataFrame,
     order: Sequence[str | Column],
@@ -40,30 +76,12 @@ def with_position(
     NULLs sort first, strings by code point. Rows equal in every order column
     take consecutive positions in an unspecified but fixed order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    if num_partitions is None:
-        num_partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            df.rdd.getNumPartitions(),
-        )
     keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
-    ordered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(num_partitions, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-        .checkpoint(eager=True)
-    )
-    sizes = {r[_PID]: r["n"] for r in ordered.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect()}
-    width = max(sizes) + 1 if sizes else 1
-    offsets, running = [], 0
-    for p in range(width):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PID) + 1)
-    return ordered.withColumn(name, offset + F.col(_IDX)).drop(_TIE, _PID, _IDX)
+    ordered = _ordered(df.withColumn(_TIE, F.monotonically_increasing_id()), keys, num_partitions, index=True)
+    offsets = _offsets(ordered, {"n": F.count(F.lit(1))})
+    # one row per partition: bounded by the partition count
+    joined = ordered.join(F.broadcast(offsets), _PID)
+    return joined.select(*df.columns, (F.col("off_n") + F.col(_IDX)).alias(name))
 
 
 def with_row_id(df: DataFrame, order: Sequence[str | Column], name: str = "row_id") -> DataFrame:
@@ -87,80 +105,37 @@ def order_statistics(df: DataFrame, column: str, ranks: Sequence[int] | None = N
 def with_running_sums(df: DataFrame, order: Sequence[str | Column], columns: Sequence[str], prefix: str = "cum_") -> DataFrame:
     """Add ``prefix + c``: the inclusive running sum of each column in ascending ``order``.
 
-    Same scheme as :func:`with_position`: a range-partitioned, sorted and
-    checkpointed copy, per-partition totals turned into offsets, and a
-    window confined to one range partition for the running part.
+    Same scheme as :func:`with_position`; the running part inside a partition
+    is a window confined to that one range partition.
     """
-    from pyspark.sql import Window
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
-    ordered = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    totals = {r[_PID]: r for r in ordered.groupBy(_PID).agg(*[F.sum(c).alias(c) for c in columns]).collect()}
-    width = max(totals) + 1 if totals else 1
-    out = ordered
+    ordered = _ordered(df.withColumn(_TIE, F.monotonically_increasing_id()), keys, None, index=False)
+    offsets = _offsets(ordered, {c: F.sum(c) for c in columns})
     window = Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for c in columns:
-        offsets, running = [], 0
-        for p in range(width):
-            offsets.append(running)
-            row = totals.get(p)
-            running += (row[c] or 0) if row is not None else 0
-        offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(_PID) + 1)
-        out = out.withColumn(prefix + c, offset + F.sum(c).over(window))
-    return out.drop(_TIE, _PID)
+    joined = ordered.join(F.broadcast(offsets), _PID)
+    return joined.select(*df.columns, *[(F.col(f"off_{c}") + F.sum(c).over(window)).alias(prefix + c) for c in columns])
 
 
 def with_next_value(df: DataFrame, feature: str = "feature", value: str = "value", name: str = "next_value") -> DataFrame:
     """Add ``name``: the next larger ``value`` within the same ``feature`` (NULL for the largest).
 
-    Expects one row per ``(feature, value)``. The rows are range-partitioned
-    and sorted once; inside a partition the successor comes from ``lead``
-    over a window confined to that partition, and the successor of a
-    partition's last row is the first row of the next non-empty partition
-    (one small row per partition collected to the driver).
+    Expects one row per ``(feature, value)``. Inside a range partition the
+    successor comes from ``lead`` over a window confined to that partition;
+    the successor of a partition's last row is the first row of the next
+    non-empty partition, taken from a one-row-per-partition table.
     """
-    from pyspark.sql import Window
-
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    keys = [F.col(feature).asc_nulls_first(), F.col(value).asc_nulls_first()]
-    ordered = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_PID, F.spark_partition_id())
-        .checkpoint(eager=True)
+    keys = [_sort_key(feature), _sort_key(value)]
+    ordered = _ordered(df, keys, None, index=False)
+    firsts = ordered.groupBy(_PID).agg(F.min(F.struct(F.col(feature).alias("f"), F.col(value).alias("v"))).alias("m"))
+    following = Window.orderBy(_PID)
+    successors = firsts.select(
+        _PID,
+        F.lead(F.col("m.f")).over(following).alias("__next_f"),
+        F.lead(F.col("m.v")).over(following).alias("__next_v"),
     )
-    firsts = {
-        r[_PID]: (r["f"], r["v"])
-        for r in ordered.groupBy(_PID).agg(F.min(F.struct(F.col(feature).alias("f"), F.col(value).alias("v"))).alias("m"))
-        .select(_PID, "m.f", "m.v").collect()
-    }
-    following_f, following_v = [], []
-    pids = sorted(firsts)
-    for i, p in enumerate(pids):
-        nxt = firsts[pids[i + 1]] if i + 1 < len(pids) else (None, None)
-        following_f.append((p, nxt[0]))
-        following_v.append((p, nxt[1]))
-    if pids:
-        next_f = F.create_map(*[x for p, f in following_f for x in (F.lit(p), F.lit(f))])
-        next_v = F.create_map(*[x for p, v in following_v for x in (F.lit(p), F.lit(v).cast("double"))])
     window = Window.partitionBy(_PID).orderBy(*keys)
-    inside = F.lead(F.col(value)).over(window)
-    is_last = F.lead(F.col(value)).over(window).isNull()
-    if pids:
-        across = F.when(next_f[F.col(_PID)] == F.col(feature), next_v[F.col(_PID)])
-    else:
-        across = F.lit(None).cast("double")
-    same_feature = F.lead(F.col(feature)).over(window) == F.col(feature)
-    out = ordered.withColumn(name, F.when(is_last, across).when(same_feature, inside))
-    return out.drop(_PID)
+    joined = ordered.join(F.broadcast(successors), _PID)
+    last_in_partition = F.lead(F.col(value)).over(window).isNull()
+    across = F.when(F.col("__next_f") == F.col(feature), F.col("__next_v"))
+    inside = F.when(F.lead(F.col(feature)).over(window) == F.col(feature), F.lead(F.col(value)).over(window))
+    return joined.select(*df.columns, F.when(last_in_partition, across).otherwise(inside).alias(name))
