@@ -50,33 +50,108 @@ def regular_grid(readings: DataFrame, series: str = "series_code", step: str = "
     )
 
 
+def _design(z: np.ndarray, e: np.ndarray | None, p: int, q: int, start: int) -> tuple[np.ndarray, np.ndarray]:
+    rows = range(start, len(z))
+    cols = [np.ones(len(z) - start)]
+    cols += [np.array([z[t - i] for t in rows]) for i in range(1, p + 1)]
+    if e is not None:
+        cols += [np.array([e[t - j] for t in rows]) for j in range(1, q + 1)]
+    return np.column_stack(cols), z[start:]
+
+
+def _css_residuals(z: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Conditional residuals: zero before the first fitted step, then the ARMA recursion."""
+    p, q = len(phi), len(theta)
+    e = np.zeros(len(z))
+    for t in range(p, len(z)):
+        ar = sum(phi[i] * z[t - 1 - i] for i in range(p))
+        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= p)
+        e[t] = z[t] - c - ar - ma
+    return e
+
+
 def _fit_arima(values: np.ndarray, p: int, d: int, q: int):
-    """Conditional least squares on the ``d``-times differenced series: ``z_t = c + sum phi_i z_{t-i}``.
+    """Fit ``z_t = c + sum phi_i z_{t-i} + sum theta_j e_{t-j} + e_t`` on the ``d``-times differenced series.
+
+    ``q = 0``: ordinary least squares on the lagged differences (the
+    conditional-sum-of-squares solution in closed form). ``q > 0``:
+    Hannan-Rissanen estimates (a long autoregression supplies residuals, then
+    one regression on lagged values and residuals) refined by damped
+    Gauss-Newton on the conditional sum of squares.
 
-    Returns ``(c, phi)`` or a status string.
+    Returns ``(c, phi, theta, residuals)`` or a status string.
     """
-    z = np.diff(values, n=d) if d else values.copy()
-    if len(z) <= p + 1:
+    z = np.diff(values, n=d) if d else values.astype(float).copy()
+    if len(z) <= p + q + 1:
         return "too_short"
-    y = z[p:]
-    cols = [np.ones(len(y))] + [z[p - i : len(z) - i] for i in range(1, p + 1)]
-    x = np.column_stack(cols)
-    if np.allclose(z, z[0]) or np.linalg.matrix_rank(x) < x.shape[1]:
+    if np.allclose(z, z[0]):
         return "singular"
-    beta, *_ = np.linalg.lstsq(x, y, rcond=None)
-    return float(beta[0]), beta[1:]
-
-
-def _forecast(values: np.ndarray, d: int, c: float, phi: np.ndarray, horizon: int) -> np.ndarray:
-    levels = [values.copy()]
+    if q == 0:
+        x, y = _design(z, None, p, 0, p)
+        if np.linalg.matrix_rank(x) < x.shape[1]:
+            return "singular"
+        beta, *_ = np.linalg.lstsq(x, y, rcond=None)
+        c, phi, theta = float(beta[0]), beta[1:], np.zeros(0)
+        return c, phi, theta, _css_residuals(z, c, phi, theta)
+    m = min(max(p, q) + 3, (len(z) - 1) // 2)
+    if m < 1 or len(z) - m <= m + 1:
+        return "too_short"
+    xl, yl = _design(z, None, m, 0, m)
+    if np.linalg.matrix_rank(xl) < xl.shape[1]:
+        return "singular"
+    long_fit, *_ = np.linalg.lstsq(xl, yl, rcond=None)
+    e0 = np.zeros(len(z))
+    e0[m:] = yl - xl @ long_fit
+    start = m + q
+    if len(z) - start <= 1 + p + q:
+        return "too_short"
+    x, y = _design(z, e0, p, q, max(start, p))
+    if np.linalg.matrix_rank(x) < x.shape[1]:
+        return "singular"
+    params, *_ = np.linalg.lstsq(x, y, rcond=None)
+
+    def resid(v: np.ndarray) -> np.ndarray:
+        return _css_residuals(z, v[0], v[1 : 1 + p], v[1 + p :])[p:]
+
+    r = resid(params)
+    sse = float(r @ r)
+    for _ in range(50):
+        jac = np.empty((len(r), len(params)))
+        for k in range(len(params)):
+            h = 1e-6 * max(1.0, abs(params[k]))
+            bumped = params.copy()
+            bumped[k] += h
+            jac[:, k] = (resid(bumped) - r) / h
+        step, *_ = np.linalg.lstsq(jac, -r, rcond=None)
+        lam, improved = 1.0, False
+        for _ in range(20):
+            trial = params + lam * step
+            rt = resid(trial)
+            st = float(rt @ rt)
+            if np.isfinite(st) and st < sse:
+                params, r, improved = trial, rt, (sse - st) > 1e-12 * max(sse, 1.0)
+                sse = st
+                break
+            lam /= 2.0
+        if not improved:
+            break
+    c, phi, theta = float(params[0]), params[1 : 1 + p], params[1 + p :]
+    return c, phi, theta, _css_residuals(z, c, phi, theta)
+
+
+def _forecast(values: np.ndarray, d: int, fitted, horizon: int) -> np.ndarray:
+    c, phi, theta, resid = fitted
+    levels = [values.astype(float).copy()]
     for _ in range(d):
         levels.append(np.diff(levels[-1]))
     z = list(levels[-1])
-    p = len(phi)
+    e = list(resid)
+    p, q = len(phi), len(theta)
     future = []
     for _ in range(horizon):
-        nxt = c + sum(phi[i] * z[-1 - i] for i in range(p))
+        nxt = c + sum(phi[i] * z[-1 - i] for i in range(p)) + sum(theta[j] * e[-1 - j] for j in range(q))
         z.append(nxt)
+        e.append(0.0)
         future.append(nxt)
     out = np.array(future)
     for k in range(d, 0, -1):
@@ -87,8 +162,8 @@ def _forecast(values: np.ndarray, d: int, c: float, phi: np.ndarray, horizon: in
 def arima_forecast(grid: DataFrame, p: int = 1, d: int = 1, q: int = 0, horizon: int = 7, min_points: int = 4,
                    series: str = "series_code", step: str = "step", value: str = "value") -> DataFrame:
     """Forecast ``horizon`` steps after each series' last step; failing series get a status, not an error."""
-    if q != 0:
-        raise ValueError("only q = 0 (autoregressive on differences) is supported")
+    if min(p, d, q) < 0 or horizon < 1:
+        raise ValueError("p, d and q must be non-negative and horizon positive")
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(step)
@@ -104,7 +179,7 @@ def arima_forecast(grid: DataFrame, p: int = 1, d: int = 1, q: int = 0, horizon:
             if isinstance(fitted, str):
                 status = fitted
             else:
-                fc = list(_forecast(vals, d, fitted[0], fitted[1], horizon))
+                fc = list(_forecast(vals, d, fitted, horizon))
         return pd.DataFrame({"series_code": code, "step": steps, "forecast": fc, "status": status})
 
     return grid.select(series, step, value).groupBy(series).applyInPandas(fit, FORECAST_SCHEMA)

@@ -278,3 +278,24 @@ def test_grid_fills_gaps_linearly(spark):
     got = sorted(tuple(r) for r in regular_grid(df).collect())
     assert got == [("a", 0, 1.0, False), ("a", 1, 3.6666666666666665, True), ("a", 2, 6.333333333333333, True),
                    ("a", 3, 9.0, False), ("b", 2, 5.0, False)]
+
+
+def test_arima_with_moving_average_recovers_planted_model(spark):
+    from quarry.operators.forecast import arima_forecast
+
+    rng = np.random.default_rng(11)
+    n, c, phi, theta = 3000, 0.2, 0.6, 0.4
+    e = rng.normal(size=n)
+    z = np.zeros(n)
+    for t in range(1, n):
+        z[t] = c + phi * z[t - 1] + e[t] + theta * e[t - 1]
+    y = np.cumsum(z)
+    df = spark.createDataFrame([("m", i, float(v)) for i, v in enumerate(y)], "series_code string, step long, value double")
+    got = arima_forecast(df, p=1, d=1, q=1, horizon=3).orderBy("step").toPandas()
+    assert (got["status"] == "ok").all()
+    zf, ef, level, want = z[-1], e[-1], y[-1], []
+    for h in range(3):
+        zf = c + phi * zf + (theta * ef if h == 0 else 0.0)
+        level += zf
+        want.append(level)
+    assert np.allclose(got["forecast"].to_numpy(), want, atol=0.35)

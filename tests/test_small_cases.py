@@ -228,3 +228,25 @@ def test_attach_rejects_repeated_ids(spark):
     right = frame(spark, [(1, 2.0)], "row_id long, v double")
     with pytest.raises(ValueError):
         clean.attach_columns(left, right)
+
+
+def test_read_delimited_strips_quotes_and_pads_short_rows(spark, tmp_path):
+    from quarry.sources.delimited import read_delimited
+
+    # made-up upload: quoted fields, a short row and an empty numeric field
+    path = tmp_path / "upload.txt"
+    path.write_text("name|qty|price\n'pump a'|3|1.5\nvalve|7\n'gauge'||2.25\n", encoding="utf-8")
+    df = read_delimited(spark, str(path), ["name", "qty", "price"], ["string", "int", "double"], delimiter="|", header=True)
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [("gauge", None, 2.25), ("pump a", 3, 1.5), ("valve", 7, None)]
+
+
+def test_hash_key_is_md5_of_big_endian_long(spark):
+    import hashlib
+    import struct
+
+    from quarry.functions.hashing import md5_of_long
+
+    ids = [0, 1, 12345, -7, 2**62]
+    got = {r["i"]: r["h"] for r in frame(spark, [(i,) for i in ids], "i long").select("i", md5_of_long("i").alias("h")).collect()}
+    assert got == {i: hashlib.md5(struct.pack(">q", i)).hexdigest() for i in ids}
