@@ -57,6 +57,17 @@ def binary_metrics(df: DataFrame, prediction: str = "prediction", label: str = "
     return counts.select(*g, roc.alias("roc_area"), pr.alias("pr_area"), rows.cast("long").alias("rows"))
 
 
+def areas_of(tp: int, fp: int, fn: int, tn: int) -> dict[str, float | int | None]:
+    """ROC and PR areas and the row count from confusion counts (same rules as :func:`binary_metrics`)."""
+    rows = tp + fp + fn + tn
+    if tp + fn == 0 or tn + fp == 0:
+        return {"roc_area": None, "pr_area": None, "rows": rows}
+    tpr, tnr = tp / (tp + fn), tn / (tn + fp)
+    p1 = tp / (tp + fp) if tp + fp > 0 else 1.0
+    base = (tp + fn) / rows
+    return {"roc_area": (tpr + tnr) / 2.0, "pr_area": tpr * p1 + (1.0 - tpr) * (p1 + base) / 2.0, "rows": rows}
+
+
 def multiclass_metrics(df: DataFrame, prediction: str = "prediction", label: str = "label", group=None) -> DataFrame:
     """Accuracy and label-weighted precision, recall, F1, TPR and FPR."""
     g = _groups(group)

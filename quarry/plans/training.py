@@ -40,9 +40,11 @@ TERMS = [f"t{i:02d}" for i in range(1, 17)]
 def _held_out_metrics(model: PipelineModel, test: DataFrame, label: str, task: str) -> dict:
     scored = model.transform(test).where(F.col("prediction").isNotNull())
     if task == "binary":
-        areas = metrics.binary_metrics(scored, "prediction", label).first()
-        counts = metrics.confusion_counts(scored, "prediction", label).first()
-        return {**(areas.asDict() if areas else {}), **(counts.asDict() if counts else {})}
+        # one aggregate: the confusion counts, from which the areas follow
+        c = metrics.confusion_counts(scored, "prediction", label).first()
+        if c is None:
+            return {}
+        return {**c.asDict(), **metrics.areas_of(c["tp"], c["fp"], c["fn"], c["tn"])}
     if task == "multiclass":
         row = metrics.multiclass_metrics(scored, "prediction", label).first()
         return row.asDict() if row else {}

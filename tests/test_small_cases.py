@@ -250,3 +250,11 @@ def test_hash_key_is_md5_of_big_endian_long(spark):
     ids = [0, 1, 12345, -7, 2**62]
     got = {r["i"]: r["h"] for r in frame(spark, [(i,) for i in ids], "i long").select("i", md5_of_long("i").alias("h")).collect()}
     assert got == {i: hashlib.md5(struct.pack(">q", i)).hexdigest() for i in ids}
+
+
+def test_areas_from_counts_agree_with_the_aggregate(spark):
+    rows = [(1.0, 1.0)] * 3 + [(1.0, 0.0)] + [(0.0, 1.0)] * 2 + [(0.0, 0.0)] * 4
+    r = metrics.binary_metrics(frame(spark, rows, "prediction double, label double")).first()
+    a = metrics.areas_of(3, 1, 2, 4)
+    assert math.isclose(a["roc_area"], r.roc_area) and math.isclose(a["pr_area"], r.pr_area) and a["rows"] == r.rows
+    assert metrics.areas_of(3, 0, 2, 0)["roc_area"] is None
