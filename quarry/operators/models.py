@@ -44,7 +44,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from quarry.session import store_path
+from quarry.session import fresh_name, store_path
 
 FEATURES = "__quarry_features"
 COMPLETE = "__quarry_complete"
@@ -309,33 +309,37 @@ def linear_weights(model: PipelineModel) -> list[tuple[str, float]]:
 # --- persistence --------------------------------------------------------------------------
 
 
-def _registry(spark: SparkSession) -> str:
-    return store_path(spark, "models", "_registry")
+def _entries(spark: SparkSession, model_id: str) -> str:
+    return store_path(spark, "models", "_registry", model_id)
 
 
 def save_model(spark: SparkSession, model_id: str, kind: str, model: PipelineModel, metrics: dict | None = None) -> str:
-    """Save ``model`` under ``model_id``, replacing an earlier one, and record its kind and metrics."""
+    """Save ``model`` under ``model_id``, replacing an earlier one, and record its kind and metrics.
+
+    The model goes to a fresh folder and the registry entry pointing at it is
+    committed afterwards, so a reader sees either the old or the new model,
+    never a half-written one, and concurrent saves never share a folder.
+    """
+    from quarry.sources.store import write_version
+
     if kind not in SAVABLE_KINDS:
         raise ValueError(f"kind {kind!r} cannot be saved")
-    path = store_path(spark, "models", model_id)
-    model.write().overwrite().save(path)
+    path = store_path(spark, "models", model_id, fresh_name("m"))
+    model.write().save(path)
     entry = spark.createDataFrame(
         [(model_id, kind, path, json.dumps(metrics or {}, sort_keys=True, default=float))],
         "model_id string, kind string, path string, metrics string",
     ).withColumn("saved_at", F.current_timestamp())
-    entry.write.mode("append").parquet(_registry(spark))
+    write_version(entry.coalesce(1), _entries(spark, model_id))
     return path
 
 
 def resolve_model(spark: SparkSession, model_id: str) -> tuple[str, str, dict]:
-    """The latest stored ``(path, kind, metrics)`` of ``model_id``."""
-    rows = (
-        spark.read.parquet(_registry(spark))
-        .where(F.col("model_id") == model_id)
-        .orderBy(F.col("saved_at").desc())
-        .limit(1)
-        .collect()
-    )
+    """The latest committed ``(path, kind, metrics)`` of ``model_id``."""
+    from quarry.sources.store import read_current
+
+    entries = read_current(spark, _entries(spark, model_id))
+    rows = entries.collect() if entries is not None else []
     if not rows:
         raise KeyError(f"no saved model {model_id!r}")
     r = rows[0]
