@@ -39,9 +39,8 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
 
 
-def _ordered(df: DataFrame, keys: Sequence[Column], num_partitions: int | None, index: bool) -> DataFrame:
-    """Range-partitioned, sorted and checkpointed rows with their partition number (and index)."""
-    ensure_checkpoint_dir(df.sparkSession)
+def _sorted(df: DataFrame, keys: Sequence[Column], num_partitions: int | None, index: bool) -> DataFrame:
+    """Range-partitioned and sorted rows with their partition number (and index inside it)."""
     out = (
         df.repartitionByRange(_partitions(df, num_partitions), *keys)
         .sortWithinPartitions(*keys)
@@ -49,7 +48,31 @@ def _ordered(df: DataFrame, keys: Sequence[Column], num_partitions: int | None,
     )
     if index:
         out = out.withColumn(_IDX, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
-    return out.checkpoint(eager=True)
+    return out
+
+
+def _ordered(df: DataFrame, keys: Sequence[Column], num_partitions: int | None, index: bool) -> DataFrame:
+    """:func:`_sorted`, materialised by a reliable checkpoint so partition numbers stay fixed."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return _sorted(df, keys, num_partitions, index).checkpoint(eager=True)
+
+
+def sorted_with_index(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Rows in ascending ``order`` with the partition number and index columns, ready to be written.
+
+    Store the result (Parquet, a table) and call :func:`positions_from_index`
+    on what was stored: the stored columns pin every row's position.
+    """
+    keys = [_sort_key(c) for c in order] + [F.col(_TIE).asc()]
+    return _sorted(df.withColumn(_TIE, F.monotonically_increasing_id()), keys, None, index=True).drop(_TIE)
+
+
+def positions_from_index(stored: DataFrame, columns: Sequence[str], name: str = "position") -> DataFrame:
+    """0-based positions of rows written from :func:`sorted_with_index` (reads only the partition column for the offsets)."""
+    offsets = _offsets(stored, {"n": F.count(F.lit(1))})
+    # one row per partition: bounded by the partition count
+    joined = stored.join(F.broadcast(offsets), _PID)
+    return joined.select(*columns, (F.col("off_n") + F.col(_IDX)).alias(name))
 
 
 def _offsets(ordered: DataFrame, totals: dict[str, Column]) -> DataFrame:

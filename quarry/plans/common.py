@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import add_row_id, arrival_order, read_table
+from quarry.sources.tables import add_row_id, arrival_order, load_with_row_id, read_table, table_path
 
 FEATURES_7 = ["x1", "x2", "x3", "x4", "x5", "grade", "channel"]
 CLASSIFICATION_TASKS = ("binary", "multiclass")
@@ -21,8 +21,12 @@ def with_arrival_id(df: DataFrame) -> DataFrame:
 
 
 def observations_with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations with their arrival ``row_id`` (see :func:`with_arrival_id`)."""
-    return with_arrival_id(observations(spark, data_dir))
+    """Observations with their arrival ``row_id`` (the order of :func:`with_arrival_id`).
+
+    The sorted table is stored once per version of the input files and shared
+    by every job that needs the ids.
+    """
+    return load_with_row_id(spark, table_path(data_dir, "observations"), ["loaded_at", "obs_id"])
 
 
 def scored_runs(spark: SparkSession, data_dir: str, tasks: tuple[str, ...] | str | None = None) -> DataFrame:

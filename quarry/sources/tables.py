@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.functions.ranks import with_row_id
+from quarry.functions.ranks import positions_from_index, sorted_with_index, with_row_id
+from quarry.session import store_path
+from quarry.sources.store import current_version, write_version
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,3 +53,41 @@ def add_row_id(df: DataFrame, order: Sequence[str], name: str = "row_id") -> Dat
     if name in df.columns:
         raise ValueError(f"column {name!r} already exists")
     return with_row_id(df, order, name=name)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of every file under ``path`` (name, length, modification time): changes when the input does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    digest = hashlib.md5()
+    for e in sorted(entries):
+        digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
+def load_with_row_id(spark: SparkSession, path: str, first: Sequence[str], name: str = "row_id") -> DataFrame:
+    """The Parquet table at ``path`` with a dense 1-based ``name`` in order of ``first``, then the other columns.
+
+    The sorted table is written once per input version (a fingerprint of the
+    input files) under the shared folder; later loads of the same input read
+    it back, so many jobs over one input share one sort, and their column
+    selections and filters reach the stored Parquet files. The ids are
+    offsets per stored partition plus the stored index inside it.
+    """
+    source = spark.read.parquet(path)
+    if name in source.columns:
+        raise ValueError(f"column {name!r} already exists")
+    base = posixpath.basename(path.rstrip("/")).replace(".parquet", "")
+    root = store_path(spark, "loaded", f"{base}-{input_fingerprint(spark, path)}")
+    stored_path = current_version(spark, root)
+    if stored_path is None:
+        stored_path = write_version(sorted_with_index(source, arrival_order(source, first)), root)
+    stored = spark.read.parquet(stored_path)
+    positioned = positions_from_index(stored, source.columns, "__quarry_pos")
+    return positioned.select((F.col("__quarry_pos") + 1).alias(name), *source.columns)

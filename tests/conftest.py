@@ -33,7 +33,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(STORE_CONF, None):
+    # use the shared folder the session names; only a session without one gets a scratch folder
+    named = session.conf.get(STORE_CONF, None) or session.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not named:
         session.conf.set(STORE_CONF, tempfile.mkdtemp(prefix="quarry-test-"))
     yield session
     session.stop()

@@ -258,3 +258,17 @@ def test_areas_from_counts_agree_with_the_aggregate(spark):
     a = metrics.areas_of(3, 1, 2, 4)
     assert math.isclose(a["roc_area"], r.roc_area) and math.isclose(a["pr_area"], r.pr_area) and a["rows"] == r.rows
     assert metrics.areas_of(3, 0, 2, 0)["roc_area"] is None
+
+
+def test_loaded_ids_follow_the_input_version(spark, tmp_path):
+    from quarry.sources.tables import load_with_row_id
+
+    folder = str(tmp_path / "events")
+    frame(spark, [(3, "c"), (1, "a")], "t long, s string").write.parquet(folder + "/part=1")
+    first = [tuple(r) for r in load_with_row_id(spark, folder, ["t"]).orderBy("row_id").select("row_id", "t", "s").collect()]
+    assert first == [(1, 1, "a"), (2, 3, "c")]
+    again = [tuple(r) for r in load_with_row_id(spark, folder, ["t"]).orderBy("row_id").select("row_id", "t", "s").collect()]
+    assert again == first
+    frame(spark, [(2, "b")], "t long, s string").write.parquet(folder + "/part=2")
+    grown = [tuple(r) for r in load_with_row_id(spark, folder, ["t"]).orderBy("row_id").select("row_id", "t", "s").collect()]
+    assert grown == [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")]
