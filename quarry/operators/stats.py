@@ -142,13 +142,16 @@ def percentile_profile(df: DataFrame, column: str) -> DataFrame:
 def pearson_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson coefficient with its band; NULL with fewer than 2 rows or zero variance."""
     rows = _both(df, a, b)
+    x, y = F.col(a).cast("double"), F.col(b).cast("double")
+    # built from guarded parts: Spark's corr divides by zero on a constant column under ANSI mode
     agg = rows.agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(F.col(a).cast("double"), F.col(b).cast("double")).alias("r"),
-        F.var_samp(F.col(a).cast("double")).alias("va"),
-        F.var_samp(F.col(b).cast("double")).alias("vb"),
+        F.covar_samp(x, y).alias("cov"),
+        F.stddev_samp(x).alias("sa"),
+        F.stddev_samp(y).alias("sb"),
     )
-    coef = F.when((F.col("n") >= 2) & (F.col("va") > 0) & (F.col("vb") > 0) & ~F.isnan("r"), F.col("r"))
+    defined = (F.col("n") >= 2) & (F.col("sa") > 0) & (F.col("sb") > 0)
+    coef = F.when(defined, F.least(F.greatest(F.col("cov") / (F.col("sa") * F.col("sb")), F.lit(-1.0)), F.lit(1.0)))
     return agg.select(F.lit(a).alias("col_1"), F.lit(b).alias("col_2"), coef.alias("coefficient")).select(
         "col_1", "col_2", "coefficient", correlation_band(F.col("coefficient")).alias("band")
     )

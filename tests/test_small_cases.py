@@ -272,3 +272,47 @@ def test_loaded_ids_follow_the_input_version(spark, tmp_path):
     frame(spark, [(2, "b")], "t long, s string").write.parquet(folder + "/part=2")
     grown = [tuple(r) for r in load_with_row_id(spark, folder, ["t"]).orderBy("row_id").select("row_id", "t", "s").collect()]
     assert grown == [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")]
+
+
+def test_fill_modes_null_and_empty(spark):
+    df = frame(spark, [(1, None), (2, ""), (3, "null"), (4, "x")], "row_id long, s string")
+    assert col(clean.fill_missing_constant(df, {"s": "?"}, mode="null"), "s") == ["?", "", "null", "x"]
+    assert col(clean.fill_missing_constant(df, {"s": "?"}, mode="empty"), "s") == [None, "?", "?", "x"]
+    with pytest.raises(ValueError):
+        clean.fill_missing_constant(df, {"s": "?"}, mode="blank")
+
+
+def test_statistics_of_text_columns_use_numeric_values(spark):
+    df = frame(spark, [(1, "2"), (2, "4"), (3, None), (4, "n/a")], "row_id long, s string")
+    assert col(clean.fill_missing_statistic(df, ["s"], "mean", mode="null"), "s") == ["2", "4", "3.0", "n/a"]
+
+
+def test_log_of_a_zero_minimum_is_null_not_infinite(spark):
+    out = col(features.rescale(xs(spark, [0.0, 1.0, 100.0]), ["x"], "log10"))
+    assert out == [None, 0.0, 2.0]
+    assert col(features.rescale(xs(spark, [0.0, 3.0]), ["x"], "ln1p"))[0] == 0.0
+
+
+def test_percentile_clip_caps_the_upper_index(spark):
+    assert col(features.clip_percentile(xs(spark), ["x"], 0.0, 1.0)) == X
+
+
+def test_correlation_bands_close_both_ends(spark):
+    r = stats.pearson_correlation(frame(spark, [(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "a double, b double"), "a", "b").first()
+    assert math.isclose(r.coefficient, 1.0) and r.band == "very strong positive"
+    r = stats.pearson_correlation(frame(spark, [(1.0, -2.0), (2.0, -4.0), (3.0, -6.0)], "a double, b double"), "a", "b").first()
+    assert math.isclose(r.coefficient, -1.0) and r.band == "very strong negative"
+    r = stats.pearson_correlation(frame(spark, [(1.0, 5.0), (2.0, 5.0)], "a double, b double"), "a", "b").first()
+    assert r.coefficient is None and r.band is None
+    r = stats.spearman_correlation(frame(spark, [(1.0, 1.0), (1.0, 2.0), (2.0, 3.0)], "a double, b double"), "a", "b").first()
+    assert math.isclose(r.coefficient, 0.8660254037844387)
+    c = stats.covariance(frame(spark, [(1.0, 2.0)], "a double, b double"), "a", "b").first()
+    assert c.covariance is None and c.relation is None
+
+
+def test_class_ranges_last_bin_is_open(spark):
+    from quarry.operators.profiles import class_feature_ranges
+
+    df = frame(spark, [(0.0, 1.0), (0.0, 2.0), (1.0, 3.0), (1.0, 3.0)], "y double, x double")
+    out = {(r.bin, r.label): (r.lower, r.upper, r["count"]) for r in class_feature_ranges(df, "y", "x").collect()}
+    assert out[(0, 0.0)] == (1.0, 2.0, 1) and out[(2, 1.0)] == (3.0, None, 2) and out[(2, 0.0)] == (3.0, None, 0)
