@@ -14,6 +14,10 @@ from quarry.session import store_path
 from quarry.sources.store import current_version, write_version
 
 
+# Tag of the stored sorted-table layout; a new layout never reads folders written by an old one.
+SORTED_LAYOUT = "s1"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of one-Parquet-per-table data."""
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
@@ -84,7 +88,7 @@ def load_with_row_id(spark: SparkSession, path: str, first: Sequence[str], name:
     if name in source.columns:
         raise ValueError(f"column {name!r} already exists")
     base = posixpath.basename(path.rstrip("/")).replace(".parquet", "")
-    root = store_path(spark, "loaded", f"{base}-{input_fingerprint(spark, path)}")
+    root = store_path(spark, "loaded", f"{base}-{input_fingerprint(spark, path)}-{SORTED_LAYOUT}")
     stored_path = current_version(spark, root)
     if stored_path is None:
         stored_path = write_version(sorted_with_index(source, arrival_order(source, first)), root)

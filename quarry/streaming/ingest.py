@@ -25,12 +25,14 @@ from quarry.session import store_path
 from quarry.sources.delimited import parse_lines, typed_rows
 
 RAW_LINES_SCHEMA = "line_id bigint, dataset_id bigint, file_name string, line_no bigint, value string"
+# Tag of the output layout; a new layout starts a new stream instead of resuming an old one.
+OUTPUT_LAYOUT = "o1"
 
 
 def stream_root(spark: SparkSession, source: str, name: str = "ingest") -> str:
     """Output and progress folder of one stream, derived from its source path."""
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return store_path(spark, "streams", f"{name}-{tag}")
+    return store_path(spark, "streams", f"{name}-{tag}-{OUTPUT_LAYOUT}")
 
 
 def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: str, files_per_batch: int = 1,
