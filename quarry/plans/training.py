@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from quarry.functions.ranks import with_position
-from quarry.operators import clustering, metrics
+from quarry.operators import clustering, metrics, profiles
 from quarry.operators.models import (
     check_num_classes,
     complete_rows,
@@ -106,8 +106,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_id: str = "
     new = read_table(spark, data_dir, "new_observations")
     scored = model.transform(new).select("obs_id", "prediction")
     stored = store.save_keyed(spark, scored, f"scored_{model_id}", ["obs_id"])
-    counts = stored.groupBy("prediction").agg(F.count(F.lit(1)).alias("count"))
-    store.write_version(counts.withColumn("model_kind", F.lit(kind)), store_path(spark, "class_counts", model_id))
+    predicted = stored.where(F.col("prediction").isNotNull()).withColumn("model_id", F.lit(model_id))
+    counts = profiles.class_distribution(predicted, "prediction", "model_id").withColumn("model_kind", F.lit(kind))
+    store.write_version(counts, store_path(spark, "class_counts", model_id))
     return stored
 
 
