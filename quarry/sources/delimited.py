@@ -11,7 +11,6 @@ import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from quarry.sources.store import write_version
 from quarry.session import store_path
@@ -96,26 +95,25 @@ def typed_rows(parsed: DataFrame, col_names: list[str], col_types: list[str]) ->
 def write_datasets(spark: SparkSession, parsed: DataFrame, registry: DataFrame, root: str) -> DataFrame:
     """Write each dataset's ok lines as its own typed table, quarantine the rest, record row counts.
 
-    Every call writes new committed versions, replacing earlier output.
-    Returns ``(dataset_id, dataset_name, rows, quarantined)``.
+    The parsed lines are written once, laid out by ``dataset_id`` (and
+    ``status``), so each typed table reads only its own dataset's ok lines
+    and the quarantine only the failed ones. Every call writes new committed
+    versions, replacing earlier output. Returns ``(dataset_id, dataset_name,
+    rows, quarantined)``.
     """
+    lines_path = write_version(parsed, posixpath.join(root, "lines"), partition_by=["dataset_id", "status"])
+    lines = spark.read.parquet(lines_path)
     # the registry is metadata (one row per dataset); each dataset's typed table is its own write
-    entries = registry.select("dataset_id", "dataset_name", "col_names", "col_types").collect()
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for e in entries:
-            mine = parsed.where(F.col("dataset_id") == e["dataset_id"])
-            table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
-            write_version(table, posixpath.join(root, "datasets", e["dataset_name"]))
-        write_version(parsed.where(F.col("status") != "ok"), posixpath.join(root, "quarantine"))
-        counts = parsed.groupBy("dataset_id").agg(
-            F.count_if(F.col("status") == "ok").alias("rows"), F.count_if(F.col("status") != "ok").alias("quarantined")
-        )
-        summary = registry.select("dataset_id", "dataset_name").join(counts, "dataset_id", "left").fillna(0, ["rows", "quarantined"])
-        path = write_version(summary, posixpath.join(root, "row_counts"))
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(path)
+    for e in registry.select("dataset_id", "dataset_name", "col_names", "col_types").collect():
+        mine = lines.where(F.col("dataset_id") == e["dataset_id"])
+        table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
+        write_version(table, posixpath.join(root, "datasets", e["dataset_name"]))
+    write_version(lines.where(F.col("status") != "ok"), posixpath.join(root, "quarantine"))
+    counts = lines.groupBy("dataset_id").agg(
+        F.count_if(F.col("status") == "ok").alias("rows"), F.count_if(F.col("status") != "ok").alias("quarantined")
+    )
+    summary = registry.select("dataset_id", "dataset_name").join(counts, "dataset_id", "left").fillna(0, ["rows", "quarantined"])
+    return spark.read.parquet(write_version(summary, posixpath.join(root, "row_counts")))
 
 
 def import_delimited(spark: SparkSession, lines: DataFrame, registry: DataFrame, name: str = "uploads") -> DataFrame:

@@ -48,15 +48,28 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return posixpath.join(root, versions[-1]) if versions else None
 
 
-def write_version(df: DataFrame, root: str, sort_key: Sequence[str] | None = None, partitions: int | None = None) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``; returns its folder."""
+def write_version(
+    df: DataFrame,
+    root: str,
+    sort_key: Sequence[str] | None = None,
+    partitions: int | None = None,
+    partition_by: Sequence[str] | None = None,
+) -> str:
+    """Write ``df`` as a new committed version of the table at ``root``; returns its folder.
+
+    ``partition_by`` lays the version out in one folder per value, so readers
+    filtering on those columns read only their folders.
+    """
     name = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = posixpath.join(root, name)
     out = df
     if sort_key:
         n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = df.repartitionByRange(n, *sort_key).sortWithinPartitions(*sort_key)
-    out.write.mode("errorifexists").parquet(path)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

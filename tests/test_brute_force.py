@@ -299,3 +299,23 @@ def test_arima_with_moving_average_recovers_planted_model(spark):
         level += zf
         want.append(level)
     assert np.allclose(got["forecast"].to_numpy(), want, atol=0.35)
+
+
+def test_typed_dataset_tables_follow_the_registry(spark, odd):
+    from quarry.session import store_path
+    from quarry.sources.delimited import import_delimited
+    from quarry.sources.store import read_current
+
+    lines = read_table(spark, odd, "raw_lines")
+    registry = read_table(spark, odd, "dataset_registry")
+    parsed = import_delimited(spark, lines, registry, name="typed_check")
+    types = {"string": "string", "int": "int", "long": "bigint", "double": "double"}
+    counts = read_current(spark, store_path(spark, "imports", "typed_check", "row_counts"))
+    by_id = {r["dataset_id"]: (r["rows"], r["quarantined"]) for r in counts.collect()}
+    for e in registry.collect():
+        table = read_current(spark, store_path(spark, "imports", "typed_check", "datasets", e["dataset_name"]))
+        names, kinds = e["col_names"].split(","), e["col_types"].split(",")
+        assert table.columns == ["line_id", "file_name", "line_no", *names]
+        assert [dict(table.dtypes)[n] for n in names] == [types[k] for k in kinds]
+        ok = parsed.where((parsed.dataset_id == e["dataset_id"]) & (parsed.status == "ok")).count()
+        assert table.count() == ok == by_id[e["dataset_id"]][0]
