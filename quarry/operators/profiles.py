@@ -29,7 +29,7 @@ def prediction_histogram(df: DataFrame, prediction: str = "prediction", group: s
     """Per group, equal-width bins of predictions, ``min(max_bins, distinct values)`` of them."""
     rows = df.where(F.col(prediction).isNotNull()).select(group, F.col(prediction).cast("double").alias("x"))
     stats = rows.groupBy(group).agg(
-        F.min("x").alias("lo"), F.max("x").alias("hi"), F.least(F.countDistinct("x"), F.lit(max_bins)).alias("b")
+        F.min("x").alias("lo"), F.max("x").alias("hi"), F.least(F.countDistinct("x"), F.lit(max_bins)).cast("int").alias("b")
     )
     binned = rows.join(stats, group).select(
         group,
