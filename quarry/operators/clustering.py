@@ -63,6 +63,7 @@ def assign_clusters(model: PipelineModel, df: DataFrame, features: Sequence[str]
 
 
 def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int, seed: int = 7, iterations: int = 100) -> PipelineModel:
+    """Fit a ``k``-component Gaussian mixture by expectation maximisation on rows with every feature."""
     assembled = CompleteRowAssembler(inputCols=list(features)).transform(df.dropna(subset=list(features)))
     model = GaussianMixture(k=k, seed=seed, maxIter=iterations, featuresCol=FEATURES).fit(assembled)
     return PipelineModel(stages=[CompleteRowAssembler(inputCols=list(features)), model])
@@ -91,6 +92,7 @@ def lda_topics(df: DataFrame, features: Sequence[str], k: int, iterations: int =
 
 
 def assign_topics(model: PipelineModel, df: DataFrame, k: int) -> DataFrame:
+    """Each document's most probable topic (lowest index on ties)."""
     scored = model.transform(df)
     topic, _ = _argmax(vector_to_array(F.col("topicDistribution")), k)
     return scored.withColumn("topic", topic.cast("int")).drop(FEATURES, "topicDistribution", "__quarry_complete")
@@ -121,6 +123,7 @@ def als(ratings: DataFrame, user: str, item: str, rating: str, rank: int, iterat
 
 
 def score_pairs(model: PipelineModel, pairs: DataFrame, decimals: int | None = 3) -> DataFrame:
+    """Predicted ratings for user-item pairs, rounded; unseen users or items give NULL."""
     scored = model.transform(pairs)
     p = F.when(~F.isnan("prediction"), F.col("prediction").cast("double"))
     if decimals is not None:

@@ -68,6 +68,7 @@ def min_max_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def standardize_exprs(stats: dict[str, dict], columns: Sequence[str], with_mean: bool, with_std: bool) -> dict[str, Column]:
+    """Projection expressions for standardizing with fitted means and deviations (zero deviation gives 0)."""
     exprs = {}
     for c in columns:
         mean, sd = stats[c]["mean"], stats[c]["stddev"]

@@ -147,6 +147,7 @@ def save_cuts(spark: SparkSession, cuts: dict[str, list[float]], name: str) -> s
 
 
 def load_cuts(spark: SparkSession, name: str) -> dict[str, list[float]]:
+    """Cut points saved by :func:`save_cuts`, per feature."""
     from quarry.sources.store import read_current
 
     df = read_current(spark, store_path(spark, "binnings", name))

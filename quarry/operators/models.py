@@ -223,6 +223,7 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_classes(df: DataFrame, label: str) -> int:
+    """Number of distinct non-NULL labels."""
     return int(df.agg(F.countDistinct(label).alias("n")).first()["n"])
 
 

@@ -12,6 +12,7 @@ CLASSIFICATION_TASKS = ("binary", "multiclass")
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded labelled records as stored."""
     return read_table(spark, data_dir, "observations")
 
 

@@ -46,6 +46,7 @@ def chi_square_independence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_counts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Rows per non-NULL region code of ``table``."""
     return (
         read_table(spark, data_dir, table)
         .where(F.col("region_code").isNotNull())

@@ -159,14 +159,17 @@ def _regressor_job(spark, data_dir, kind, **params) -> DataFrame:
 
 
 def decision_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One variance-impurity regression tree on the target, evaluated on a held-out part, every observation scored."""
     return _regressor_job(spark, data_dir, "decision_tree_regressor", max_depth=6, max_bins=32)
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty averaged regression trees on the target, evaluated on a held-out part, every observation scored."""
     return _regressor_job(spark, data_dir, "random_forest_regressor", num_trees=20, max_depth=6, max_bins=32)
 
 
 def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty boosted squared-error trees on the target, evaluated on a held-out part, every observation scored."""
     return _regressor_job(spark, data_dir, "gbt_regressor", max_depth=4, iterations=30, step=0.1)
 
 

@@ -44,6 +44,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version, or None."""
     versions = committed_versions(spark, root)
     return posixpath.join(root, versions[-1]) if versions else None
 
@@ -74,6 +75,7 @@ def write_version(
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed version as a DataFrame, or None."""
     path = current_version(spark, root)
     return spark.read.parquet(path) if path else None
 
@@ -82,6 +84,7 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def table_root(spark: SparkSession, database: str, table: str) -> str:
+    """Folder that holds the versions of a saved table."""
     return store_path(spark, "warehouse", f"{database}.db", table)
 
 
@@ -132,6 +135,7 @@ def save_keyed(spark: SparkSession, df: DataFrame, name: str, key: Sequence[str]
 
 
 def read_keyed(spark: SparkSession, name: str) -> DataFrame:
+    """The newest committed version of a keyed store."""
     df = read_current(spark, store_path(spark, "keyed", name))
     if df is None:
         raise KeyError(f"no keyed store {name!r}")
@@ -179,6 +183,7 @@ def _ordinal_window(order: str):
 
 
 def save_preview(spark: SparkSession, preview: DataFrame, step_id: str) -> DataFrame:
+    """Store a step's preview under its id, replacing an earlier one."""
     root = store_path(spark, "previews", step_id)
     return spark.read.parquet(write_version(preview, root))
 
