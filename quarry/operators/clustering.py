@@ -106,8 +106,12 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weigh
     ).agg(F.sum(weight).cast("double").alias("weight"))
 
 
-def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20, init: str = "random", seed: int = 1) -> DataFrame:
-    """``(id, cluster)`` for every vertex that keeps an edge."""
+def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20, init: str = "random") -> DataFrame:
+    """``(id, cluster)`` for every vertex that keeps an edge.
+
+    Spark seeds the random start vector by partition number, so a given
+    input layout always gives the same clustering.
+    """
     pairs = undirected_edges(edges)
     pic = PowerIterationClustering(k=k, maxIter=iterations, initMode=init, weightCol="weight", srcCol="src", dstCol="dst")
     return pic.assignClusters(pairs).select(F.col("id").cast("long"), F.col("cluster").cast("int"))

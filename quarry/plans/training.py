@@ -233,7 +233,7 @@ def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def power_iteration_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten clusters of the similarity graph's vertices."""
     links = read_table(spark, data_dir, "links")
-    return clustering.power_iteration_clustering(links, k=10, iterations=20, init="random", seed=1)
+    return clustering.power_iteration_clustering(links, k=10, iterations=20, init="random")
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
