@@ -37,12 +37,12 @@ def prediction_histogram(df: DataFrame, prediction: str = "prediction", group: s
     )
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(group, "lo", "hi", "b", F.explode(F.sequence(F.lit(0), F.col("b") - 1)).alias("bin"))
-    width = (F.col("hi") - F.col("lo")) / F.col("b")
+    span = F.col("hi") - F.col("lo")
     return grid.join(counts, [group, "bin"], "left").select(
         group,
         "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        (F.col("lo") + F.col("bin") * span / F.col("b")).alias("lower"),
+        (F.col("lo") + (F.col("bin") + 1) * span / F.col("b")).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )
 
@@ -69,13 +69,13 @@ def class_feature_profile(
     )
     counts = binned.groupBy(group, "feature", "bin", "prediction").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(group, "feature", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin")).join(classes, group)
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
+    span = F.col("hi") - F.col("lo")
     return grid.join(counts, [group, "feature", "bin", "prediction"], "left").select(
         group,
         "feature",
         "bin",
-        (F.col("lo") + F.col("bin") * width).alias("lower"),
-        (F.col("lo") + (F.col("bin") + 1) * width).alias("upper"),
+        (F.col("lo") + F.col("bin") * span / F.lit(float(bins))).alias("lower"),
+        (F.col("lo") + (F.col("bin") + 1) * span / F.lit(float(bins))).alias("upper"),
         "prediction",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
     )

@@ -221,7 +221,7 @@ s AS (SELECT run_id, min(x) lo, max(x) hi, least(10, count(DISTINCT x)) AS nb FR
 b AS (SELECT d.run_id, CASE WHEN hi = lo THEN 0 ELSE CAST(least(floor((x - lo) / (hi - lo) * nb), nb - 1) AS INTEGER) END AS bin
   FROM d JOIN s ON s.run_id = d.run_id),
 g AS (SELECT s.run_id, lo, hi, nb, CAST(r.range AS INTEGER) AS bin FROM s, range(10) r WHERE r.range < s.nb)
-SELECT g.run_id, g.bin, lo + g.bin * ((hi - lo) / nb) AS lower, lo + (g.bin + 1) * ((hi - lo) / nb) AS upper,
+SELECT g.run_id, g.bin, lo + g.bin * (hi - lo) / nb AS lower, lo + (g.bin + 1) * (hi - lo) / nb AS upper,
   CAST(count(b.bin) AS BIGINT) AS count
 FROM g LEFT JOIN b ON b.run_id = g.run_id AND b.bin = g.bin GROUP BY g.run_id, g.bin, lo, hi, nb"""
 
