@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import store_path
-from quarry.sources.delimited import parse_lines, typed_rows
+from quarry.sources.delimited import PARSED_COLUMNS, parse_lines, typed_rows
 
 RAW_LINES_SCHEMA = "line_id bigint, dataset_id bigint, file_name string, line_no bigint, value string"
 # Tag of the output layout; a new layout starts a new stream instead of resuming an old one.
@@ -36,10 +36,11 @@ def stream_root(spark: SparkSession, source: str, name: str = "ingest") -> str:
 
 
 def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: str, files_per_batch: int = 1,
-                 available_now: bool = True, file_pattern: str | None = None):
+                 available_now: bool = True, file_pattern: str | None = None, recursive: bool = False):
     """Start the ingest stream over the folder ``source``; returns the running ``StreamingQuery``.
 
-    ``file_pattern`` (a glob such as ``raw_lines*.parquet``) limits the files read from the folder.
+    ``file_pattern`` (a glob such as ``raw_lines*.parquet``) limits the files read from the folder;
+    ``recursive`` also picks up files in sub-folders.
     """
     reg = registry.select("dataset_id", "dataset_name", "col_names", "col_types", "delimiter", "has_header").collect()
     reg_df = spark.createDataFrame(reg, registry.select(
@@ -48,6 +49,8 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
     reader = spark.readStream.schema(RAW_LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     lines = (
         reader.parquet(source)
         .dropDuplicates(["line_id"])
@@ -72,5 +75,5 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
 
 
 def ingested_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every parsed line written so far by the stream at ``root``."""
-    return spark.read.parquet(posixpath.join(root, "lines"))
+    """Every parsed line written so far by the stream at ``root`` (the batch folders are not a column)."""
+    return spark.read.parquet(posixpath.join(root, "lines")).select(*PARSED_COLUMNS)

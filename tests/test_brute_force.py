@@ -319,3 +319,25 @@ def test_typed_dataset_tables_follow_the_registry(spark, odd):
         assert [dict(table.dtypes)[n] for n in names] == [types[k] for k in kinds]
         ok = parsed.where((parsed.dataset_id == e["dataset_id"]) & (parsed.status == "ok")).count()
         assert table.count() == ok == by_id[e["dataset_id"]][0]
+
+
+def test_stream_resumes_after_restart_without_loss_or_repeats(spark, odd, tmp_path):
+    from quarry.session import store_path
+    from quarry.sources.delimited import parse_lines
+    from quarry.streaming.ingest import ingested_lines, start_ingest
+
+    lines = read_table(spark, odd, "raw_lines")
+    registry = read_table(spark, odd, "dataset_registry")
+    source = str(tmp_path / "incoming")
+    # three arrival files; copies of a line_id land in different files
+    parts = lines.randomSplit([0.4, 0.3, 0.3], seed=3)
+    parts[0].coalesce(1).write.parquet(source + "/a")
+    parts[1].coalesce(1).write.parquet(source + "/b")
+    root = store_path(spark, "streams", f"restart-{tmp_path.name}")
+    start_ingest(spark, source, registry, root, file_pattern="*.parquet", recursive=True).awaitTermination()
+    parts[2].coalesce(1).write.parquet(source + "/c")
+    start_ingest(spark, source, registry, root, file_pattern="*.parquet", recursive=True).awaitTermination()
+    start_ingest(spark, source, registry, root, file_pattern="*.parquet", recursive=True).awaitTermination()
+    got = sorted(tuple(r) for r in ingested_lines(spark, root).collect())
+    want = sorted(tuple(r) for r in parse_lines(lines, registry).collect())
+    assert got == want
