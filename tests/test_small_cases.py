@@ -316,3 +316,10 @@ def test_class_ranges_last_bin_is_open(spark):
     df = frame(spark, [(0.0, 1.0), (0.0, 2.0), (1.0, 3.0), (1.0, 3.0)], "y double, x double")
     out = {(r.bin, r.label): (r.lower, r.upper, r["count"]) for r in class_feature_ranges(df, "y", "x").collect()}
     assert out[(0, 0.0)] == (1.0, 2.0, 1) and out[(2, 1.0)] == (3.0, None, 2) and out[(2, 0.0)] == (3.0, None, 0)
+
+
+def test_command_line_lists_every_job():
+    from quarry.cli import jobs
+
+    table = jobs()
+    assert "gbt_classifier" in table and "region_counts" not in table and len(table) >= 85
