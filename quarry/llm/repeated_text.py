@@ -309,11 +309,12 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     """
     texts = docs.select(*document_key(id_col, text_col), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
     all_anchors = stored(_anchors_of(texts, length))
-    shared = all_anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    # stored counts leave the other side of a join free to be split where one key has very many rows
+    shared = stored(all_anchors.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram"))
     shared = stored(all_anchors.join(shared, "gram"))
     place = F.struct("doc", "content", "first", "last", "anchor")
-    kinds = shared.groupBy("gram", "f1", "f2").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place"))
-    many = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest"))
+    kinds = stored(shared.groupBy("gram", "f1", "f2").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")))
+    many = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")))
     kinds = stored(kinds.join(many, "gram"))
 
     whole = kinds.where("copies > 1").select("gram", "f1", "f2")

@@ -122,7 +122,8 @@ def near_links(fps: DataFrame, radius: int = RADIUS, bucket: int = BUCKET) -> Da
         dealt = _dealt(rows, radius, level)
         if level:
             dealt = dealt.distinct()
-        sizes = dealt.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        # stored sizes leave the other side of the join free to be split where one bucket has very many rows
+        sizes = stored(dealt.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
         shared = stored(dealt.join(sizes, ["mask", "key"]))
         small = shared.where(F.col("n") <= bucket).groupBy("mask", "key").agg(F.collect_list("fp").alias("fps"))
         links = small.select(F.explode(_linked(radius)("fps")).alias("e")).select("e.*")
