@@ -14,17 +14,19 @@ finds its place from its rank in the global order of lengths.
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from quarry.functions.ranks import with_position
 from quarry.llm.common import as_text, small_batches, stored
@@ -34,8 +36,10 @@ CAPACITY = 2048
 END = 0
 #: Words whose ids a worker remembers, about 100 MB.
 REMEMBERED = 1 << 19
-#: Tokenizer files hold a few megabytes; a larger one isn't sent to the executors.
-MAX_TOKENIZER_BYTES = 64 << 20
+#: Rank files hold a few megabytes; a larger one isn't sent to the executors.
+MAX_RANKS_BYTES = 64 << 20
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class _Unsplittable(Exception):
@@ -50,13 +54,16 @@ class WordEncoder(dict):
     which are remembered as little-endian 32-bit numbers.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, ranks: bytes):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
+        pairs = (line.split() for line in ranks.splitlines())
+        merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        # without special tokens, their names in a text are ordinary text
+        self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        ids = self.encoding.encode_ordinary(text)
+        return pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -78,19 +85,19 @@ class WordEncoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
+def _encoder(ranks: bytes) -> WordEncoder:
+    return WordEncoder(ranks)
 
 
 def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The byte-level vocabulary, as merge ranks, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _spec(path: str) -> str:
-    if os.path.getsize(path) > MAX_TOKENIZER_BYTES:
-        raise ValueError(f"{path} holds more than {MAX_TOKENIZER_BYTES} bytes")
-    with open(path, encoding="utf-8") as f:
+def _ranks(path: str) -> bytes:
+    if os.path.getsize(path) > MAX_RANKS_BYTES:
+        raise ValueError(f"{path} holds more than {MAX_RANKS_BYTES} bytes")
+    with open(path, "rb") as f:
         return f.read()
 
 
@@ -107,12 +114,13 @@ def token_pieces(
 
     A piece has ``start, length, ids_crc32`` and ``ids`` as little-endian
     32-bit numbers (null without ``with_ids``). A null text counts as empty.
+    ``tokenizer`` is a file of merge ranks, one base64 token and its id a line.
     """
-    spec = docs.sparkSession.sparkContext.broadcast(_spec(tokenizer or default_tokenizer()))
+    ranks = docs.sparkSession.sparkContext.broadcast(_ranks(tokenizer or default_tokenizer()))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(spec.value)
+        encoder = _encoder(ranks.value)
         for b in small_batches(batches, "text"):
             rows = []
             for text in as_text(b, "text"):
