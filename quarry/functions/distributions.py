@@ -1,90 +1,37 @@
 """Tail probabilities for test statistics.
 
-The chi-square upper tail is the regularised upper incomplete gamma function
-``Q(dof/2, x/2)``, evaluated by its series below ``a + 1`` and by a continued
-fraction above (Press et al., Numerical Recipes, section 6.2). Tests apply it
-to a handful of aggregated rows through a vectorised pandas UDF, so the data
-itself never leaves the JVM.
+Tests end in a handful of rows, one for each feature or table. Their p-values
+come from the special functions of Apache Commons Math, which is part of every
+Spark distribution, so they hold for any number of degrees of freedom.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 10000
 
-
-def _lower_series(a: float, x: float) -> float:
-    term = 1.0 / a
-    total = term
-    ap = a
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma ``Q(a, x)`` for ``a > 0``."""
-    if x <= 0.0:
-        return 1.0
-    if math.isinf(x):
-        return 0.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return min(1.0, _upper_fraction(a, x))
-
-
-def chi2_sf(statistic: float | None, dof: int | None) -> float | None:
-    """Upper tail of the chi-square distribution; 1 when ``dof`` is 0."""
-    if statistic is None or dof is None or (isinstance(statistic, float) and math.isnan(statistic)):
+def chi2_upper_tail(spark: SparkSession, statistic: float | None, dof: int | None) -> float | None:
+    """The chance of a chi-square value above ``statistic``; 1 without degrees of freedom."""
+    if statistic is None or dof is None or math.isnan(statistic):
         return None
-    if dof <= 0:
+    if dof <= 0 or statistic <= 0:
         return 1.0
-    return gamma_q(dof / 2.0, statistic / 2.0)
+    if math.isinf(statistic):
+        return 0.0
+    return float(spark._jvm.org.apache.commons.math3.special.Gamma.regularizedGammaQ(dof / 2.0, statistic / 2.0))
 
 
-@F.pandas_udf(DoubleType())
-def _chi2_sf_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    out = [
-        chi2_sf(None if pd.isna(s) else float(s), None if pd.isna(d) else int(d))
-        for s, d in zip(statistic, dof)
-    ]
-    return pd.Series(out, dtype="float64")
+def with_p_value(tests: DataFrame, name: str = "p_value") -> DataFrame:
+    """Add the chi-square p-value of ``statistic`` at ``dof`` to a table with one row per test."""
+    spark = tests.sparkSession
+    rows = [(*r, chi2_upper_tail(spark, r["statistic"], r["dof"])) for r in tests.collect()]
+    return spark.createDataFrame(rows, tests.withColumn(name, F.lit(None).cast("double")).schema)
 
 
-def chi2_upper_tail(statistic: Column, dof: Column) -> Column:
-    """Column expression for the chi-square p-value of ``statistic`` at ``dof``."""
-    return _chi2_sf_udf(statistic.cast("double"), dof.cast("int"))
+def ks_p_value(spark: SparkSession, statistic: float, n: int) -> float:
+    """The chance of a Kolmogorov-Smirnov statistic of at least ``statistic`` for a very large sample of ``n`` values."""
+    test = spark._jvm.org.apache.commons.math3.stat.inference.KolmogorovSmirnovTest()
+    return min(1.0, max(0.0, 1.0 - float(test.ksSum(statistic * math.sqrt(n), 1e-20, 100_000))))

@@ -35,8 +35,7 @@ def _sort_key(c: str | Column) -> Column:
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions is not None:
         return num_partitions
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sorted(df: DataFrame, keys: Sequence[Column], num_partitions: int | None, index: bool) -> DataFrame:

@@ -7,6 +7,7 @@ and :func:`latest_per_key` (one shuffle each) and the statistic-based ones
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,18 +40,18 @@ def select_label_features(df: DataFrame, label: str, features: Sequence[str], ke
     return df.select(*cols)
 
 
-def _literal(value: object) -> Column:
-    """A number if the text parses as one, else the text itself."""
+_WHOLE = re.compile(r"[+-]?\d+", re.ASCII)
+_NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+
+
+def _parsed(value: object) -> int | float | str:
+    """A number if the text is one, else the text itself."""
     if isinstance(value, (int, float)):
-        return F.lit(value)
+        return value
     text = str(value)
-    try:
-        number = float(text)
-    except ValueError:
-        return F.lit(text)
-    if number.is_integer() and "." not in text and "e" not in text.lower():
-        return F.lit(int(number))
-    return F.lit(number)
+    if _WHOLE.fullmatch(text):
+        return int(text)  # not by way of a float, which rounds long ids
+    return float(text) if _NUMBER.fullmatch(text) else text
 
 
 def compare(col: Column, op: str, value: Column) -> Column:
@@ -79,18 +80,10 @@ def filter_by_value(df: DataFrame, column: str, op: str, literal: object) -> Dat
     col = F.col(column)
     if op in ("like", "rlike"):
         return df.where(compare(col, op, F.lit(str(literal))))
-    lit = _literal(literal)
-    if _is_text(df, column) and _parses(literal):
+    value = _parsed(literal)
+    if _is_text(df, column) and not isinstance(value, str):
         col = F.expr(f"try_cast(`{column}` AS DOUBLE)")
-    return df.where(compare(col, op, lit))
-
-
-def _parses(value: object) -> bool:
-    try:
-        float(str(value))
-    except ValueError:
-        return False
-    return True
+    return df.where(compare(col, op, F.lit(value)))
 
 
 def filter_by_statistic(df: DataFrame, column: str, op: str, statistic: str, of_column: str | None = None) -> DataFrame:

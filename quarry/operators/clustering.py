@@ -38,7 +38,9 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, iterations: int = 20,
         best, best_cost = None, None
         for r in range(max(1, runs)):
             model = KMeans(k=k, maxIter=iterations, initMode=init, seed=seed + r, featuresCol=FEATURES).fit(assembled)
-            cost = model.summary.trainingCost
+            # the summary's cost belongs to the centres before the last step
+            final = PipelineModel(stages=[CompleteRowAssembler(inputCols=list(features)), model])
+            cost = assign_clusters(final, df.dropna(subset=list(features)), features).agg(F.sum("distance")).first()[0]
             if best_cost is None or cost < best_cost:
                 best, best_cost = model, cost
     finally:
@@ -106,13 +108,16 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weigh
     ).agg(F.sum(weight).cast("double").alias("weight"))
 
 
-def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20, init: str = "random") -> DataFrame:
+def power_iteration_clustering(
+    edges: DataFrame, k: int, iterations: int = 20, init: str = "random", partitions: int = 64
+) -> DataFrame:
     """``(id, cluster)`` for every vertex that keeps an edge.
 
-    Spark seeds the random start vector by partition number, so a given
-    input layout always gives the same clustering.
+    Spark seeds the random start vector by partition number. The edges are
+    therefore dealt out to ``partitions`` partitions by their vertices and
+    sorted, so that the session's settings don't change the clusters.
     """
-    pairs = undirected_edges(edges)
+    pairs = undirected_edges(edges).repartition(partitions, "src", "dst").sortWithinPartitions("src", "dst")
     pic = PowerIterationClustering(k=k, maxIter=iterations, initMode=init, weightCol="weight", srcCol="src", dstCol="dst")
     return pic.assignClusters(pairs).select(F.col("id").cast("long"), F.col("cluster").cast("int"))
 

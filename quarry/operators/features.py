@@ -297,11 +297,15 @@ def _top_vectors(matrix: np.ndarray, k: int) -> np.ndarray:
 
 def principal_components(df: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
     """Top ``k`` eigenvectors of the sample covariance matrix, largest entry positive."""
-    n, sums, gram = _gram(df, columns)
-    if n < 2:
+    complete = df.dropna(subset=list(columns)).select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    # centred sums, which stay exact for columns far from zero
+    row = complete.agg(F.count(F.lit(1)), *[F.covar_samp(f"c{i}", f"c{j}") for i, j in pairs]).first()
+    if row[0] < 2:
         raise ValueError("need at least two complete rows")
-    mean = sums / n
-    cov = (gram - n * np.outer(mean, mean)) / (n - 1)
+    cov = np.zeros((len(columns), len(columns)))
+    for (i, j), value in zip(pairs, row[1:]):
+        cov[i, j] = cov[j, i] = value
     return _top_vectors(cov, k)
 
 

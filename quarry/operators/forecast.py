@@ -84,7 +84,7 @@ def _fit_arima(values: np.ndarray, p: int, d: int, q: int):
     z = np.diff(values, n=d) if d else values.astype(float).copy()
     if len(z) <= p + q + 1:
         return "too_short"
-    if np.allclose(z, z[0]):
+    if np.ptp(z) <= 1e-12 * np.abs(values).max():  # constant but for rounding
         return "singular"
     if q == 0:
         x, y = _design(z, None, p, 0, p)

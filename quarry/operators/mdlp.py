@@ -94,9 +94,10 @@ def mdlp_cuts(df: DataFrame, label: str, features: Sequence[str], max_bins: int
             nl = sum(left[1:], left[0])
             nr = sum(right[1:], right[0])
             weighted = _xlogx(nl) - sum((_xlogx(x) for x in left[1:]), _xlogx(left[0])) + _xlogx(nr) - sum((_xlogx(x) for x in right[1:]), _xlogx(right[0]))
+            # entropies that differ by rounding only are ties, which go to the lower cut
             # a candidate cut needs rows on both sides; one aggregate finds every open interval's best cut
             best = rows.where(nr > 0).groupBy("key").agg(
-                F.min(F.struct(weighted.alias("w"), F.col("value").alias("v"), F.col("next_value").alias("nv"),
+                F.min(F.struct(F.round(weighted / (nl + nr), 12).alias("w"), F.col("value").alias("v"), F.col("next_value").alias("nv"),
                                *[x.alias(f"a{i}") for i, x in enumerate(left)])).alias("b")
             ).collect()
             new_open = {}

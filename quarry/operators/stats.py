@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from quarry.functions.aggregates import column_stats
-from quarry.functions.distributions import chi2_upper_tail
+from quarry.functions.distributions import ks_p_value, with_p_value
 from quarry.functions.ranks import with_position
 
 # Strength bands of a correlation coefficient: lower bound (inclusive) and name.
@@ -278,9 +278,8 @@ def contingency_tests(df: DataFrame, label: str, features: Sequence[str]) -> Dat
     )
     stat = F.col("n") * (F.col("s") - F.lit(1.0))
     dof = ((F.col("nr") - 1) * (F.col("nc") - 1)).cast("int")
-    tested = per_feature.select(
-        "feature", F.greatest(stat, F.lit(0.0)).alias("statistic"), dof.alias("dof")
-    ).withColumn("p_value", F.when(F.col("dof") <= 0, F.lit(1.0)).otherwise(chi2_upper_tail(F.col("statistic"), F.col("dof"))))
+    # one row per feature
+    tested = with_p_value(per_feature.select("feature", F.greatest(stat, F.lit(0.0)).alias("statistic"), dof.alias("dof")))
     order = F.create_map(*[x for i, f in enumerate(features) for x in (F.lit(f), F.lit(i))])
     grid = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, ord int")
     return grid.join(tested, "feature", "left").select(
@@ -316,12 +315,6 @@ def keep_selected(df: DataFrame, ranking: DataFrame, features: Sequence[str]) ->
     return df.drop(*[f for f in features if f not in chosen])
 
 
-def _goodness_of_fit(stat: Column, dof: Column) -> Column:
-    return F.when(dof <= 0, F.lit(1.0)).when(F.isnan(stat) | (stat == F.lit(float("inf"))), F.lit(0.0)).otherwise(
-        chi2_upper_tail(stat, dof)
-    )
-
-
 def chi_square_uniform(counts: DataFrame, observed: str = "observed", alpha: float = 0.05) -> DataFrame:
     """Goodness of fit to uniform, each row one category's count: ``sum (o - mean)^2 / mean``."""
     o = F.col(observed).cast("double")
@@ -329,9 +322,8 @@ def chi_square_uniform(counts: DataFrame, observed: str = "observed", alpha: flo
     mean = F.col("so") / F.col("m")
     stat = F.when(F.col("m") > 0, (F.col("soo") - F.col("so") * mean) / mean)
     dof = (F.col("m") - 1).cast("int")
-    return agg.select(F.greatest(F.coalesce(stat, F.lit(0.0)), F.lit(0.0)).alias("statistic"), dof.alias("dof")).withColumn(
-        "p_value", _goodness_of_fit(F.col("statistic"), F.col("dof"))
-    ).withColumn("uniform", F.col("p_value") >= F.lit(alpha))
+    tested = agg.select(F.greatest(F.coalesce(stat, F.lit(0.0)), F.lit(0.0)).alias("statistic"), dof.alias("dof"))
+    return with_p_value(tested).withColumn("uniform", F.col("p_value") >= F.lit(alpha))
 
 
 def chi_square_expected(counts: DataFrame, observed: str = "observed", expected: str = "expected", alpha: float = 0.05) -> DataFrame:
@@ -345,20 +337,25 @@ def chi_square_expected(counts: DataFrame, observed: str = "observed", expected:
     e = F.col(expected).cast("double") * F.lit(so / se if se else 0.0)
     term = F.when(e > 0, (o - e) * (o - e) / e).when(o > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
     stat = counts.agg(F.sum(term).alias("statistic"), F.count(F.lit(1)).alias("m"))
-    return stat.select(F.coalesce("statistic", F.lit(0.0)).alias("statistic"), (F.col("m") - 1).cast("int").alias("dof")).withColumn(
-        "p_value", _goodness_of_fit(F.col("statistic"), F.col("dof"))
-    ).withColumn("consistent", F.col("p_value") >= F.lit(alpha))
+    tested = stat.select(F.coalesce("statistic", F.lit(0.0)).alias("statistic"), (F.col("m") - 1).cast("int").alias("dof"))
+    return with_p_value(tested).withColumn("consistent", F.col("p_value") >= F.lit(alpha))
 
 
 def ks_normality(df: DataFrame, column: str, alpha: float = 0.05) -> DataFrame:
-    """Two-sided one-sample Kolmogorov-Smirnov test against a normal with the sample's mean and deviation."""
+    """Two-sided one-sample Kolmogorov-Smirnov test against a normal with the sample's mean and deviation.
+
+    One row. A constant column is the normal distribution with deviation 0
+    itself (statistic 0); a column without values gives NULLs.
+    """
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     stats = column_stats(values, ["x"], ["mean", "stddev"])["x"]
+    n = values.count()
     schema = "statistic double, p_value double, normal boolean"
-    if stats["stddev"] is None or stats["stddev"] == 0 or math.isnan(stats["stddev"]):
-        return df.sparkSession.createDataFrame([], schema)
+    if n == 0 or not stats["stddev"] or math.isnan(stats["stddev"]):
+        return df.sparkSession.createDataFrame([(0.0, 1.0, True) if n else (None, None, None)], schema)
     res = KolmogorovSmirnovTest.test(values, "x", "norm", float(stats["mean"]), float(stats["stddev"]))
-    return res.select(
-        F.col("statistic").alias("statistic"), F.col("pValue").alias("p_value"), (F.col("pValue") >= F.lit(alpha)).alias("normal")
-    )
+    found = res.first()
+    # Spark's own p-value counts the sample in 32 bits
+    p = found["pValue"] if n < 1 << 31 else ks_p_value(df.sparkSession, found["statistic"], n)
+    return df.sparkSession.createDataFrame([(found["statistic"], p, p >= alpha)], schema)
 

@@ -24,7 +24,7 @@ from quarry.plans.common import (
 from quarry.session import store_path
 from quarry.sources import store
 from quarry.sources.delimited import import_delimited
-from quarry.sources.tables import read_table, table_path
+from quarry.sources.tables import is_folder, read_table, table_path
 from quarry.streaming.ingest import ingested_lines, start_ingest, stream_root
 
 OBS_NUMERIC = [
@@ -205,8 +205,12 @@ def import_delimited_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the uploaded lines as a stream, exactly once, and return every ingested line."""
     registry = read_table(spark, data_dir, "dataset_registry")
-    root = stream_root(spark, table_path(data_dir, "raw_lines"))
-    query = start_ingest(spark, data_dir, registry, root, file_pattern="raw_lines.parquet")
+    source = table_path(data_dir, "raw_lines")
+    root = stream_root(spark, source)
+    if is_folder(spark, source):
+        query = start_ingest(spark, source, registry, root, recursive=True)
+    else:
+        query = start_ingest(spark, data_dir, registry, root, file_pattern="raw_lines.parquet")
     query.awaitTermination()
     return ingested_lines(spark, root).select("line_id", "dataset_id", "file_name", "line_no", "fields", "n_fields", "status")
 

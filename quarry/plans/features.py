@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import features, stats
-from quarry.operators.mdlp import apply_cuts, mdlp_cuts, save_cuts
+from quarry.operators.mdlp import apply_cuts, load_cuts, mdlp_cuts, save_cuts
 from quarry.plans.common import OBSERVATIONS_WITH_ROW_ID_SQL, observations, observations_with_row_id
-from quarry.sources.tables import read_table
+from quarry.sources.tables import input_fingerprint, read_table, table_path
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,23 +52,25 @@ def bin_equal_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.bin_equal_frequency(df, ["x4", "amount"], 10, id_col="row_id")
 
 
+def _cuts_name(spark: SparkSession, data_dir: str) -> str:
+    return f"observations_label-{input_fingerprint(spark, table_path(data_dir, 'observations'))}"
+
+
 def bin_mdlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """x1 and x4 binned by entropy cuts accepted by the MDL rule, with the cuts kept."""
+    """x1 and x4 binned by entropy cuts accepted by the MDL rule, with the cuts kept for this input."""
     df = observations_with_row_id(spark, data_dir).select("row_id", "obs_id", "label", "x1", "x4")
     cuts = mdlp_cuts(df, "label", ["x1", "x4"], max_bins=10)
-    save_cuts(spark, cuts, "observations_label")
+    save_cuts(spark, cuts, _cuts_name(spark, data_dir))
     return apply_cuts(df, cuts).select("row_id", "obs_id", "x1", "x4")
 
 
 def bin_new_observations_mdlp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The new batch binned with the cut points learned on the labelled observations."""
-    from quarry.operators.mdlp import load_cuts
-
+    """The new batch binned with the cut points learned on the labelled observations of the same folder."""
     try:
-        cuts = load_cuts(spark, "observations_label")
+        cuts = load_cuts(spark, _cuts_name(spark, data_dir))
     except KeyError:
         bin_mdlp(spark, data_dir)
-        cuts = load_cuts(spark, "observations_label")
+        cuts = load_cuts(spark, _cuts_name(spark, data_dir))
     new = read_table(spark, data_dir, "new_observations").select("obs_id", "x1", "x4")
     return apply_cuts(new, cuts)
 

@@ -32,7 +32,7 @@ from quarry.operators.sampling import split_parts
 from quarry.plans.common import FEATURES_7, observations, observations_with_row_id
 from quarry.session import store_path
 from quarry.sources import store
-from quarry.sources.tables import read_table
+from quarry.sources.tables import input_fingerprint, read_table, table_path
 
 TERMS = [f"t{i:02d}" for i in range(1, 17)]
 
@@ -86,21 +86,34 @@ def _classifier_job(spark, data_dir, kind, label, features, task, num_classes, *
     return scored.select("row_id", "prediction")
 
 
+def _classifier_id(spark: SparkSession, data_dir: str) -> str:
+    """The saved classifier of one input: other observations have a model of their own."""
+    return f"train_evaluate_save_classifier-{input_fingerprint(spark, table_path(data_dir, 'observations'))}"
+
+
 def train_evaluate_save_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree on the binary label: held-out metrics, saved model, every observation scored."""
     obs = observations_with_row_id(spark, data_dir)
     _, _, scored = train_evaluate_score(
         spark, obs, "decision_tree_classifier", "label", FEATURES_7, "binary", split=0.7,
-        model_id="train_evaluate_save_classifier", num_classes=2, score_on=obs, impurity="gini", max_depth=5, max_bins=32,
+        model_id=_classifier_id(spark, data_dir), num_classes=2, score_on=obs, impurity="gini", max_depth=5, max_bins=32,
     )
     return scored.select("row_id", "prediction")
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, model_id: str = "train_evaluate_save_classifier") -> DataFrame:
-    """Score the new batch with a saved model; store the scored rows and the predicted-class counts."""
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
+    """Score the new batch with a saved model; store the scored rows and the predicted-class counts.
+
+    Without ``model_id``, the classifier learned from this folder's
+    observations scores; it is trained first if no such model is saved.
+    """
+    trained = model_id is None
+    model_id = model_id or _classifier_id(spark, data_dir)
     try:
         model, kind = load_model(spark, model_id)
-    except Exception:
+    except KeyError:
+        if not trained:
+            raise
         train_evaluate_save_classifier(spark, data_dir)
         model, kind = load_model(spark, model_id)
     new = read_table(spark, data_dir, "new_observations")

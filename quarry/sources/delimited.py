@@ -17,6 +17,8 @@ from quarry.session import store_path
 
 BOM = "﻿"
 NUMERIC_TYPES = {"int": "int", "long": "bigint", "double": "double"}
+# Casts also take type suffixes such as 12d, which are no numbers in uploaded text.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 SPARK_TYPES = {"string": "string", "int": "int", "long": "bigint", "double": "double"}
 PARSED_COLUMNS = ["line_id", "dataset_id", "file_name", "line_no", "fields", "n_fields", "status"]
 
@@ -27,7 +29,8 @@ def _literal_pattern(delimiter: Column) -> Column:
 
 
 def _strip_quotes(field: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(field, "^'", ""), "'$", "")
+    # \z is the very end of the field; $ would also match before a final line break
+    return F.regexp_replace(F.regexp_replace(field, "^'", ""), r"'\z", "")
 
 
 def parse_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
@@ -39,15 +42,12 @@ def parse_lines(lines: DataFrame, registry: DataFrame) -> DataFrame:
     count. ``status`` is ``short``, ``long``, ``bad_value`` (a numeric field
     that does not parse) or ``ok``.
     """
-    # the registry holds one row per registered dataset: a small lookup, broadcast
-    reg = F.broadcast(
-        registry.select(
-            "dataset_id",
-            "delimiter",
-            "has_header",
-            F.split("col_types", ",").alias("types"),
-            F.size(F.split("col_names", ",")).alias("ncols"),
-        )
+    reg = registry.select(
+        "dataset_id",
+        "delimiter",
+        "has_header",
+        F.split("col_types", ",").alias("types"),
+        F.size(F.split("col_names", ",")).alias("ncols"),
     )
     distinct_lines = lines.dropDuplicates(["line_id"])
     joined = distinct_lines.join(reg, "dataset_id")
@@ -76,7 +76,7 @@ def _bad_value_expr(z: Column) -> Column:
     t = F.trim(z["f"])
     checks = F.lit(False)
     for name, spark_type in NUMERIC_TYPES.items():
-        checks = checks | ((z["t"] == F.lit(name)) & (t != F.lit("")) & t.try_cast(spark_type).isNull())
+        checks = checks | ((z["t"] == F.lit(name)) & (t != F.lit("")) & (~t.rlike(NUMBER) | t.try_cast(spark_type).isNull()))
     return checks
 
 
@@ -98,29 +98,28 @@ def write_datasets(spark: SparkSession, parsed: DataFrame, registry: DataFrame,
     The parsed lines are written once, laid out by ``dataset_id`` (and
     ``status``), so each typed table reads only its own dataset's ok lines
     and the quarantine only the failed ones. Every call writes new committed
-    versions, replacing earlier output. Returns ``(dataset_id, dataset_name,
-    rows, quarantined)``.
+    versions, replacing earlier output. A typed table's folder is named after
+    ``dataset_id``, as names may repeat. Returns the parsed lines as written.
     """
     lines_path = write_version(parsed, posixpath.join(root, "lines"), partition_by=["dataset_id", "status"])
-    lines = spark.read.parquet(lines_path)
+    lines = spark.read.schema(parsed.schema).parquet(lines_path)  # else folder names decide the types
     # the registry is metadata (one row per dataset); each dataset's typed table is its own write
     for e in registry.select("dataset_id", "dataset_name", "col_names", "col_types").collect():
         mine = lines.where(F.col("dataset_id") == e["dataset_id"])
         table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
-        write_version(table, posixpath.join(root, "datasets", e["dataset_name"]))
+        write_version(table, posixpath.join(root, "datasets", str(e["dataset_id"])))
     write_version(lines.where(F.col("status") != "ok"), posixpath.join(root, "quarantine"))
     counts = lines.groupBy("dataset_id").agg(
         F.count_if(F.col("status") == "ok").alias("rows"), F.count_if(F.col("status") != "ok").alias("quarantined")
     )
     summary = registry.select("dataset_id", "dataset_name").join(counts, "dataset_id", "left").fillna(0, ["rows", "quarantined"])
-    return spark.read.parquet(write_version(summary, posixpath.join(root, "row_counts")))
+    write_version(summary, posixpath.join(root, "row_counts"))
+    return lines.select(*PARSED_COLUMNS)
 
 
 def import_delimited(spark: SparkSession, lines: DataFrame, registry: DataFrame, name: str = "uploads") -> DataFrame:
     """Parse every registered dataset's lines, write the typed tables and return the parsed lines."""
-    parsed = parse_lines(lines, registry)
-    write_datasets(spark, parsed, registry, store_path(spark, "imports", name))
-    return parsed
+    return write_datasets(spark, parse_lines(lines, registry), registry, store_path(spark, "imports", name))
 
 
 def read_delimited(spark: SparkSession, path: str, names: list[str], types: list[str], delimiter: str = ",",

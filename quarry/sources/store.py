@@ -91,19 +91,15 @@ def table_root(spark: SparkSession, database: str, table: str) -> str:
 def save_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> DataFrame:
     """Replace ``database.table`` with ``df`` and return the rows as stored.
 
-    The data goes to a new version folder; the catalog entry is then pointed
-    at it in one metadata step, so readers see the old or the new table, never
-    a mix.
+    The data goes to a new version folder. The catalog entry is a view of the
+    newest folder, replaced in one step with its columns and types, so readers
+    see the old or the new table, never a mix.
     """
     path = write_version(df, table_root(spark, database, table))
     db_location = store_path(spark, "warehouse", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_location}'")
     qualified = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`")
     return spark.read.parquet(path)
 
 

@@ -59,8 +59,14 @@ def add_row_id(df: DataFrame, order: Sequence[str], name: str = "row_id") -> Dat
     return with_row_id(df, order, name=name)
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of every file under ``path`` (name, length, modification time): changes when the input does."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of part files and not one file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file under ``path`` as ``name|length|modification time``, sorted."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,10 +75,12 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     while files.hasNext():
         st = files.next()
         entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    digest = hashlib.md5()
-    for e in sorted(entries):
-        digest.update(e.encode("utf-8"))
-    return digest.hexdigest()[:16]
+    return sorted(entries)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of :func:`input_files`: changes when the input does."""
+    return hashlib.md5("".join(input_files(spark, path)).encode("utf-8")).hexdigest()[:16]
 
 
 def load_with_row_id(spark: SparkSession, path: str, first: Sequence[str], name: str = "row_id") -> DataFrame:

@@ -21,8 +21,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.session import store_path
+from quarry.session import fresh_name, store_path
 from quarry.sources.delimited import PARSED_COLUMNS, parse_lines, typed_rows
+from quarry.sources.store import read_current, write_version
+from quarry.sources.tables import input_files
 
 RAW_LINES_SCHEMA = "line_id bigint, dataset_id bigint, file_name string, line_no bigint, value string"
 # Tag of the output layout; a new layout starts a new stream instead of resuming an old one.
@@ -30,12 +32,23 @@ OUTPUT_LAYOUT = "o1"
 
 
 def stream_root(spark: SparkSession, source: str, name: str = "ingest") -> str:
-    """Output and progress folder of one stream, derived from its source path."""
+    """Output and progress folder of the stream over the file or folder ``source``.
+
+    New files go on with the same stream. If a file that was known before has
+    changed or gone, its lines can't be taken back, so a new stream starts
+    with fresh progress and output.
+    """
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:12]
-    return store_path(spark, "streams", f"{name}-{tag}-{OUTPUT_LAYOUT}")
+    base = store_path(spark, "streams", f"{name}-{tag}-{OUTPUT_LAYOUT}")
+    files, known = input_files(spark, source), read_current(spark, posixpath.join(base, "files"))
+    rows = known.collect() if known is not None else []
+    start = rows[0]["start"] if rows and {r["file"] for r in rows} <= set(files) else fresh_name("s")
+    if {r["file"] for r in rows} != set(files):
+        write_version(spark.createDataFrame([(f, start) for f in files], "file string, start string"), posixpath.join(base, "files"))
+    return posixpath.join(base, start)
 
 
-def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: str, files_per_batch: int = 1,
+def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: str, files_per_batch: int = 1000,
                  available_now: bool = True, file_pattern: str | None = None, recursive: bool = False):
     """Start the ingest stream over the folder ``source``; returns the running ``StreamingQuery``.
 
@@ -65,7 +78,7 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
             for e in reg:
                 mine = parsed.where(F.col("dataset_id") == e["dataset_id"])
                 table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
-                table.write.mode("overwrite").parquet(posixpath.join(root, "datasets", e["dataset_name"], part))
+                table.write.mode("overwrite").parquet(posixpath.join(root, "datasets", str(e["dataset_id"]), part))
         finally:
             parsed.unpersist()
 

@@ -313,7 +313,7 @@ def test_typed_dataset_tables_follow_the_registry(spark, odd):
     counts = read_current(spark, store_path(spark, "imports", "typed_check", "row_counts"))
     by_id = {r["dataset_id"]: (r["rows"], r["quarantined"]) for r in counts.collect()}
     for e in registry.collect():
-        table = read_current(spark, store_path(spark, "imports", "typed_check", "datasets", e["dataset_name"]))
+        table = read_current(spark, store_path(spark, "imports", "typed_check", "datasets", str(e["dataset_id"])))
         names, kinds = e["col_names"].split(","), e["col_types"].split(",")
         assert table.columns == ["line_id", "file_name", "line_no", *names]
         assert [dict(table.dtypes)[n] for n in names] == [types[k] for k in kinds]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_sf
+from quarry.functions.distributions import chi2_upper_tail, ks_p_value
 from quarry.functions.ranks import with_position, with_row_id
 from quarry.operators import clean, features, metrics, sampling, stats
 from quarry.operators.models import fit_supervised, linear_weights
@@ -126,11 +126,19 @@ def test_chi_square_goodness_of_fit(spark):
     assert abs(e.statistic) < 1e-12 and math.isclose(e.p_value, 1.0) and e.consistent
 
 
-def test_chi2_tail_against_closed_forms():
+def test_chi2_tail_against_closed_forms(spark):
     for x in (0.1, 1.0, 3.7, 12.0):
-        assert math.isclose(chi2_sf(x, 2), math.exp(-x / 2), rel_tol=1e-10)
-        assert math.isclose(chi2_sf(x, 1), math.erfc(math.sqrt(x / 2)), rel_tol=1e-9)
-    assert chi2_sf(5.0, 0) == 1.0
+        assert math.isclose(chi2_upper_tail(spark, x, 2), math.exp(-x / 2), rel_tol=1e-10)
+        assert math.isclose(chi2_upper_tail(spark, x, 1), math.erfc(math.sqrt(x / 2)), rel_tol=1e-9)
+    assert chi2_upper_tail(spark, 5.0, 0) == 1.0
+    for dof in (10**8, 10**9):
+        assert abs(chi2_upper_tail(spark, float(dof), dof) - 0.5) < 1e-4
+
+
+def test_ks_p_value_of_very_large_samples(spark):
+    # the limit distribution has its 5% point at 1.3581
+    n = 1 << 33
+    assert abs(ks_p_value(spark, 1.3581 / math.sqrt(n), n) - 0.05) < 1e-4
 
 
 def test_chi_square_independence_matches_numpy(spark):
