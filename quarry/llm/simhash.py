@@ -4,7 +4,7 @@ Two fingerprints link if they differ in at most ``radius`` bits. To find all
 such pairs, every fingerprint goes into one bucket of each of
 ``2 ** (radius + 1) - 1`` tables; a table compares only the bits of its mask.
 The masks cover the radius: give bit ``i`` a non-zero vector ``v(i)`` of
-``radius + 1`` bits, and let table ``t`` keep the bits whose vector is
+``radius + 1`` bits, and let table ``t`` ignore the bits whose vector is
 orthogonal to ``t`` over the field of two elements. The vectors of up to
 ``radius`` differing bits never span the whole space, so some ``t`` is
 orthogonal to them all, and its table hides every difference. No pair within
@@ -79,7 +79,7 @@ def covering_masks(radius: int, level: int = 0) -> list[int]:
     random.Random(level).shuffle(order)
     n = 2 ** (radius + 1) - 1
     vectors = {bit: 1 + i % n for i, bit in enumerate(order)}
-    masks = [sum(1 << bit for bit, v in vectors.items() if (v & t).bit_count() % 2 == 0) for t in range(1, n + 1)]
+    masks = [sum(1 << bit for bit, v in vectors.items() if (v & t).bit_count() % 2) for t in range(1, n + 1)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
