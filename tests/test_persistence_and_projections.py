@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from quarry.operators.models import SAVABLE_KINDS, load_model, resolve_model
+from quarry.operators.models import SAVABLE_KINDS, load_model
 from quarry.plans import features, training
 from quarry.plans.common import observations_with_row_id
 from quarry.sources.tables import read_table
@@ -48,15 +47,22 @@ def test_all_fifteen_kinds_are_covered():
 
 
 @pytest.mark.parametrize("model_id", sorted(JOBS_BY_MODEL))
-def test_saved_model_scores_like_the_fitted_one(spark, tiny, model_id):
+def test_saved_model_scores_like_the_fitted_one(spark, tiny, model_id, monkeypatch):
+    fitted, save = {}, training.save_model
+
+    def kept(spark, saved_id, kind, model, found):
+        fitted[saved_id] = model
+        return save(spark, saved_id, kind, model, found)
+
+    monkeypatch.setattr(training, "save_model", kept)
     JOBS_BY_MODEL[model_id](spark, tiny)
-    path, kind, _ = resolve_model(spark, model_id)
+    ((saved_id, before),) = fitted.items()
+    assert saved_id.startswith(model_id)
+    loaded, kind = load_model(spark, saved_id)
     assert kind in SAVABLE_KINDS
-    loaded, _ = load_model(spark, model_id)
-    again = PipelineModel.load(path)
     data = _input_for(spark, tiny, kind)
     a = loaded.transform(data).toPandas()
-    b = again.transform(data).toPandas()
+    b = before.transform(data).toPandas()
     out = [c for c in a.columns if c in ("prediction", "topicDistribution", "probability")]
     assert out
     for c in out:

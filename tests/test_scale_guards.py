@@ -26,9 +26,8 @@ def test_no_python_in_the_plan(spark, tiny, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "InPandas" not in plan
 
 
-def test_python_only_for_p_values_and_series_fits(spark, tiny):
-    assert "BatchEvalPython" not in _plan(statistics.chi_square_independence(spark, tiny))
-    assert "ArrowEvalPython" in _plan(statistics.chi_square_independence(spark, tiny))
+def test_python_only_for_series_fits(spark, tiny):
+    assert "EvalPython" not in _plan(statistics.chi_square_independence(spark, tiny))
     assert "FlatMapGroupsInPandas" in _plan(series.arima_forecast(spark, tiny))
 
 
