@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import etl, features, flagship, mining, series, statistics, training
+from quarry.plans import etl, features, flagship, mining, monitoring, series, statistics, training
 
-_MODULES = (etl, features, flagship, mining, series, statistics, training)
+_MODULES = (etl, features, flagship, mining, monitoring, series, statistics, training)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

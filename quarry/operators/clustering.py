@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from quarry.operators.models import FEATURES, CompleteRowAssembler
+from quarry.operators.models import COMPLETE, FEATURES, CompleteRowAssembler
 
 
 def _argmax(arr, k: int):
@@ -61,7 +61,8 @@ def assign_clusters(model: PipelineModel, df: DataFrame, features: Sequence[str]
         closer = dists[j] < best_d
         best = F.when(closer, F.lit(j)).otherwise(best)
         best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return df.withColumn("cluster", best.cast("int")).withColumn("distance", best_d)
+    # a missing feature leaves no distance, and then no cluster
+    return df.withColumn("cluster", F.when(best_d.isNotNull(), best).cast("int")).withColumn("distance", best_d)
 
 
 def gaussian_mixture(df: DataFrame, features: Sequence[str], k: int, seed: int = 7, iterations: int = 100) -> PipelineModel:
@@ -76,9 +77,8 @@ def assign_components(model: PipelineModel, df: DataFrame, k: int) -> DataFrame:
     scored = model.transform(df)
     arr = vector_to_array(F.col("probability"))
     comp, prob = _argmax(arr, k)
-    return scored.withColumn("component", comp.cast("int")).withColumn("component_probability", prob).drop(
-        FEATURES, "probability", "prediction", "__quarry_complete"
-    )
+    told = {"component": F.when(F.col(COMPLETE), comp).cast("int"), "component_probability": F.when(F.col(COMPLETE), prob)}
+    return scored.withColumns(told).drop(FEATURES, "probability", "prediction", COMPLETE)
 
 
 def lda_topics(df: DataFrame, features: Sequence[str], k: int, iterations: int = 50, seed: int = 3):
@@ -97,7 +97,7 @@ def assign_topics(model: PipelineModel, df: DataFrame, k: int) -> DataFrame:
     """Each document's most probable topic (lowest index on ties)."""
     scored = model.transform(df)
     topic, _ = _argmax(vector_to_array(F.col("topicDistribution")), k)
-    return scored.withColumn("topic", topic.cast("int")).drop(FEATURES, "topicDistribution", "__quarry_complete")
+    return scored.withColumn("topic", F.when(F.col(COMPLETE), topic).cast("int")).drop(FEATURES, "topicDistribution", COMPLETE)
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:

@@ -183,3 +183,66 @@ def arima_forecast(grid: DataFrame, p: int = 1, d: int = 1, q: int = 0, horizon:
         return pd.DataFrame({"series_code": code, "step": steps, "forecast": fc, "status": status})
 
     return grid.select(series, step, value).groupBy(series).applyInPandas(fit, FORECAST_SCHEMA)
+
+
+def _fit_differences(values: np.ndarray):
+    """``(status, fit)`` of ``z_t = c + phi z_{t-1} + e_t`` over the differences ``z``; no fit if too short or singular.
+
+    Numbers closer than a billionth of the largest value count as equal.
+    """
+    if len(values) < 4:
+        return "too_short", None
+    z, near = np.diff(values), 1e-9 * np.abs(values).max()
+    x, y = z[:-1], z[1:]
+    if np.ptp(x) <= near:
+        return "singular", None
+    dx, dy = x - x.mean(), y - y.mean()
+    phi = float(dx @ dy / (dx @ dx))
+    e = dy - phi * dx
+    fit = float(y.mean() - phi * x.mean()), np.array([phi]), np.zeros(0), e
+    return ("perfect" if np.abs(e).max() <= near else "ok"), fit
+
+
+def fit_quality(grid: DataFrame) -> DataFrame:
+    """Parameters, residual variance and conditional log-likelihood of each series' ARIMA(1, 1, 0) fit."""
+
+    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+        status, fit = _fit_differences(pdf.sort_values("step")["value"].to_numpy(dtype="float64"))
+        row = {"series_code": pdf["series_code"].iloc[0], "residuals": 0, "c": None, "phi": None, "sigma2": None, "log_likelihood": None}
+        if fit is not None:
+            c, phi, _, e = fit
+            row |= {"residuals": len(e), "c": c, "phi": phi[0]}
+            if status == "ok":
+                sigma2 = float(e @ e) / len(e)
+                row |= {"sigma2": sigma2, "log_likelihood": -len(e) / 2 * (np.log(2 * np.pi * sigma2) + 1)}
+        return pd.DataFrame([row | {"status": status}])
+
+    schema = "series_code string, residuals long, c double, phi double, sigma2 double, log_likelihood double, status string"
+    return grid.select("series_code", "step", "value").groupBy("series_code").applyInPandas(judge, schema)
+
+
+def backtest(grid: DataFrame, days: int = 7) -> DataFrame:
+    """Errors of the ARIMA(1, 1, 0) forecast over each series' last ``days`` steps, beside those of its last value repeated.
+
+    Takes the rows of :func:`regular_grid`. The model sees the grid up to the
+    last known value before those steps; filled values are never compared.
+    """
+
+    def judge(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("step")
+        steps, values, known = pdf["step"].to_numpy(), pdf["value"].to_numpy(dtype="float64"), ~pdf["filled"].to_numpy(dtype=bool)
+        before = np.flatnonzero(known & (steps <= steps[-1] - days))
+        seen = int(before[-1]) + 1 if len(before) else 0
+        asked = np.flatnonzero(known & (steps > steps[-1] - days))
+        status, fit = _fit_differences(values[:seen])
+        mae = naive = None
+        if fit is not None:
+            status = "ok"
+            told = _forecast(values[:seen], 1, fit, len(values) - seen)
+            mae = float(np.abs(told[asked - seen] - values[asked]).mean())
+            naive = float(np.abs(values[seen - 1] - values[asked]).mean())
+        row = {"series_code": pdf["series_code"].iloc[0], "compared": len(asked), "mae": mae, "naive_mae": naive, "status": status}
+        return pd.DataFrame([row])
+
+    schema = "series_code string, compared long, mae double, naive_mae double, status string"
+    return grid.select("series_code", "step", "value", "filled").groupBy("series_code").applyInPandas(judge, schema)

@@ -353,9 +353,3 @@ def load_model(spark: SparkSession, model_id: str) -> tuple[PipelineModel, str]:
     """Load a saved model by id, with its kind."""
     path, kind, _ = resolve_model(spark, model_id)
     return PipelineModel.load(path), kind
-
-
-def score_saved_model(spark: SparkSession, model_id: str, df: DataFrame) -> DataFrame:
-    """Score ``df`` with the model saved under ``model_id`` (features are read by name)."""
-    model, _ = load_model(spark, model_id)
-    return model.transform(df)

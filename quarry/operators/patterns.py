@@ -60,3 +60,17 @@ def pair_rules(baskets: DataFrame, min_confidence: float) -> DataFrame:
     return rules.select(
         "antecedent", "consequent", "pair_count", (F.col("pair_count") / F.col("n")).alias("confidence")
     ).where(F.col("confidence") >= F.lit(min_confidence))
+
+
+def suggest_items(baskets: DataFrame, rules: DataFrame, key: str = "basket_id") -> DataFrame:
+    """``(key, item, confidence, rule_count)``: what rules ``X -> y`` suggest to baskets that hold ``X`` but not ``y``.
+
+    Baskets meet a rule through one item of ``X``, so no basket is compared
+    with rules that it can't fulfil.
+    """
+    by_item = rules.select(F.col("antecedent")[0].alias("via"), "antecedent", "consequent", "confidence")
+    met = baskets.select(key, "items", F.explode("items").alias("via")).join(by_item, "via")
+    applies = (F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("consequent"))
+    return met.where(applies).groupBy(key, F.col("consequent").alias("item")).agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("rule_count")
+    )

@@ -54,10 +54,10 @@ def _both(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
 
 
-def table_statistics(df: DataFrame, columns: Sequence[str] | None = None, key: str | None = None) -> DataFrame:
-    """Per numeric column: records, lost_records, mean, variance, stddev, min, max (one scan).
+def table_statistics(df: DataFrame, columns: Sequence[str] | None = None, key: str | None = None, group: Sequence[str] = ()) -> DataFrame:
+    """Per numeric column (and group): records, lost_records, mean, variance, stddev, min, max (one scan).
 
-    Aggregates all columns at once, then turns the single wide row into one
+    Aggregates all columns at once, then turns each wide row into one
     row per column with ``inline``; NULL where a value is undefined.
     """
     numeric = (IntegerType, LongType, DoubleType)
@@ -79,10 +79,11 @@ def table_statistics(df: DataFrame, columns: Sequence[str] | None = None, key: s
                 F.max(x).alias("max"),
             )
         )
-    wide = df.agg(F.array(*parts).alias("cols"))
-    out = wide.select(F.inline("cols"))
+    wide = df.groupBy(*group).agg(F.array(*parts).alias("cols"))
+    out = wide.select(*group, F.inline("cols"))
     # var_samp of one value is NULL in Spark, NaN under the legacy flag: normalise to NULL.
     return out.select(
+        *group,
         "column_name",
         "records",
         "lost_records",

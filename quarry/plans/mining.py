@@ -22,6 +22,11 @@ def pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.pair_rules(_baskets(spark, data_dir), min_confidence=0.3)
 
 
+def suggest_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that the mined rules suggest to each basket that lacks them."""
+    return patterns.suggest_items(_baskets(spark, data_dir), fp_growth_rules(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what the pair-rule job returns; tests compare the job with it.
 PAIR_RULES_SQL = """WITH b AS (SELECT basket_id, any_value(items) AS items FROM baskets GROUP BY basket_id),
 i AS (SELECT DISTINCT basket_id, trim(unnest(string_split(items, ',')), ' ') AS item FROM b),

@@ -19,6 +19,16 @@ def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.arima_forecast(grid, p=1, d=1, q=0, horizon=7)
 
 
+def forecast_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each series' forecasting model fits, to find the poor ones."""
+    return forecast.fit_quality(readings_regular_grid(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the forecasts would have told each series' last seven days."""
+    return forecast.backtest(readings_regular_grid(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what the grid job returns; tests compare the job with it.
 DAILY_GRID_SQL = """WITH k AS (SELECT series_code, step, value FROM (SELECT *, row_number() OVER (
     PARTITION BY series_code, step ORDER BY read_at DESC, value DESC) AS rn FROM readings WHERE value IS NOT NULL) WHERE rn = 1),

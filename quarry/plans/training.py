@@ -20,6 +20,7 @@ from pyspark.storagelevel import StorageLevel
 from quarry.functions.ranks import with_position
 from quarry.operators import clustering, metrics, profiles
 from quarry.operators.models import (
+    SAVABLE_KINDS,
     check_num_classes,
     complete_rows,
     fit_supervised,
@@ -29,6 +30,7 @@ from quarry.operators.models import (
 )
 from quarry.operators.prep import MeanFill, Standardize
 from quarry.operators.sampling import split_parts
+from quarry.operators.scoring import predictions, score_saved_model
 from quarry.plans.common import FEATURES_7, observations, observations_with_row_id
 from quarry.session import store_path
 from quarry.sources import store
@@ -36,6 +38,32 @@ from quarry.sources.tables import input_fingerprint, read_table, table_path
 
 TERMS = [f"t{i:02d}" for i in range(1, 17)]
 
+#: How each supervised kind is trained on the observations.
+SUPERVISED = {
+    "logistic_regression": {"label": "label", "features": FEATURES_7, "task": "binary", "num_classes": 2},
+    "linear_svm": {
+        "label": "label", "features": ["x1", "x2", "grade", "channel"], "task": "binary", "split": 1.0, "iterations": 20, "step": 1.0, "reg": 0.01,
+    },
+    "naive_bayes": {"label": "label", "features": ["grade", "channel", "x3", "x5"], "task": "binary", "smoothing": 1.0},
+    "decision_tree_classifier": {
+        "label": "label", "features": FEATURES_7, "task": "binary", "num_classes": 2, "impurity": "gini", "max_depth": 5, "max_bins": 32,
+    },
+    "random_forest_classifier": {
+        "label": "label3", "features": FEATURES_7, "task": "multiclass", "num_classes": 3,
+        "num_trees": 20, "impurity": "gini", "max_depth": 6, "max_bins": 32,
+    },
+    "gbt_classifier": {
+        "label": "label", "features": FEATURES_7, "task": "binary", "num_classes": 2, "max_depth": 4, "iterations": 30, "step": 0.1,
+    },
+    "linear_regression": {"label": "target", "features": ["x1", "x3", "x5"], "task": "regression", "split": 1.0, "iterations": 100, "step": 0.05},
+    "decision_tree_regressor": {"label": "target", "features": FEATURES_7, "task": "regression", "max_depth": 6, "max_bins": 32},
+    "random_forest_regressor": {
+        "label": "target", "features": FEATURES_7, "task": "regression", "num_trees": 20, "max_depth": 6, "max_bins": 32,
+    },
+    "gbt_regressor": {"label": "target", "features": FEATURES_7, "task": "regression", "max_depth": 4, "iterations": 30, "step": 0.1},
+    "isotonic_regression": {"label": "target", "features": ["x1"], "task": "regression", "split": 1.0, "isotonic": True},
+}
+
 
 def _held_out_metrics(model: PipelineModel, test: DataFrame, label: str, task: str) -> dict:
     scored = model.transform(test).where(F.col("prediction").isNotNull())
@@ -78,11 +106,10 @@ def train_evaluate_score(
     return model, found, scored
 
 
-def _classifier_job(spark, data_dir, kind, label, features, task, num_classes, **params) -> DataFrame:
+def _scored_observations(spark: SparkSession, data_dir: str, kind: str, model_id: str | None = None) -> DataFrame:
+    """Train one supervised kind, save it, and score every observation."""
     obs = observations_with_row_id(spark, data_dir)
-    _, _, scored = train_evaluate_score(
-        spark, obs, kind, label, features, task, split=0.7, model_id=kind, num_classes=num_classes, score_on=obs, **params
-    )
+    _, _, scored = train_evaluate_score(spark, obs, kind, model_id=model_id, score_on=obs, **SUPERVISED[kind])
     return scored.select("row_id", "prediction")
 
 
@@ -93,12 +120,7 @@ def _classifier_id(spark: SparkSession, data_dir: str) -> str:
 
 def train_evaluate_save_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree on the binary label: held-out metrics, saved model, every observation scored."""
-    obs = observations_with_row_id(spark, data_dir)
-    _, _, scored = train_evaluate_score(
-        spark, obs, "decision_tree_classifier", "label", FEATURES_7, "binary", split=0.7,
-        model_id=_classifier_id(spark, data_dir), num_classes=2, score_on=obs, impurity="gini", max_depth=5, max_bins=32,
-    )
-    return scored.select("row_id", "prediction")
+    return _scored_observations(spark, data_dir, "decision_tree_classifier", _classifier_id(spark, data_dir))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_id: str | None = None) -> DataFrame:
@@ -142,48 +164,37 @@ def train_and_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary logistic regression without intercept."""
-    return _classifier_job(spark, data_dir, "logistic_regression", "label", FEATURES_7, "binary", 2)
+    return _scored_observations(spark, data_dir, "logistic_regression")
 
 
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes with additive smoothing 1.0 on non-negative features."""
-    return _classifier_job(spark, data_dir, "naive_bayes", "label", ["grade", "channel", "x3", "x5"], "binary", None, smoothing=1.0)
+    return _scored_observations(spark, data_dir, "naive_bayes")
 
 
 def random_forest_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest on the three-class label."""
-    return _classifier_job(
-        spark, data_dir, "random_forest_classifier", "label3", FEATURES_7, "multiclass", 3,
-        num_trees=20, impurity="gini", max_depth=6, max_bins=32,
-    )
+    return _scored_observations(spark, data_dir, "random_forest_classifier")
 
 
 def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees on the binary label."""
-    return _classifier_job(spark, data_dir, "gbt_classifier", "label", FEATURES_7, "binary", 2, max_depth=4, iterations=30, step=0.1)
-
-
-def _regressor_job(spark, data_dir, kind, **params) -> DataFrame:
-    obs = observations_with_row_id(spark, data_dir)
-    _, _, scored = train_evaluate_score(
-        spark, obs, kind, "target", FEATURES_7, "regression", split=0.7, model_id=kind, score_on=obs, **params
-    )
-    return scored.select("row_id", "prediction")
+    return _scored_observations(spark, data_dir, "gbt_classifier")
 
 
 def decision_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """One variance-impurity regression tree on the target, evaluated on a held-out part, every observation scored."""
-    return _regressor_job(spark, data_dir, "decision_tree_regressor", max_depth=6, max_bins=32)
+    return _scored_observations(spark, data_dir, "decision_tree_regressor")
 
 
 def random_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty averaged regression trees on the target, evaluated on a held-out part, every observation scored."""
-    return _regressor_job(spark, data_dir, "random_forest_regressor", num_trees=20, max_depth=6, max_bins=32)
+    return _scored_observations(spark, data_dir, "random_forest_regressor")
 
 
 def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty boosted squared-error trees on the target, evaluated on a held-out part, every observation scored."""
-    return _regressor_job(spark, data_dir, "gbt_regressor", max_depth=4, iterations=30, step=0.1)
+    return _scored_observations(spark, data_dir, "gbt_regressor")
 
 
 def _weights_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
@@ -192,54 +203,62 @@ def _weights_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 def linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge-loss gradient descent without intercept; the learned weights."""
-    obs = observations(spark, data_dir)
-    model, _, _ = train_evaluate_score(
-        spark, obs, "linear_svm", "label", ["x1", "x2", "grade", "channel"], "binary", split=1.0,
-        iterations=20, step=1.0, reg=0.01,
-    )
+    model, _, _ = train_evaluate_score(spark, observations(spark, data_dir), "linear_svm", **SUPERVISED["linear_svm"])
     return _weights_frame(spark, model)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares by gradient descent without intercept; the learned weights."""
-    obs = observations(spark, data_dir)
-    model, _, _ = train_evaluate_score(
-        spark, obs, "linear_regression", "target", ["x1", "x3", "x5"], "regression", split=1.0, iterations=100, step=0.05,
-    )
+    model, _, _ = train_evaluate_score(spark, observations(spark, data_dir), "linear_regression", **SUPERVISED["linear_regression"])
     return _weights_frame(spark, model)
 
 
 def isotonic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing fit of target on x1: one fitted value per distinct x1."""
     obs = observations(spark, data_dir)
-    model, _, _ = train_evaluate_score(spark, obs, "isotonic_regression", "target", ["x1"], "regression", split=1.0, isotonic=True)
+    model, _, _ = train_evaluate_score(spark, obs, "isotonic_regression", **SUPERVISED["isotonic_regression"])
     xs = complete_rows(obs, ["target", "x1"]).select("x1").distinct()
     return model.transform(xs).select("x1", F.col("prediction").alias("fitted"))
 
 
+def _fit_unsupervised(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
+    """Train a model of term counts or ratings and save it under its kind."""
+    if kind == "als_ratings":
+        pairs = training_ratings(read_table(spark, data_dir, "ratings"))
+        model = clustering.als(pairs, "user_id", "item_id", "rating", rank=3, iterations=10, reg=0.1, seed=1)
+        errors = clustering.score_pairs(model, pairs, decimals=None).select((F.col("prediction") - F.col("rating")).alias("e"))
+        found = {"training_mse": errors.agg(F.avg(F.col("e") * F.col("e"))).first()[0]}
+    else:
+        docs = read_table(spark, data_dir, "doc_terms")
+        if kind == "kmeans":
+            model, cost = clustering.kmeans(docs, TERMS, k=3, iterations=20, runs=3, seed=1)
+            found = {"within_cluster_sum_of_squares": cost}
+        elif kind == "gaussian_mixture":
+            model, found = clustering.gaussian_mixture(docs, TERMS, k=3, seed=7, iterations=100), {}
+        else:
+            model, ll = clustering.lda_topics(docs, TERMS, k=3, iterations=50, seed=3)
+            found = {"log_likelihood_per_document": ll}
+    save_model(spark, kind, kind, model, found)
+    return model
+
+
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three clusters of documents by term counts, best of three seeded starts."""
-    docs = read_table(spark, data_dir, "doc_terms")
-    model, cost = clustering.kmeans(docs, TERMS, k=3, iterations=20, runs=3, seed=1)
-    save_model(spark, "kmeans", "kmeans", model, {"within_cluster_sum_of_squares": cost})
-    return clustering.assign_clusters(model, docs, TERMS).select("doc_id", "cluster", "distance")
+    model = _fit_unsupervised(spark, data_dir, "kmeans")
+    return clustering.assign_clusters(model, read_table(spark, data_dir, "doc_terms"), TERMS).select("doc_id", "cluster", "distance")
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-component Gaussian mixture over term counts; most probable component per document."""
-    docs = read_table(spark, data_dir, "doc_terms")
-    model = clustering.gaussian_mixture(docs, TERMS, k=3, seed=7, iterations=100)
-    save_model(spark, "gaussian_mixture", "gaussian_mixture", model, {})
-    out = clustering.assign_components(model, docs, 3)
+    model = _fit_unsupervised(spark, data_dir, "gaussian_mixture")
+    out = clustering.assign_components(model, read_table(spark, data_dir, "doc_terms"), 3)
     return out.select("doc_id", "component", F.col("component_probability").alias("probability"))
 
 
 def lda_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three online-LDA topics; each document's index and most probable topic."""
-    docs = read_table(spark, data_dir, "doc_terms")
-    model, ll = clustering.lda_topics(docs, TERMS, k=3, iterations=50, seed=3)
-    save_model(spark, "lda_topics", "lda_topics", model, {"log_likelihood_per_document": ll})
-    indexed = with_position(docs, ["doc_id"], name="doc_index")
+    model = _fit_unsupervised(spark, data_dir, "lda_topics")
+    indexed = with_position(read_table(spark, data_dir, "doc_terms"), ["doc_id"], name="doc_index")
     return clustering.assign_topics(model, indexed, 3).select("doc_id", "doc_index", "topic")
 
 
@@ -259,12 +278,70 @@ def training_ratings(ratings: DataFrame) -> DataFrame:
 
 def als_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-3 explicit ALS; every training pair scored to three decimals."""
+    model = _fit_unsupervised(spark, data_dir, "als_ratings")
     pairs = training_ratings(read_table(spark, data_dir, "ratings"))
-    model = clustering.als(pairs, "user_id", "item_id", "rating", rank=3, iterations=10, reg=0.1, seed=1)
-    scored = clustering.score_pairs(model, pairs, decimals=3)
-    mse = scored.agg(F.avg((F.col("prediction") - F.col("rating")) ** 2).alias("mse")).first()["mse"]
-    save_model(spark, "als_ratings", "als_ratings", model, {"training_mse": mse})
-    return scored.select("user_id", "item_id", "rating", "prediction")
+    return clustering.score_pairs(model, pairs, decimals=3).select("user_id", "item_id", "rating", "prediction")
+
+
+def score_all_saved_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a model of every savable kind, load each again by its id, and score new records.
+
+    ``before_save`` is the prediction of the fitted model that was never
+    stored, so a kind that comes back changed shows at once. The scored rows
+    are stored by their key.
+    """
+    obs = observations_with_row_id(spark, data_dir)
+    new = read_table(spark, data_dir, "new_observations").withColumn("record_id", F.col("obs_id"))
+    docs = read_table(spark, data_dir, "doc_terms").withColumn("record_id", F.col("doc_id"))
+    pairs = read_table(spark, data_dir, "ratings").select("user_id", "item_id").distinct().withColumn("record_id", F.col("user_id").cast("long"))
+    parts = []
+    for kind in SAVABLE_KINDS:
+        if kind in SUPERVISED:
+            fitted, _, _ = train_evaluate_score(spark, obs, kind, **SUPERVISED[kind])
+            records = new
+        else:
+            fitted = _fit_unsupervised(spark, data_dir, kind)
+            records = pairs if kind == "als_ratings" else docs
+        before = predictions(fitted, kind, records).withColumnRenamed("prediction", "before_save")
+        item = F.col("item_id") if kind == "als_ratings" else F.lit(0)
+        parts.append(
+            score_saved_model(spark, kind, before)
+            .select(F.lit(kind).alias("model_kind"), "record_id", item.cast("int").alias("item_id"), "prediction", "before_save")
+        )
+    return store.save_keyed(spark, reduce(DataFrame.unionByName, parts), "scored_by_kind", ["model_kind", "record_id", "item_id"])
+
+
+def tune_decision_tree(spark: SparkSession, data_dir: str, depths: Sequence[int] = (3, 5, 8), folds: int = 5, seed: int = 23) -> DataFrame:
+    """Choose the decision tree's depth by cross-validation, then train the chosen tree on all rows and save it.
+
+    Rows of one record share a fold, so a corrected or re-sent copy never
+    helps to predict itself. The rows are held in memory for the fits only.
+    """
+    settings = {k: v for k, v in SUPERVISED["decision_tree_classifier"].items() if k in ("impurity", "max_bins")}
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col("obs_id")), F.lit(folds)).cast("int")
+    rows = complete_rows(observations(spark, data_dir), ["label", *FEATURES_7]).select("label", *FEATURES_7, fold.alias("fold"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tried = []
+        for depth in depths:
+            held, right = 0, 0
+            for k in range(folds):
+                train, test = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+                if test.isEmpty() or train.isEmpty():
+                    continue
+                model = fit_supervised(train, "decision_tree_classifier", FEATURES_7, "label", max_depth=depth, **settings)
+                hits = F.count_if(F.col("prediction") == F.col("label"))
+                n, hit = model.transform(test).agg(F.count(F.lit(1)), hits).first()
+                held, right = held + n, right + hit
+            tried.append((depth, held, right / held if held else None))
+        best = max(tried, key=lambda t: (t[2] or 0.0, -t[0]))
+        if best[1]:
+            model = fit_supervised(rows, "decision_tree_classifier", FEATURES_7, "label", max_depth=best[0], **settings)
+            save_model(spark, "tuned_decision_tree", "decision_tree_classifier", model, {"max_depth": best[0], "accuracy": best[2]})
+    finally:
+        rows.unpersist()
+    told = [(*t, t is best) for t in tried]
+    return spark.createDataFrame(told, "max_depth int, held_out_rows bigint, accuracy double, chosen boolean")
 
 
 COMPARED = [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from quarry.plans import etl, features, flagship, mining, series, statistics
+from quarry.plans import etl, features, flagship, mining, monitoring, series, statistics
 
 CASES = {
     "load_dataset_with_row_id": (etl.load_dataset_with_row_id, etl.LOAD_WITH_ROW_ID_SQL),
@@ -56,6 +56,8 @@ CASES = {
     "regression_metrics": (statistics.regression_metrics, statistics.REGRESSION_ERRORS_SQL),
     "readings_regular_grid": (series.readings_regular_grid, series.DAILY_GRID_SQL),
     "pair_rules": (mining.pair_rules, mining.PAIR_RULES_SQL),
+    "feature_drift_report": (monitoring.feature_drift_report, monitoring.FEATURE_DRIFT_SQL),
+    "reevaluate_logged_runs": (monitoring.reevaluate_logged_runs, monitoring.RUNS_AGAIN_SQL),
     "customer_balance_histogram": (flagship.above_average_balance_histogram, flagship.ABOVE_AVERAGE_BALANCE_BINS_SQL),
 }
 
