@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -90,5 +92,5 @@ def test_site_profiles_match_reference_sql(spark, request, which):
     got = {tuple(r)[:2]: tuple(r)[2:] for r in monitoring.grouped_table_statistics(spark, data_dir).collect()}
     want = {r[:2]: r[2:] for r in duck(data_dir).execute(monitoring.SITE_PROFILES_SQL).fetchall()}
     assert got.keys() == want.keys()
-    for key, row in got.items():
-        assert row == pytest.approx(want[key], rel=1e-9, abs=1e-9), key
+    pairs = [(key, a, b) for key, row in got.items() for a, b in zip(row, want[key])]
+    assert [p for p in pairs if p[1] != p[2] and (None in p or not math.isclose(*p[1:], rel_tol=1e-9, abs_tol=1e-9))] == []
