@@ -49,14 +49,17 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
-def banded_distance(pattern: bytes, text: bytes, diagonals: int, limit: int) -> int:
+def banded_distance(pattern: bytes, text: bytes, diagonals: int, limit: int, before: int = 0) -> int:
     """The fewest edits that turn ``pattern`` into a part of ``text``; ``limit + 1`` if more are needed.
 
-    Only the first ``diagonals`` diagonals are filled in, so the work follows
-    the width of the band and not the length of the text.
+    Only ``diagonals`` diagonals are filled in, so the work follows the width
+    of the band and not the length of the text. The first of them begins
+    ``before`` characters before the text: a copy at the start of a text that
+    lacks its first characters lies on such a diagonal.
     """
     t = np.full(len(pattern) + diagonals, 256, dtype=np.int16)
-    t[: len(text)] = np.frombuffer(text[: len(t)], np.uint8)
+    text = text[: len(t) - before]
+    t[before : before + len(text)] = np.frombuffer(text, np.uint8)
     steps = np.arange(diagonals)
     row = np.zeros(diagonals, dtype=np.int64)
     for i, c in enumerate(pattern):
@@ -120,7 +123,7 @@ class Index:
                     continue
                 start = (2 * b - shift) * w - lift - k
                 begin, end = max(start, int(ends[t]) - len(parts[t])), int(ends[t]) - 1
-                distance = banded_distance(pattern, data[begin : min(end, start + len(pattern) + diagonals)], diagonals, k)
+                distance = banded_distance(pattern, data[begin : min(end, start + len(pattern) + diagonals)], diagonals, k, begin - start)
                 if distance <= k:
                     found[t][item] = min(distance, found[t].get(item, distance))
         return found

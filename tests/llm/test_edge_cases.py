@@ -121,6 +121,13 @@ def test_edited_benchmark_passages(spark):
     assert [(r["doc"], [tuple(x) for x in r["leaks"]]) for r in found] == [(1, [(7, 10)])]
 
 
+def test_benchmark_passage_without_its_first_characters_opens_a_document():
+    passage = "The quick brown fox jumps over the lazy dog while seven wizards quietly mix a strange potion in the old tower."
+    index = decontamination.Index([(7, passage)])
+    texts = [passage[1:], passage[4:] + " After.", passage[:20] + passage[21:], passage[:-3]]
+    assert index.find(["Another text.", *texts]) == [{}, {7: 1}, {7: 4}, {7: 1}, {7: 3}]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [url_rules.Rule("block", "a.com"), url_rules.Rule("allow", "a.com", "/ok"), url_rules.Rule("block", "x.a.com", "/ok/no/")]
     urls = ["http://A.com", "http://x.a.com/okay?q=/no/", "http://x.a.com/ok/no/1", "http://ba.com/", "no scheme", "p://q://a.com/"]
