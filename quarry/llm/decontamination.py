@@ -20,24 +20,33 @@ from pyspark.sql import functions as F
 from quarry.llm.common import as_text, document_key, small_batches
 
 Q = 8
-#: Characters in a segment; a benchmark text of up to twice as many stays whole.
+#: Characters in a segment.
 SEGMENT = 100
+#: Characters from the start of one segment to that of the next.
+STRIDE = 25
 #: Edits allowed for each character of a segment.
 EDITS = 0.1
-#: Benchmark characters handled in one pass over the documents; this bounds the broadcast.
-BLOCK_CHARS = 16 << 20
+#: Benchmark characters handled in one pass over the documents; this bounds the broadcast, which holds each about four times.
+BLOCK_CHARS = 4 << 20
+#: Regions aligned together; this bounds the memory of an alignment.
+ALIGNED = 4096
 
 def plain(text: str) -> bytes:
     """Lower case, with each run of ASCII white space as one space."""
     return b" ".join(text.lower().encode().split())
 
 
-def segments(text: bytes, size: int = SEGMENT) -> list[bytes]:
-    """Overlapping segments that together cover the text: any ``2 * size`` bytes in a row hold one of them."""
-    if len(text) <= 2 * size:
-        return [text] if text else []
-    starts = [*range(0, len(text) - size, size), len(text) - size]
-    return [text[s : s + size] for s in starts]
+def segments(text: bytes, size: int = SEGMENT, stride: int = STRIDE) -> list[bytes]:
+    """Overlapping segments of the text: any ``size + stride - 1`` bytes in a row hold one of them.
+
+    A text of up to ``2 * size`` bytes comes first as a whole, as its edits may
+    crowd in a part that all its segments share.
+    """
+    whole = [text] if 0 < len(text) <= 2 * size else []
+    if len(text) <= size:
+        return whole
+    starts = [*range(0, len(text) - size, stride), len(text) - size]
+    return whole + [text[s : s + size] for s in starts]
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -49,36 +58,43 @@ def _slots(grams: np.ndarray, bits: int) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
 
-def banded_distance(pattern: bytes, text: bytes, diagonals: int, limit: int, before: int = 0) -> int:
-    """The fewest edits that turn ``pattern`` into a part of ``text``; ``limit + 1`` if more are needed.
+def banded_distances(patterns: np.ndarray, texts: np.ndarray, limit: int) -> np.ndarray:
+    """For each row, the fewest edits that turn its pattern into a part of its text; ``limit + 1`` if more are needed.
 
-    Only ``diagonals`` diagonals are filled in, so the work follows the width
-    of the band and not the length of the text. The first of them begins
-    ``before`` characters before the text: a copy at the start of a text that
-    lacks its first characters lies on such a diagonal.
+    Only as many diagonals are filled in as a text is longer than its pattern,
+    so the work follows the width of the band. All rows advance together, and
+    those above the limit leave early.
     """
-    t = np.full(len(pattern) + diagonals, 256, dtype=np.int16)
-    text = text[: len(t) - before]
-    t[before : before + len(text)] = np.frombuffer(text, np.uint8)
-    steps = np.arange(diagonals)
-    row = np.zeros(diagonals, dtype=np.int64)
-    for i, c in enumerate(pattern):
-        # row[d] is the distance of the pattern so far to a part that ends on diagonal d
-        step = row + (t[i : i + diagonals] != c)
-        step[:-1] = np.minimum(step[:-1], row[1:] + 1)
+    m = patterns.shape[1]
+    diagonals = texts.shape[1] - m
+    steps = np.arange(diagonals, dtype=np.int16)
+    out = np.full(len(patterns), limit + 1, dtype=np.int64)
+    left = np.arange(len(patterns))
+    row = np.zeros((len(patterns), diagonals), dtype=np.int16)
+    for i in range(m):
+        # row[:, d] is the distance of the pattern so far to a part that ends on diagonal d
+        step = row + (texts[:, i : i + diagonals] != patterns[:, i : i + 1])
+        step[:, :-1] = np.minimum(step[:, :-1], row[:, 1:] + 1)
         # each step to the right inside a row is one insertion
-        row = np.minimum.accumulate(step - steps) + steps
-        if i % 16 == 15 and row.min() > limit:
-            return limit + 1
-    return int(min(row.min(), limit + 1))
+        row = np.minimum.accumulate(step - steps, axis=1) + steps
+        if i % 16 == 15:
+            near = row.min(axis=1) <= limit
+            if not near.all():
+                row, texts, patterns, left = row[near], texts[near], patterns[near], left[near]
+            if not len(left):
+                return out
+    out[left] = np.minimum(row.min(axis=1), limit + 1)
+    return out
 
 
 class Index:
     """The q-grams of benchmark segments, and the search for their copies."""
 
     def __init__(self, items: list[tuple[int, str]], edits: float = EDITS):
-        parts = [(item, s) for item, text in items for s in segments(plain(text))]
-        self.items, self.segments = np.array([i for i, _ in parts], dtype=np.int64), [s for _, s in parts]
+        cut = [(item, text, s) for item, text in ((i, plain(t)) for i, t in items) for s in segments(text)]
+        self.items, self.segments = np.array([i for i, _, _ in cut], dtype=np.int64), [s for _, _, s in cut]
+        self.partial = [len(s) < len(text) for _, text, s in cut]
+        self.sizes = np.array([len(s) for s in self.segments], dtype=np.int64)
         self.edits = [int(len(s) * edits) for s in self.segments]
         self.width = np.array(self.edits, dtype=np.int64) + 1
         self.bounds = np.array([max(1, len(s) - Q + 1 - k * Q) for s, k in zip(self.segments, self.edits)], dtype=np.int64)
@@ -95,13 +111,14 @@ class Index:
         self.seen[_slots(self.grams, self.bits)] = True
 
     def find(self, texts: list[str | None]) -> list[dict[int, int]]:
-        """For each text, the benchmark texts of which it holds a segment, with the fewest edits."""
-        found: list[dict[int, int]] = [{} for _ in texts]
+        """For each text, the benchmark texts that it holds, with the fewest edits of the whole or else of a segment."""
+        # whether only a segment was found, and its edits: the least is the best
+        found: list[dict[int, tuple[bool, int]]] = [{} for _ in texts]
         # a byte that no text holds keeps q-grams from crossing into the next text
         parts = [plain(t or "") + b"\xff" for t in texts]
         ends, data = np.cumsum([len(p) for p in parts]), b"".join(parts)
         if not len(self.grams) or len(data) < Q:
-            return found
+            return [{} for _ in texts]
         grams = _grams(np.frombuffer(data, np.uint8))
         at = np.flatnonzero(self.seen[_slots(grams, self.bits)])
         first, last = np.searchsorted(self.grams, grams[at], "left"), np.searchsorted(self.grams, grams[at], "right")
@@ -111,22 +128,30 @@ class Index:
         segment, text = self.segment[hit], np.searchsorted(ends, at, "right")
         width, lift = self.width[segment], max(map(len, self.segments))
         diagonal, bands = at - self.place[hit] + lift, len(data) + lift
+        near = []
         for shift in (0, 1):  # bands of twice the width that overlap by half: one of them holds all diagonals of a copy
             keys, count = np.unique((segment * len(texts) + text) * bands + (diagonal + shift * width) // (2 * width), return_counts=True)
             pairs, band = np.divmod(keys, bands)
             enough = count >= self.bounds[pairs // len(texts)]
-            for pair, b in zip(pairs[enough].tolist(), band[enough].tolist()):
-                s, t = divmod(pair, len(texts))
-                pattern, w, k = self.segments[s], int(self.width[s]), self.edits[s]
-                item, diagonals = int(self.items[s]), 2 * w + 2 * k
-                if found[t].get(item) == 0:
-                    continue
-                start = (2 * b - shift) * w - lift - k
-                begin, end = max(start, int(ends[t]) - len(parts[t])), int(ends[t]) - 1
-                distance = banded_distance(pattern, data[begin : min(end, start + len(pattern) + diagonals)], diagonals, k, begin - start)
-                if distance <= k:
-                    found[t][item] = min(distance, found[t].get(item, distance))
-        return found
+            s, t = np.divmod(pairs[enough], len(texts))
+            near.append((s, t, (2 * band[enough] - shift) * self.width[s] - lift - self.width[s] + 1))
+        s, t, start = map(np.concatenate, zip(*near))
+        data, begins = np.frombuffer(data, np.uint8), ends - [len(p) for p in parts]
+        for size in np.unique(self.sizes[s]).tolist():
+            same = np.flatnonzero(self.sizes[s] == size)
+            for some in np.split(same, range(ALIGNED, len(same), ALIGNED)):
+                k = self.edits[s[some[0]]]
+                # a band may begin before its text, where a copy lacks its first characters, and end behind it
+                at = start[some, None] + np.arange(size + 2 * (k + 1) + 2 * k)
+                inside = (at >= begins[t[some], None]) & (at < ends[t[some], None] - 1)
+                region = np.where(inside, data[np.clip(at, 0, len(data) - 1)], np.int16(256))
+                patterns = np.stack([np.frombuffer(self.segments[i], np.uint8) for i in s[some].tolist()])
+                distances = banded_distances(patterns, region, k)
+                for j in np.flatnonzero(distances <= k).tolist():
+                    i, f = int(s[some[j]]), found[t[some[j]]]
+                    item, match = int(self.items[i]), (self.partial[i], int(distances[j]))
+                    f[item] = min(match, f.get(item, match))
+        return [{item: edits for item, (_, edits) in f.items()} for f in found]
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
@@ -162,8 +187,9 @@ def find_leaks(
 
     The first two are the document's key (:func:`document_key`); ``leaks`` lists ``item_id`` and the fewest ``edits``. Case and runs
     of white space don't count. A document matches if it holds a whole
-    benchmark text of up to ``2 * SEGMENT`` bytes, or any segment of a longer
-    one, with up to ``edits`` changed characters for each of its characters.
+    benchmark text of up to ``2 * SEGMENT`` bytes, or any segment of one longer
+    than ``SEGMENT``, with up to ``edits`` changed characters for each of its
+    characters. So every quote of ``SEGMENT + STRIDE`` bytes is found.
     Null and empty texts match nothing on either side, nor do benchmark texts
     shorter than ``Q`` bytes. A benchmark text without an id is item -1.
     """

@@ -128,6 +128,17 @@ def test_benchmark_passage_without_its_first_characters_opens_a_document():
     assert index.find(["Another text.", *texts]) == [{}, {7: 1}, {7: 4}, {7: 1}, {7: 3}]
 
 
+def test_quotes_of_a_benchmark_text_are_found_wherever_they_begin():
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(90))
+    short = " ".join("".join(rng.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(26))
+    crowded = short[:60] + "#" * 14 + short[74:]  # more edits than a segment may have, fewer than the whole
+    index = decontamination.Index([(1, text), (2, short)])
+    quotes = [f"see {text[i : i + 125]} there" for i in range(len(text) - 124)]
+    assert index.find(quotes) == [{1: 0}] * len(quotes)
+    assert index.find([short[: len(short) * 4 // 5 + 1], crowded, text[:60]]) == [{2: 0}, {2: 14}, {}]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [url_rules.Rule("block", "a.com"), url_rules.Rule("allow", "a.com", "/ok"), url_rules.Rule("block", "x.a.com", "/ok/no/")]
     urls = ["http://A.com", "http://x.a.com/okay?q=/no/", "http://x.a.com/ok/no/1", "http://ba.com/", "no scheme", "p://q://a.com/"]
