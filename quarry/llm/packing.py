@@ -15,7 +15,9 @@ finds its place from its rank in the global order of lengths.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -54,11 +56,15 @@ class WordEncoder(dict):
     which are remembered as little-endian 32-bit numbers.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: tuple[tuple[str, int], ...] = ()):
         super().__init__()
+        self.added = {token: pack("<I", i) for token, i in added}
+        # the longest first, where one begins with another
+        names = sorted(self.added, key=len, reverse=True)
+        self.marker = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         pairs = (line.split() for line in ranks.splitlines())
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        # without special tokens, their names in a text are ordinary text
+        # added tokens are taken out of a text before it comes here
         self.encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
@@ -73,20 +79,25 @@ class WordEncoder(dict):
         self[word] = ids = self._ids(" " + word)
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def _part(self, text: str) -> bytes:
         first, *words = text.split(" ")
         try:
             if first and first[-1].isspace():
                 raise _Unsplittable
-            data = self._ids(first) + b"".join(map(self.__getitem__, words))
+            return self._ids(first) + b"".join(map(self.__getitem__, words))
         except _Unsplittable:
-            data = self._ids(text)
+            return self._ids(text)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a text; each added token in it is one id, and the parts between them are encoded on their own."""
+        parts = self.marker.split(text) if self.marker else [text]
+        data = b"".join(self.added[p] if i % 2 else self._part(p) for i, p in enumerate(parts))
         return np.frombuffer(data, dtype="<u4")
 
 
 @lru_cache(maxsize=1)
-def _encoder(ranks: bytes) -> WordEncoder:
-    return WordEncoder(ranks)
+def _encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> WordEncoder:
+    return WordEncoder(ranks, added)
 
 
 def default_tokenizer() -> str:
@@ -101,6 +112,19 @@ def _ranks(path: str) -> bytes:
         return f.read()
 
 
+def added_tokens(path: str) -> tuple[tuple[str, int], ...]:
+    """``(token, id)`` of the tokens added to a vocabulary, such as end-of-text marks.
+
+    Files of merge ranks don't hold them; they come from the tokenizer's JSON
+    file of the same name beside it. Without one there are none.
+    """
+    described = os.path.splitext(path)[0] + ".json"
+    if not os.path.exists(described):
+        return ()
+    with open(described, encoding="utf-8") as f:
+        return tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
+
+
 def cut(n_tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces: whole sequences, behind a first piece that holds what is left over."""
     first = n_tokens % capacity or min(n_tokens, capacity)
@@ -114,13 +138,15 @@ def token_pieces(
 
     A piece has ``start, length, ids_crc32`` and ``ids`` as little-endian
     32-bit numbers (null without ``with_ids``). A null text counts as empty.
-    ``tokenizer`` is a file of merge ranks, one base64 token and its id a line.
+    ``tokenizer`` is a file of merge ranks, one base64 token and its id a line;
+    :func:`added_tokens` are read from the JSON file beside it.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_ranks(tokenizer or default_tokenizer()))
+    path = tokenizer or default_tokenizer()
+    vocabulary = docs.sparkSession.sparkContext.broadcast((_ranks(path), added_tokens(path)))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        encoder = _encoder(*vocabulary.value)
         for b in small_batches(batches, "text"):
             rows = []
             for text in as_text(b, "text"):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from quarry.llm import components, decontamination, html_text, language, line_dedup, packing, repeated_text, secrets, simhash, url_rules, vector_search
 
@@ -179,6 +181,15 @@ def test_few_sequences_and_whole_lengths():
     assert (plan["sequence"] + plan["n"]).max() <= 1.005 * total / 2048 + 1
 
 
+def test_added_tokens_in_a_text_are_single_ids(spark):
+    texts = ["<|endoftext|>", "one page <|endoftext|> the next<|endoftext|><|endoftext|>\n  last", "a <|endoftext| > b", " <|endoftext|>"]
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = [[*whole.encode(t, add_special_tokens=False).ids, packing.END] for t in texts]
+    rows = packing.token_pieces(docs(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [np.frombuffer(r["pieces"][0]["ids"], "<u4").tolist() for r in rows] == want
+    assert want[0] == [50256, packing.END]
+
+
 def test_page_without_telling_elements():
     text = "This paragraph has more than enough words to count as the main text of a page about nothing much, as the test needs."
     page = f"<div><a href=a>Home</a> <a href=b>News</a></div><h1>A title</h1><p>{text}</p><p>{text} &amp; more</p><script>if (a<b) x='</p>'</script><div class=cookie-bar>{text}</div><!-- {text}"
