@@ -31,6 +31,8 @@ _NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 # elements whose content is no text of the page
 _SILENT = frozenset("script style title textarea template noscript iframe object svg math select canvas audio video".split())
+# of these, the ones whose content is no markup: only their own closing tag ends them
+_RAW_END = {n: re.compile(rf"</{n}(?=[\s/>])[^>]*(?:>|\Z)", re.IGNORECASE) for n in "script style title textarea iframe".split()}
 # elements without content
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # elements inside a line of text; all others end a block
@@ -168,8 +170,13 @@ def text_blocks(html: str) -> list[Block]:
         pieces.clear()
         links.clear()
 
-    for tag in _MARKUP.finditer(html):
-        name = (tag["name"] or "").lower()
+    following = _MARKUP.search(html)
+    while tag := following:
+        name, after = (tag["name"] or "").lower(), tag.end()
+        if name in _RAW_END and not tag["close"] and not tag["rest"].endswith("/>"):
+            end = _RAW_END[name].search(html, after)
+            after = end.start() if end else len(html)
+        following = _MARKUP.search(html, after)
         if silent:
             if name == silent and tag["close"]:
                 silent, at = "", tag.end()

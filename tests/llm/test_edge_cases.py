@@ -196,6 +196,12 @@ def test_page_without_telling_elements():
     assert html_text.main_text(page) == f"A title {text} {text} & more"
 
 
+def test_article_behind_a_script_that_looks_like_markup():
+    text = "This paragraph has more than enough words to count as the main text of a page about nothing much, as the test needs."
+    scripts = "<script>for(i=0;i<n;i++)f(i)</script><style>a::after{content:'<b'}</style ><svg><script>if(i<n)x='<!--'</SCRIPT></svg>"
+    assert html_text.main_text(f"<head><title>a <b</title>{scripts}</head><body><article><p>{text}</p></article></body>") == text
+
+
 def test_code_switched_words():
     english, french = "the and this that with from have are", "le les des une est dans avec pour"
     model = language.fit([english] * 40 + [french] * 40, ["en"] * 40 + ["fr"] * 40)
