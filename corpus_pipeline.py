@@ -27,8 +27,13 @@ def _as_key(rows: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents in a language that the labelled ones teach; those without text or letters go."""
+    """Keep the documents in a language that the labelled ones teach; those without text or letters go.
+
+    If no document has a language to learn from, all that hold a letter stay.
+    """
     model = language.fit_languages(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = language.predict_languages(docs, model, lang_as="__lang", score_as="__score")
     return told.where(F.col("__lang") != language.UNDETERMINED).select(*docs.columns)
 

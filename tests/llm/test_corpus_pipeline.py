@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -48,6 +49,13 @@ def test_filters_keep_columns_and_clean_documents(spark, docs):
     assert ids in ([0, 1, 2, 3], [0, 1, 2, 3, 4])  # one changed word may or may not leave three bits alone
 
 
+def test_documents_stay_where_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.with_language(spark, unlabelled, "")
+    assert kept.schema == docs.schema
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 2, 3, 4]
+
+
 def test_benchmark_stage(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     passage = spark.read.parquet(f"{folder}/benchmark.parquet").first()["text"]
