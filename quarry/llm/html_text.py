@@ -51,7 +51,12 @@ _SIDE_NAMES = frozenset(
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# of these, the ones whose elements hold articles of their own, such as single comments
+_OWN_ARTICLES = frozenset("comment comments disqus related replies reply respond".split())
+
 SIDE, UNKNOWN, MAIN = -1, 0, 1
+#: Beside the text by a class name, id or role only: it may as well be the layout around the main text.
+WRAPPER = -2
 
 #: Labelled blocks, made up after usual pages. Columns: the nearest telling element (-1 beside the text, 0 none, 1 main
 #: text), words and link density of the block, of the one before and of the one after; then 1 for main text.
@@ -150,7 +155,7 @@ def _place(name: str, rest: str, around: int) -> int:
     for values in _ATTRIBUTE.findall(rest) if "=" in rest else ():
         parts = {p.lower() for p in _NAME_PARTS.findall("".join(values))}
         if parts & _SIDE_NAMES and name not in _MAIN_ELEMENTS:
-            return SIDE
+            return SIDE if around == SIDE or parts & _OWN_ARTICLES else WRAPPER
     return around
 
 
@@ -165,7 +170,7 @@ def text_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         words = unescape("".join(pieces)).split()
         if words:
-            place = open_elements[-1][1] if open_elements else UNKNOWN
+            place = max(SIDE, open_elements[-1][1]) if open_elements else UNKNOWN
             blocks.append(Block(" ".join(words), len(words), min(len(words), len(unescape(" ".join(links)).split())), place))
         pieces.clear()
         links.clear()

@@ -202,6 +202,15 @@ def test_article_behind_a_script_that_looks_like_markup():
     assert html_text.main_text(f"<head><title>a <b</title>{scripts}</head><body><article><p>{text}</p></article></body>") == text
 
 
+@pytest.mark.parametrize("wrapper", ["content-sidebar-wrap", "site has-sidebar", "page with-header no-footer"])
+@pytest.mark.parametrize("element", ["main", "article"])
+def test_article_in_a_layout_wrapper(wrapper, element):
+    text = "This paragraph has more than enough words to count as the main text of a page about nothing much, as the test needs."
+    beside = f"<div class=sidebar><p>{text}</p></div><ol class=comment-list><li><article>{text}</article></ol><nav><article>{text}</article></nav>"
+    page = f'<body><div class="{wrapper}"><{element}><h1>A title</h1><p>{text}</p></{element}>{beside}</div></body>'
+    assert html_text.main_text(page) == f"A title {text}"
+
+
 def test_code_switched_words():
     english, french = "the and this that with from have are", "le les des une est dans avec pour"
     model = language.fit([english] * 40 + [french] * 40, ["en"] * 40 + ["fr"] * 40)
