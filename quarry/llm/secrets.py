@@ -28,7 +28,8 @@ ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 #: Characters in a string that the battery can judge.
 MIN_RANDOM = 24
-CANDIDATE = f"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}"
+#: An equals sign parts a name from its value, or pads the end of a base64 string.
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{MIN_RANDOM},}}(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?"
 #: The order in which kinds are listed where spans start together.
 KINDS = ("assign", "access", "hex", "random")
 #: Expected share of false ones among the random strings reported.
@@ -87,6 +88,7 @@ def normal_tail(z: Column) -> Column:
 
 def _battery(strings: DataFrame) -> DataFrame:
     """Add ``p``, the chance that text is as even as ``value``, or null where the value is no random draw."""
+    strings = strings.withColumn("value", F.rtrim("value", F.lit("=")))
     n = F.length("value")
     alphabet = F.lit(None).cast("string")
     for _, holds, needs, symbols in reversed(ENCODINGS):

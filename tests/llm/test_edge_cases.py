@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 from collections import Counter
@@ -159,6 +160,14 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(found[i] for i in range(40)) >= 36 and sum(found[i] for i in range(40, 80)) == 0
 
 
+def test_padded_and_assigned_random_strings(spark):
+    rng = random.Random(12)
+    keys = [base64.b64encode(rng.randbytes(n)).decode() for n in (64, 64, 65, 65, 64, 64)]  # made up for the test
+    texts = [f"see {keys[0]} here", f"AWS_KEY={keys[1]}", f"see {keys[2]}", f"/get?sig={keys[3]}&x=1", f"A={keys[4]};", f"B=={keys[5]}"]
+    rows = secrets.find_secrets(docs(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [[texts[i][s["start"] : s["end"]] for s in r["spans"]] for i, r in enumerate(rows)] == [[k] for k in keys]
+
+
 def test_vectors_with_ties_copies_and_holes(spark):
     rng = np.random.default_rng(5)
     rows = [(i, rng.integers(-3, 4, 6).astype(float).tolist()) for i in range(400)] + [(1000 + i, [1.0] * 6) for i in range(300)]
