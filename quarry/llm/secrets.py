@@ -5,11 +5,11 @@ key characters is tested in the alphabet that its own characters suggest:
 a chi-squared statistic measures how evenly it uses the alphabet, a runs test
 and a serial correlation whether neighbouring characters depend on each other.
 
-A string is taken for random if ordinary text of its length would hardly be as
-even, while its runs and its serial correlation are those of random draws. The
-longer a string, the more uneven text is bound to look, so its length enters
-the p-value. The Benjamini-Hochberg procedure over all strings of the corpus
-then bounds the share of false discoveries.
+A string that passes is compared with ordinary strings of its alphabet, those
+that fail: names hold few of the rare letters and digits that random draws are
+full of. The likelihood ratio of the two, over all characters, bounds the
+p-value, so each further character tells more. The Benjamini-Hochberg procedure
+over all strings of the corpus then bounds the share of false discoveries.
 
 All of it runs in Spark's own expressions.
 """
@@ -49,8 +49,13 @@ ENCODINGS = (
     ("upper alphanumeric", "[A-Z0-9]+", "[0-9]", _UPPER + _DIGITS),
     ("base64", "[A-Za-z0-9+/_-]+", "(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", _UPPER + _LOWER + _DIGITS + "+/"),
 )
-#: Chances that two, and that three, letters of ordinary text are the same, about the same in European languages.
-TEXT_PAIRS, TEXT_TRIPLES = 0.065, 0.0055
+#: How often each letter stands in a thousand letters of text; digits and signs in names, in the same measure.
+LETTERS = dict(zip(_LOWER, (82, 15, 28, 43, 127, 22, 20, 61, 70, 1.5, 7.7, 40, 24, 67, 75, 19, 1, 60, 63, 91, 28, 9.8, 24, 1.5, 20, 0.7)))
+DIGIT, CAPITAL, SIGN = 60, 0.1, 20
+#: How much more often a digit follows another digit.
+DIGITS_TOGETHER = 10
+#: Text counts for at least so many characters, and for at least this share, in the frequencies of ordinary strings.
+TEXT_CHARS, TEXT_SHARE = 200, 0.1
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -79,15 +84,8 @@ def _base(text: Column) -> Column:
     return F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
 
 
-def normal_tail(z: Column) -> Column:
-    """The chance that a standard normal value lies further from 0 than ``z``, on one side (polynomial approximation)."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    return F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * poly
-
-
 def _battery(strings: DataFrame) -> DataFrame:
-    """Add ``p``, the chance that text is as even as ``value``, or null where the value is no random draw."""
+    """Add ``alphabet``, the places ``x`` of the characters in it, and ``random``: whether ``value`` may be a random draw."""
     strings = strings.withColumn("value", F.rtrim("value", F.lit("=")))
     n = F.length("value")
     alphabet = F.lit(None).cast("string")
@@ -118,13 +116,53 @@ def _battery(strings: DataFrame) -> DataFrame:
         "serial_z": F.when(around > 0, serial / around * F.sqrt(size)),
     })
     random = (F.col("uneven") <= DEPENDENCE) & (F.abs("runs_z") <= DEPENDENCE) & (F.abs("serial_z") <= DEPENDENCE)
-    # pairs of equal symbols, against those in text that uses its alphabet as unevenly as letters are used
-    fewer = F.greatest(F.lit(1.0), 26 / a)
-    pairs, twice = (F.col("squares") - size) / 2, TEXT_PAIRS * fewer
-    usual = size * (size - 1) / 2 * twice
-    varies = usual * (1 - twice) + size * (size - 1) * (size - 2) * (TEXT_TRIPLES - TEXT_PAIRS**2) * fewer * fewer
-    z = (pairs - usual) / F.sqrt(varies)
-    return rows.withColumn("p", F.when(random, F.when(z < 0, normal_tail(z)).otherwise(1.0)).otherwise(1.0))
+    return rows.withColumn("random", F.coalesce(random, F.lit(False)))
+
+
+def _class(symbol: str) -> int:
+    return next((i for i, held in enumerate((_LOWER, _UPPER, _DIGITS)) if symbol in held), 3)
+
+
+def _evidence(symbols: str, counts: dict[tuple[int, int], int]) -> list[float]:
+    """How much more often random strings hold a symbol than ordinary ones do, as a logarithm.
+
+    Digits and capitals of names stand together, so ordinary strings are
+    described by the class of the symbol before: all symbols after a small
+    letter come first, then those after a capital, a digit and a sign.
+    """
+    capital = CAPITAL if "a" in symbols else 1
+    text = [DIGIT if c in _DIGITS else LETTERS[c] if c in LETTERS else LETTERS[c.lower()] * capital if c in _UPPER else SIGN for c in symbols]
+    out = []
+    for before in range(4):
+        here = [t * (DIGITS_TOGETHER if before == 2 and c in _DIGITS else 1) for c, t in zip(symbols, text)]
+        seen = [0] * len(symbols)
+        for (u, v), n in counts.items():
+            if _class(symbols[u - 1]) == before:
+                seen[v - 1] += n
+        weight = max(TEXT_CHARS, sum(seen) * TEXT_SHARE)
+        out += [-math.log(len(symbols) * (n + weight * t / sum(here)) / (sum(seen) + weight)) for n, t in zip(seen, here)]
+    return out
+
+
+def _with_p(tested: DataFrame) -> DataFrame:
+    """Keep what the battery takes for random, with ``p``, a bound of the chance that an ordinary string looks as random."""
+    x = F.transform("x", lambda v: v.cast("int"))
+    pairs = F.zip_with(F.slice(x, F.lit(1), F.size(x) - 1), F.slice(x, F.lit(2), F.size(x) - 1), lambda u, v: F.struct(u.alias("u"), v.alias("v")))
+    tested = tested.withColumn("pairs", pairs)
+    # one row for each pair of symbols of each alphabet
+    ordinary = tested.where(~F.col("random")).select("alphabet", F.explode("pairs").alias("e")).groupBy("alphabet", "e.u", "e.v").count().collect()
+    counts: dict[str, dict[tuple[int, int], int]] = {}
+    for r in ordinary:
+        counts.setdefault(r["alphabet"], {})[r["u"], r["v"]] = r["count"]
+    evidence, classes = F.lit(None).cast("array<double>"), F.lit(None).cast("array<int>")
+    for _, _, _, symbols in ENCODINGS:
+        same = F.col("alphabet") == symbols
+        evidence = F.when(same, F.lit(_evidence(symbols, counts.get(symbols, {})))).otherwise(evidence)
+        classes = F.when(same, F.lit([_class(c) for c in symbols])).otherwise(classes)
+    rows = tested.where("random").withColumns({"evidence": evidence, "classes": classes, "a": F.length("alphabet")})
+    # a likelihood ratio exceeds r in at most one of r ordinary strings
+    ratio = F.aggregate("pairs", F.lit(0.0), lambda s, e: s + F.element_at("evidence", F.element_at("classes", e["u"]) * F.col("a") + e["v"]))
+    return rows.withColumn("p", F.least(F.exp(-ratio), F.lit(1.0)))
 
 
 def _threshold(steps: dict[int, int], share: float) -> int:
@@ -153,11 +191,14 @@ def find_secrets(docs: DataFrame, share: float = FALSE_DISCOVERIES, id_col: str
     # only spans and candidates are stored, no texts
     found = stored(base.select(id_col, "row", F.transform("base", lambda s: s.dropFields("value")).alias("base"), apart.alias("long")))
     tested = _battery(found.select("row", F.explode("long").alias("s")).select("row", "s.*"))
+    tested = stored(tested.select("row", F.struct("start", "kind", "end").alias("s"), "alphabet", F.col("x").cast("array<tinyint>").alias("x"), "random"))
     step = F.least(F.floor(-F.log10(F.greatest(F.col("p"), F.lit(1e-300))) * STEPS), F.lit(MAX_POWER * STEPS)).cast("int")
-    tested = stored(tested.select("row", F.struct("start", "kind", "end").alias("s"), step.alias("step")))
+    judged = _with_p(tested).select("row", "s", step.alias("step"))
     # at most STEPS * MAX_POWER + 1 rows
-    least = _threshold({r[0]: r[1] for r in tested.groupBy("step").count().collect()}, share)
-    random = tested.where(F.col("step") >= least).groupBy("row").agg(F.collect_list("s").alias("random"))
+    steps = {r[0]: r[1] for r in judged.groupBy("step").count().collect()}
+    steps[0] = steps.get(0, 0) + tested.where(~F.col("random")).count()
+    least = _threshold(steps, share)
+    random = judged.where(F.col("step") >= least).groupBy("row").agg(F.collect_list("s").alias("random"))
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
     return found.join(random, "row", "left").select(id_col, F.array_sort(F.concat("base", F.coalesce("random", none))).alias("spans"))
 

@@ -160,6 +160,25 @@ def test_random_strings_are_told_from_names(spark):
     assert sum(found[i] for i in range(40)) >= 36 and sum(found[i] for i in range(40, 80)) == 0
 
 
+def test_rare_keys_of_usual_length_are_found(spark):
+    rng = random.Random(21)
+    lower, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    words = "order customer invoice payment report summary monthly image upload content download article version release update server client request"
+    words = (words + " response handler factory manager service account product category shipping delivery address number quick jazz box key view").split()
+    # keys and names are made up for the test
+    keys = ["".join(rng.choices(a, k=n)) for a, n in [(lower + lower.upper() + digits + "+/", 40), (lower + digits, 40), (lower + digits, 32)] for _ in range(10)]
+    names = []
+    while len(names) < 1000 * len(keys):
+        some = rng.choices(words, k=5)
+        name = "".join(w.title() for w in some) if len(names) % 2 else "".join(some)
+        names.append(name + str(rng.randrange(10 ** rng.randint(1, 8))))
+    lines = [" ".join(names[i : i + 100]) for i in range(0, len(names), 100)]
+    found = {r["doc_id"]: len(r["spans"]) for r in secrets.find_secrets(docs(spark, list(enumerate(keys + lines)))).collect()}
+    hits = [sum(found[i] for i in range(k, k + 10)) for k in (0, 10, 20)]
+    assert hits[0] >= 9 and hits[1] >= 8 and hits[2] >= 6, hits
+    assert sum(found[i] for i in range(30, len(found))) <= 1
+
+
 def test_padded_and_assigned_random_strings(spark):
     rng = random.Random(12)
     keys = [base64.b64encode(rng.randbytes(n)).decode() for n in (64, 64, 65, 65, 64, 64)]  # made up for the test
