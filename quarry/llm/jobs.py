@@ -6,10 +6,13 @@ table per name. Digest columns stand for texts and ids that are long.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, html_text, language, line_dedup, packing, repeated_text, secrets, simhash, url_rules, vector_search
+from quarry.llm import decontamination, html_text, language, line_dedup, packing, repeated_text, secrets, simhash, token_files, url_rules, vector_search
+from quarry.session import fresh_name, store_path
 from quarry.sources.tables import read_table
 
 URL_RULES = (
@@ -87,3 +90,11 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates that it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", simhash.hex_digits(F.col("fp")).alias("fingerprint"), "component_id")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, written to binary files and read back: their places and checksums."""
+    path = store_path(spark, "tokens", fresh_name("t"))
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    found = token_files.read_tokens(spark, path, with_ids=False)
+    return found.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
