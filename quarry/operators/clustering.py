@@ -1,6 +1,6 @@
 """Unsupervised models: k-means, Gaussian mixtures, LDA topics, power iteration clustering, ALS.
 
-All fitting is ``pyspark.ml``. Cluster centres and factor matrices are small
+All fitting but power iteration is ``pyspark.ml``. Cluster centres and factor matrices are small
 (k x d) and enter follow-up expressions as literals.
 """
 
@@ -8,15 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, GaussianMixture, KMeans, PowerIterationClustering
+from pyspark.ml.clustering import LDA, GaussianMixture, KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from quarry.functions.hashing import seeded_uniform
 from quarry.operators.models import COMPLETE, FEATURES, CompleteRowAssembler
+from quarry.session import ensure_checkpoint_dir
+
+#: Edges of a vertex that one copy of it serves in power iteration.
+HUB = 100_000
+#: Groups of close values that k-means on a line works on.
+BINS = 1 << 16
 
 
 def _argmax(arr, k: int):
@@ -34,13 +42,15 @@ def kmeans(df: DataFrame, features: Sequence[str], k: int, iterations: int = 20,
     """Best of ``runs`` seeded k-means fits; returns ``(model, cost)``."""
     assembled = CompleteRowAssembler(inputCols=list(features)).transform(df.dropna(subset=list(features)))
     assembled = assembled.select(FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    values = vector_to_array(FEATURES)
+    held = assembled.select(*[values[i].alias(f) for i, f in enumerate(features)])
     try:
         best, best_cost = None, None
         for r in range(max(1, runs)):
             model = KMeans(k=k, maxIter=iterations, initMode=init, seed=seed + r, featuresCol=FEATURES).fit(assembled)
-            # the summary's cost belongs to the centres before the last step
+            # the summary's cost belongs to the centres before the last step; this one is taken from the rows in memory
             final = PipelineModel(stages=[CompleteRowAssembler(inputCols=list(features)), model])
-            cost = assign_clusters(final, df.dropna(subset=list(features)), features).agg(F.sum("distance")).first()[0]
+            cost = assign_clusters(final, held, features).agg(F.sum("distance")).first()[0]
             if best_cost is None or cost < best_cost:
                 best, best_cost = model, cost
     finally:
@@ -108,18 +118,72 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weigh
     ).agg(F.sum(weight).cast("double").alias("weight"))
 
 
-def power_iteration_clustering(
-    edges: DataFrame, k: int, iterations: int = 20, init: str = "random", partitions: int = 64
-) -> DataFrame:
-    """``(id, cluster)`` for every vertex that keeps an edge.
+def _without_hubs(pairs: DataFrame) -> DataFrame:
+    """Both directions of every edge: ``src, dst, weight`` as a share of the weight at ``src``, and the copies of both.
+
+    A vertex with more than ``HUB`` edges is kept in several copies, and
+    ``copy`` tells which of them an edge meets at ``dst``.
+    """
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    vertices = both.groupBy("src").agg(F.sum("weight").alias("total"), F.ceil(F.count(F.lit(1)) / HUB).cast("int").alias("copies"))
+    ends = vertices.select(F.col("src").alias("dst"), F.col("copies").alias("at_dst"))
+    shares = both.join(vertices, "src").join(ends, "dst")
+    copy = F.pmod(F.xxhash64("src"), F.col("at_dst")).cast("int").alias("copy")
+    return shares.select("src", "copies", "total", "dst", copy, (F.col("weight") / F.col("total")).alias("share"))
+
+
+def _line_clusters(values: DataFrame, k: int, iterations: int = 50) -> list[float]:
+    """Upper ends of all but the last of ``k`` clusters of ``value`` by k-means, from evenly spaced centres.
 
-    Spark seeds the random start vector by partition number. The edges are
-    therefore dealt out to ``partitions`` partitions by their vertices and
-    sorted, so that the session's settings don't change the clusters.
+    The centres move over at most ``BINS`` groups of close values, whatever the number of rows.
+    """
+    ends = values.agg(F.min("value").alias("low"), F.max("value").alias("high")).first()
+    if ends["low"] is None or ends["low"] == ends["high"]:
+        return []
+    place = F.floor((F.col("value") - ends["low"]) / (ends["high"] - ends["low"]) * (BINS - 1))
+    bins = values.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean")).orderBy("bin").toPandas()
+    x, n = bins["mean"].to_numpy(), bins["n"].to_numpy(dtype=float)
+    centres = np.linspace(ends["low"], ends["high"], 2 * k + 1)[1::2]
+    for _ in range(iterations):
+        nearest = np.searchsorted((centres[1:] + centres[:-1]) / 2, x)
+        weight = np.bincount(nearest, n, k)
+        moved = np.where(weight > 0, np.bincount(nearest, n * x, k) / np.maximum(weight, 1), centres)
+        if (moved == centres).all():
+            break
+        centres = moved
+    return ((centres[1:] + centres[:-1]) / 2).tolist()
+
+
+def power_iteration_clustering(edges: DataFrame, k: int, iterations: int = 20, init: str = "random", seed: int = 3) -> DataFrame:
+    """``(id, cluster)`` for every vertex that keeps an edge, with clusters from 0 to ``k - 1``.
+
+    Each vertex starts with a number drawn from a hash of its id and the seed
+    (``init="random"``) or with its weight (``init="degree"``), so the start
+    doesn't depend on partitions. In each iteration it takes the weighted mean
+    of its neighbours' numbers. Numbers agree within dense groups long before
+    they agree between them; k-means on the line then tells the groups apart.
+    The edges stay where they are, and only the vertices' numbers are shuffled.
     """
-    pairs = undirected_edges(edges).repartition(partitions, "src", "dst").sortWithinPartitions("src", "dst")
-    pic = PowerIterationClustering(k=k, maxIter=iterations, initMode=init, weightCol="weight", srcCol="src", dstCol="dst")
-    return pic.assignClusters(pairs).select(F.col("id").cast("long"), F.col("cluster").cast("int"))
+    if init not in ("random", "degree"):
+        raise ValueError("init must be 'random' or 'degree'")
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = _without_hubs(undirected_edges(edges)).checkpoint().repartition(parts, "dst", "copy").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = F.col("total") if init == "degree" else seeded_uniform("src", seed)
+        numbers = shares.groupBy("src").agg(F.first("copies").alias("copies"), F.first("total").alias("total")).select("src", "copies", first.alias("value"))
+        for i in range(iterations):
+            copies = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
+            told = numbers.select(F.col("src").alias("dst"), "value", copies)
+            sums = shares.join(told, ["dst", "copy"]).groupBy("src").agg(F.first("copies").alias("copies"), F.sum(F.col("share") * F.col("value")).alias("value"))
+            numbers = sums.checkpoint() if i % 5 == 4 else sums
+        # sums may differ in their last digits with the order of rows
+        numbers = numbers.select(F.col("src").cast("long").alias("id"), F.round("value", 12).alias("value")).checkpoint()
+    finally:
+        shares.unpersist()
+    above = [F.when(F.col("value") > cut, 1).otherwise(0) for cut in _line_clusters(numbers, k)]
+    return numbers.select("id", sum(above, F.lit(0)).cast("int").alias("cluster"))
 
 
 def als(ratings: DataFrame, user: str, item: str, rating: str, rank: int, iterations: int, reg: float, seed: int = 1):

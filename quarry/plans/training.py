@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from quarry.functions.ranks import with_position
-from quarry.operators import clustering, metrics, profiles
+from quarry.operators import clustering, metrics, profiles, recommend
 from quarry.operators.models import (
     SAVABLE_KINDS,
     check_num_classes,
@@ -283,6 +283,13 @@ def als_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.score_pairs(model, pairs, decimals=3).select("user_id", "item_id", "rating", "prediction")
 
 
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user the ten items they haven't rated that the factor model scores highest."""
+    model = _fit_unsupervised(spark, data_dir, "als_ratings")
+    found = recommend.recommend_items(model, read_table(spark, data_dir, "ratings"), k=10)
+    return found.withColumn("score", F.round("score", 3))
+
+
 def score_all_saved_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model of every savable kind, load each again by its id, and score new records.
 

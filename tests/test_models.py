@@ -200,7 +200,7 @@ def test_train_and_apply_reuses_training_statistics(spark, sf001):
 def test_score_with_saved_model_matches_model_before_saving(spark, sf001):
     training.train_evaluate_save_classifier(spark, sf001)
     stored = training.score_with_saved_model(spark, sf001).toPandas().set_index("obs_id")
-    model, _ = load_model(spark, "train_evaluate_save_classifier")
+    model, _ = load_model(spark, training._classifier_id(spark, sf001))
     again = model.transform(read_table(spark, sf001, "new_observations")).select("obs_id", "prediction").toPandas().set_index("obs_id")
     assert len(stored) == len(again)
     assert stored["prediction"].equals(again.loc[stored.index, "prediction"])

@@ -22,7 +22,7 @@ from quarry.session import store_path
 
 def copied(source: str, target, *names: str) -> str:
     for name in names:
-        shutil.copy(os.path.join(source, f"{name}.parquet"), target)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
     return str(target)
 
 
@@ -116,7 +116,7 @@ def test_power_iteration_ignores_the_partition_setting(spark, tiny):
     before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
     for n in ("8", "5"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
-        found.append(lines_of(clustering.power_iteration_clustering(links, k=4, partitions=6)))
+        found.append(lines_of(clustering.power_iteration_clustering(links, k=4)))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
 
