@@ -36,7 +36,6 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
-    IsotonicRegression,
     RandomForestRegressor,
 )
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -44,6 +43,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from quarry.operators.isotonic import fit_isotonic
 from quarry.session import fresh_name, store_path
 
 FEATURES = "__quarry_features"
@@ -260,8 +260,6 @@ def _estimator(kind: str, label: str, params: dict):
         )
     if kind == "gbt_regressor":
         return GBTRegressor(lossType="squared", maxDepth=params.get("max_depth", 5), maxIter=params.get("iterations", 20), stepSize=params.get("step", 0.1), seed=seed, **common)
-    if kind == "isotonic_regression":
-        return IsotonicRegression(isotonic=params.get("isotonic", True), featureIndex=0, **common)
     raise ValueError(f"unknown trainer {kind!r}")
 
 
@@ -284,6 +282,8 @@ def fit_supervised(df: DataFrame, kind: str, features: Sequence[str], label: str
         )
         learned = LinearWeightsModel(featureNames=list(features), weights=w, classify=kind == "linear_svm")
         return PipelineModel(stages=[learned])
+    if kind == "isotonic_regression":
+        return _wrap(features, fit_isotonic(rows, features[0], label, FEATURES, params.get("isotonic", True)))
     # iterative learners read the training rows many times: keep the assembled rows for the fit only
     assembled = (
         CompleteRowAssembler(inputCols=list(features)).transform(rows).select(FEATURES, label)
