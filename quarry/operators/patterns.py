@@ -6,6 +6,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Items of a basket that are paired in one row.
+TOGETHER = 256
+
 
 def basket_items(baskets: DataFrame, items: str = "items", key: str = "basket_id", sep: str = ",") -> DataFrame:
     """``(key, items array)``: one row per distinct key, items split on ``sep``, trimmed of spaces,
@@ -33,6 +36,31 @@ def fp_growth_rules(baskets: DataFrame, min_support: float, min_confidence: floa
     )
 
 
+def item_pairs(baskets: DataFrame, items: str = "items", together: int = TOGETHER) -> DataFrame:
+    """``(a, b)``: every pair of different places in each basket's array, the earlier one first.
+
+    A basket with more than ``together`` items is cut into stretches of that
+    length, and pairs of stretches are dealt out to all tasks. No row then
+    holds more than the pairs of two stretches, however large a basket is.
+    """
+    n = F.size(items)
+
+    def crossed(one, other):
+        return F.flatten(F.transform(one, lambda a: F.transform(other, lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+    def within(one):
+        return F.flatten(F.transform(one, lambda a, i: F.transform(F.slice(one, i + 2, F.size(one)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+    small = baskets.where((n > 1) & (n <= together)).select(F.explode(within(F.col(items))).alias("p"))
+    starts = F.explode(F.sequence(F.lit(1), n, F.lit(together)))
+    parts = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    from_here = baskets.where(n > together).select(items, starts.alias("start")).select(F.slice(items, F.col("start"), n).alias("rest")).repartition(parts)
+    stretches = from_here.select("rest", F.explode(F.sequence(F.lit(1), F.size("rest"), F.lit(together))).alias("start"))
+    cut = stretches.select("start", F.slice("rest", 1, together).alias("one"), F.slice("rest", F.col("start"), together).alias("other"))
+    large = cut.select(F.explode(F.when(F.col("start") == 1, within(F.col("one"))).otherwise(crossed(F.col("one"), F.col("other")))).alias("p"))
+    return small.unionByName(large).select("p.*")
+
+
 def pair_rules(baskets: DataFrame, min_confidence: float) -> DataFrame:
     """Rules ``a -> b`` from single items and pairs, no minimum support.
 
@@ -41,18 +69,7 @@ def pair_rules(baskets: DataFrame, min_confidence: float) -> DataFrame:
     """
     sorted_items = baskets.select(F.array_sort("items").alias("items"))
     singles = sorted_items.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    pairs_expr = F.flatten(
-        F.transform(
-            "items",
-            lambda a, i: F.transform(F.slice("items", i + 2, F.size("items")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-        )
-    )
-    pairs = (
-        sorted_items.where(F.size("items") > 1)
-        .select(F.explode(pairs_expr).alias("p"))
-        .groupBy(F.col("p.a").alias("a"), F.col("p.b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("pair_count"))
-    )
+    pairs = item_pairs(sorted_items).groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_count"))
     both = pairs.select(F.col("a").alias("antecedent"), F.col("b").alias("consequent"), "pair_count").unionByName(
         pairs.select(F.col("b").alias("antecedent"), F.col("a").alias("consequent"), "pair_count")
     )

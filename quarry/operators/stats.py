@@ -26,6 +26,10 @@ from pyspark.sql.types import (
 from quarry.functions.aggregates import column_stats
 from quarry.functions.distributions import ks_p_value, with_p_value
 from quarry.functions.ranks import with_position
+from quarry.session import ensure_checkpoint_dir
+
+#: A value with more rows than this is joined to its rank by a broadcast.
+FREQUENT = 1_000_000
 
 # Strength bands of a correlation coefficient: lower bound (inclusive) and name.
 CORRELATION_BANDS = [
@@ -159,7 +163,7 @@ def pearson_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
 
 
 def average_ranks(values: DataFrame) -> DataFrame:
-    """``(feature, value, avg_rank)``: 1-based ranks within each feature, ties averaged.
+    """``(feature, value, avg_rank, n)``: 1-based ranks within each feature, ties averaged, and the rows of each value.
 
     One distributed sort of all values; a value's average rank is the mean of
     the positions it occupies, aggregated per value.
@@ -170,13 +174,22 @@ def average_ranks(values: DataFrame) -> DataFrame:
         offsets[f], start = start, start + counts[f]
     ranked = with_position(values, ["feature", "value"], name="pos")
     if not offsets:
-        return ranked.select("feature", "value", F.lit(None).cast("double").alias("avg_rank"))
+        return ranked.select("feature", "value", F.lit(None).cast("double").alias("avg_rank"), F.lit(0).cast("long").alias("n"))
     off = F.create_map(*[x for f in sorted(offsets) for x in (F.lit(f), F.lit(offsets[f]))])
     return ranked.groupBy("feature", "value").agg(
-        (F.avg(F.col("pos") - off[F.col("feature")]) + 1).alias("avg_rank")
+        (F.avg(F.col("pos") - off[F.col("feature")]) + 1).alias("avg_rank"), F.count(F.lit(1)).alias("n")
     )
 
 
+def _with_rank(rows: DataFrame, value: str, ranks: DataFrame, feature: str, name: str) -> DataFrame:
+    """Add each row's average rank. Frequent values meet their rank where the rows are, so none fills a task."""
+    mine = ranks.where(F.col("feature") == feature).select(F.col("value").alias(value), F.col("avg_rank").alias(name), "n")
+    # at most one value for every FREQUENT rows
+    often = F.broadcast(mine.where(F.col("n") > FREQUENT).drop("n"))
+    rest = rows.join(often.select(value), value, "left_anti").join(mine.where(F.col("n") <= FREQUENT).drop("n"), value)
+    return rows.join(often, value).unionByName(rest)
+
+
 def spearman_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
     """Pearson correlation of average ranks, with its band."""
     rows = _both(df, a, b).select(F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"))
@@ -184,10 +197,9 @@ def spearman_correlation(df: DataFrame, a: str, b: str) -> DataFrame:
         F.explode(F.array(F.struct(F.lit("a").alias("feature"), F.col("va").alias("value")),
                           F.struct(F.lit("b").alias("feature"), F.col("vb").alias("value")))).alias("c")
     ).select("c.feature", "c.value")
-    ranks = average_ranks(cells)
-    ra = ranks.where(F.col("feature") == "a").select(F.col("value").alias("va"), F.col("avg_rank").alias("ra"))
-    rb = ranks.where(F.col("feature") == "b").select(F.col("value").alias("vb"), F.col("avg_rank").alias("rb"))
-    ranked = rows.join(ra, "va").join(rb, "vb")
+    ensure_checkpoint_dir(df.sparkSession)
+    ranks = average_ranks(cells).checkpoint()
+    ranked = _with_rank(_with_rank(rows, "va", ranks, "a", "ra"), "vb", ranks, "b", "rb")
     return pearson_correlation(ranked, "ra", "rb").select(
         F.lit(a).alias("col_1"), F.lit(b).alias("col_2"), "coefficient", "band"
     )

@@ -24,7 +24,7 @@ from quarry.plans.common import (
 from quarry.session import store_path
 from quarry.sources import store
 from quarry.sources.delimited import import_delimited
-from quarry.sources.tables import is_folder, read_table, table_path
+from quarry.sources.tables import input_fingerprint, is_folder, read_table, table_path
 from quarry.streaming.ingest import ingested_lines, start_ingest, stream_root
 
 OBS_NUMERIC = [
@@ -179,15 +179,26 @@ def sample_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.sample_rows(rows, ["run_id", "obs_id"], limit=1000, n=10, seed=5, require="prediction")
 
 
+def _scored_store(spark: SparkSession, data_dir: str) -> str:
+    """The keyed store of one version of the scored rows."""
+    return f"scored_rows-{input_fingerprint(spark, table_path(data_dir, 'scored_rows'))}"
+
+
 def save_keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store scored rows keyed by (run_id, obs_id) and read the store back."""
     rows = read_table(spark, data_dir, "scored_rows")
-    return store.save_keyed(spark, rows, f"scored_rows_{_tag(data_dir)}", ["run_id", "obs_id"])
+    return store.save_keyed(spark, rows, _scored_store(spark, data_dir), ["run_id", "obs_id"])
 
 
 def scan_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prediction and label of stored keys from (first run, 0) up to, not including, (last run, 0)."""
-    stored = save_keyed_results(spark, data_dir)
+    """Prediction and label of stored keys from (first run, 0) up to, not including, (last run, 0).
+
+    The rows are stored first only if their store isn't there yet or belongs to another input.
+    """
+    try:
+        stored = store.read_keyed(spark, _scored_store(spark, data_dir))
+    except KeyError:
+        stored = save_keyed_results(spark, data_dir)
     bounds = stored.agg(F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
     if bounds["lo"] is None:
         return stored.select("run_id", "obs_id", "prediction", "label").limit(0)

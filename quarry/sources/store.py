@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_uniform
-from quarry.session import store_path
+from quarry.session import ensure_checkpoint_dir, fresh_name, store_path
 
 _MARKER = "_SUCCESS"
 
@@ -84,8 +84,8 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def table_root(spark: SparkSession, database: str, table: str) -> str:
-    """Folder that holds the versions of a saved table."""
-    return store_path(spark, "warehouse", f"{database}.db", table)
+    """Folder that holds the versions of a saved table, apart from the folders of the catalog's own tables."""
+    return store_path(spark, "saved", database, table)
 
 
 def save_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> DataFrame:
@@ -93,12 +93,15 @@ def save_table(spark: SparkSession, df: DataFrame, database: str, table: str) ->
 
     The data goes to a new version folder. The catalog entry is a view of the
     newest folder, replaced in one step with its columns and types, so readers
-    see the old or the new table, never a mix.
+    see the old or the new table, never a mix. A table of that name which this
+    library didn't save makes room for the view but is kept: it is renamed.
     """
     path = write_version(df, table_root(spark, database, table))
     db_location = store_path(spark, "warehouse", f"{database}.db")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{db_location}'")
     qualified = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(qualified) and spark.catalog.getTable(qualified).tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {qualified} RENAME TO `{database}`.`{fresh_name(f'{table}_replaced_')}`")
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS SELECT * FROM parquet.`{path}`")
     return spark.read.parquet(path)
 
@@ -117,11 +120,12 @@ def read_saved_table(spark: SparkSession, database: str, table: str) -> DataFram
 def save_keyed(spark: SparkSession, df: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
     """Store rows keyed by ``key``, sorted by key; exact repeats once, a key with differing rows fails.
 
-    The check runs before anything is written, so a failing job stores nothing.
+    The input is computed once and checked before anything is committed, so a failing job stores nothing.
     Range partitioning by key keeps Parquet row-group statistics tight, so key
     range scans skip most of the files.
     """
-    rows = df.distinct()
+    ensure_checkpoint_dir(spark)
+    rows = df.distinct().checkpoint()
     clash = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
     if clash:
         raise ValueError(f"key {[clash[0][k] for k in key]} holds differing rows")

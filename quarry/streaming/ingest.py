@@ -1,16 +1,16 @@
 """Streaming ingest of uploaded lines, exactly once across restarts.
 
-``raw_lines``-shaped files are read as a file stream. Repeated ``line_id``
-values are dropped by Spark's state store (``dropDuplicates``), so a line that
-arrives again in a later batch still counts once. Each micro-batch is parsed
-with the same expressions as the batch import and written by
+``raw_lines``-shaped files are read as a file stream. Each micro-batch is
+parsed with the same expressions as the batch import and written by
 ``foreachBatch`` into folders named after the batch id with overwrite: when a
 restarted query replays an uncommitted batch it rewrites the same folders,
 so nothing is lost or repeated. Progress lives in the checkpoint folder
 under the shared store.
 
-For very large key spaces, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so state spills to disk.
+A line that arrives again in a later batch still counts once. The ids of all
+lines taken so far are stored beside the output, in buckets by their hash, and
+each batch leaves out those that earlier batches stored. Executors keep no
+state between batches, however many lines the stream has seen.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.session import fresh_name, store_path
 from quarry.sources.delimited import PARSED_COLUMNS, parse_lines, typed_rows
@@ -28,7 +29,9 @@ from quarry.sources.tables import input_files
 
 RAW_LINES_SCHEMA = "line_id bigint, dataset_id bigint, file_name string, line_no bigint, value string"
 # Tag of the output layout; a new layout starts a new stream instead of resuming an old one.
-OUTPUT_LAYOUT = "o1"
+OUTPUT_LAYOUT = "o2"
+#: Folders that the ids of a batch are dealt out to; later batches only read those that their own ids fall into.
+ID_BUCKETS = 64
 
 
 def stream_root(spark: SparkSession, source: str, name: str = "ingest") -> str:
@@ -48,6 +51,22 @@ def stream_root(spark: SparkSession, source: str, name: str = "ingest") -> str:
     return posixpath.join(base, start)
 
 
+def new_lines(batch: DataFrame, batch_id: int, ids: str) -> DataFrame:
+    """The lines of a batch that no earlier one holds, each once; stores their ids below the folder ``ids``."""
+    spark = batch.sparkSession
+    lines = batch.dropDuplicates(["line_id"]).withColumn("bucket", F.pmod(F.xxhash64("line_id"), F.lit(ID_BUCKETS)).cast("int"))
+    if batch_id:
+        # a replayed batch must not meet its own ids
+        seen = spark.read.schema("line_id bigint, batch bigint, bucket int").parquet(ids).where(F.col("batch") < batch_id)
+        span = lines.agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"), F.collect_set("bucket").alias("buckets")).first()
+        if span["buckets"]:
+            seen = seen.where(F.col("bucket").isin(span["buckets"]) & F.col("line_id").between(span["low"], span["high"]))
+        lines = lines.join(seen.select("bucket", "line_id"), ["bucket", "line_id"], "left_anti")
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines.select("line_id", "bucket").repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(ids, f"batch={batch_id}"))
+    return lines
+
+
 def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: str, files_per_batch: int = 1000,
                  available_now: bool = True, file_pattern: str | None = None, recursive: bool = False):
     """Start the ingest stream over the folder ``source``; returns the running ``StreamingQuery``.
@@ -64,13 +83,11 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
         reader = reader.option("pathGlobFilter", file_pattern)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    lines = (
-        reader.parquet(source)
-        .dropDuplicates(["line_id"])
-    )
+    lines = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, reg_df).persist()
+        fresh = new_lines(batch, batch_id, posixpath.join(root, "ids"))
+        parsed = parse_lines(fresh.select(*batch.columns), reg_df).persist()
         try:
             part = f"batch={batch_id:012d}"
             parsed.write.mode("overwrite").parquet(posixpath.join(root, "lines", part))
@@ -81,6 +98,7 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
                 table.write.mode("overwrite").parquet(posixpath.join(root, "datasets", str(e["dataset_id"]), part))
         finally:
             parsed.unpersist()
+            fresh.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", posixpath.join(root, "_progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

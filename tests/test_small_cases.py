@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_upper_tail, ks_p_value
 from quarry.functions.ranks import with_position, with_row_id
-from quarry.operators import clean, features, metrics, sampling, stats
+from quarry.operators import clean, features, metrics, patterns, sampling, stats
 from quarry.operators.models import fit_supervised, linear_weights
 
 X = [1.0, 2.0, 3.0, 4.0, 10.0]
@@ -331,3 +332,20 @@ def test_command_line_lists_every_job():
 
     table = jobs()
     assert "gbt_classifier" in table and "region_counts" not in table and len(table) >= 85
+
+
+def test_pairs_of_large_baskets_come_in_stretches(spark):
+    baskets = [list("abcdefghij"), list("abc"), ["a"], [], list("abcdefgh"), list("abcd")]
+    df = spark.createDataFrame([(b,) for b in baskets], "items array<string>")
+    want = sorted(pair for b in baskets for pair in itertools.combinations(b, 2))
+    for together in (1, 3, 4, 100):
+        assert sorted(tuple(r) for r in patterns.item_pairs(df, together=together).collect()) == want
+    one = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(3000)), lambda i: i.cast("string")).alias("items"))
+    assert patterns.item_pairs(one).count() == 3000 * 2999 // 2
+
+
+def test_ranks_of_frequent_values_are_the_same(spark, monkeypatch):
+    df = frame(spark, [(float(i % 7 if i % 3 else 0), float(i * i % 11)) for i in range(400)], "a double, b double")
+    plain = stats.spearman_correlation(df, "a", "b").first()
+    monkeypatch.setattr(stats, "FREQUENT", 50)
+    assert abs(stats.spearman_correlation(df, "a", "b").first()["coefficient"] - plain["coefficient"]) < 1e-12

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import uuid
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from quarry.plans import training
 from quarry.sources import store
 from quarry.sources.delimited import parse_lines, write_datasets
 from quarry.session import store_path
+from quarry.streaming import ingest
 
 
 def copied(source: str, target, *names: str) -> str:
@@ -132,3 +134,27 @@ def test_vector_assembly_round_trip(spark):
     made = features.assemble_features(df, ["a", "b"])
     column = next(c for c in made.columns if c not in df.columns)
     assert {r["row_id"]: list(r[column]) for r in made.collect()} == {1: [1.0, 2.0], 2: [-3.5, 0.0]}
+
+
+def test_saving_replaces_a_table_of_another_origin_and_keeps_its_rows(spark):
+    database = f"owned_{uuid.uuid4().hex[:8]}"
+    store.save_table(spark, spark.range(1), database, "first")
+    spark.range(3).write.saveAsTable(f"{database}.scores")
+    for n in (5, 2):
+        assert store.save_table(spark, spark.range(n), database, "scores").count() == n
+        assert spark.table(f"{database}.scores").count() == n
+    kept = [t.name for t in spark.catalog.listTables(database) if t.name.startswith("scores_replaced_")]
+    assert len(kept) == 1 and spark.table(f"{database}.{kept[0]}").count() == 3
+
+
+def test_replayed_batches_take_the_same_lines(spark, tmp_path):
+    def batch(*ids):
+        return spark.createDataFrame([(i, f"line {i}") for i in ids], "line_id long, value string")
+
+    def taken(rows, number):
+        return sorted(r["line_id"] for r in ingest.new_lines(rows, number, str(tmp_path / "ids")).collect())
+
+    assert taken(batch(), 0) == []
+    assert taken(batch(1, 2, 2, 700), 1) == taken(batch(1, 2, 2, 700), 1) == [1, 2, 700]
+    assert taken(batch(2, 3, 1, 5000, 3), 2) == taken(batch(2, 3, 1, 5000, 3), 2) == [3, 5000]
+    assert taken(batch(5000, 1, 4), 3) == [4]
