@@ -1,10 +1,11 @@
 """Main text of web pages from flat text blocks and a small decision tree.
 
 A page is cut into blocks of text between block-level tags. Each block is
-described by its words and link density, by those of the blocks around it, and
-by the nearest enclosing element that says what it is for (``nav`` or a class
-like ``cookie-notice`` on one side, ``article`` or ``main`` on the other). A
-decision tree, trained on the labelled blocks below, keeps or drops it.
+described by its words and link density, by those of the blocks around it, by
+the nearest enclosing element that says what it is for (``nav`` on one side,
+``article`` or ``main`` on the other), and by what class names around it say: a
+``cookie-notice`` stands beside the text, while ``has-sidebar`` speaks of the
+layout. A decision tree, trained on the labelled blocks below, keeps or drops it.
 """
 
 from __future__ import annotations
@@ -51,82 +52,122 @@ _SIDE_NAMES = frozenset(
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
-# of these, the ones whose elements hold articles of their own, such as single comments
+# parts of class names that say how the page is laid out or what an element allows, not what it is
+_STATE_NAMES = frozenset("closed disabled enabled has layout no open with without".split())
+# parts of class names of the main text and what is around it
+_TEXT_NAMES = frozenset("article body content entry main page post site story wrap".split())
+
+# of the things beside the text, the ones that are no part of it however long they are
 _OWN_ARTICLES = frozenset("comment comments disqus related replies reply respond".split())
 
 SIDE, UNKNOWN, MAIN = -1, 0, 1
-#: Beside the text by a class name, id or role only: it may as well be the layout around the main text.
-WRAPPER = -2
+#: What class names, ids and roles say: nothing, something about the layout, or that an element stands beside the text.
+UNNAMED, LAYOUT, BESIDE = 0, 1, 2
 
 #: Labelled blocks, made up after usual pages. Columns: the nearest telling element (-1 beside the text, 0 none, 1 main
-#: text), words and link density of the block, of the one before and of the one after; then 1 for main text.
+#: text), what class names say (0 nothing, 1 the layout, 2 beside the text), words and link density of the block, of the one before and of the one after; then 1 for main text.
 LABELLED_BLOCKS = (
-    (-1, 1, 1.0, 0, 0.0, 1, 1.0, 0),
-    (-1, 2, 1.0, 1, 1.0, 2, 1.0, 0),
-    (-1, 9, 0.0, 1, 1.0, 12, 0.0, 0),
-    (-1, 14, 0.0, 80, 0.0, 0, 0.0, 0),
-    (-1, 35, 0.1, 4, 0.0, 60, 0.0, 0),
-    (-1, 60, 0.0, 12, 0.2, 45, 0.0, 0),
-    (-1, 120, 0.0, 90, 0.0, 70, 0.0, 0),
-    (-1, 250, 0.0, 3, 0.0, 30, 0.1, 0),
-    (-1, 3, 0.0, 70, 0.0, 85, 0.0, 0),
-    (-1, 8, 0.0, 40, 0.0, 55, 0.0, 0),
-    (-1, 18, 0.0, 22, 0.0, 24, 0.0, 0),
-    (-1, 22, 0.0, 7, 0.0, 65, 0.0, 0),
-    (-1, 28, 0.0, 33, 0.0, 140, 0.0, 0),
-    (-1, 45, 0.0, 26, 0.0, 20, 0.0, 0),
-    (-1, 75, 0.0, 55, 0.0, 95, 0.0, 0),
-    (1, 1, 0.0, 40, 0.0, 60, 0.0, 1),
-    (1, 2, 0.0, 0, 0.0, 90, 0.0, 1),
-    (1, 3, 0.0, 3, 0.0, 1, 0.0, 1),
-    (1, 8, 0.0, 9, 0.0, 75, 0.0, 1),
-    (1, 12, 0.3, 50, 0.0, 80, 0.0, 1),
-    (1, 30, 0.1, 12, 0.0, 25, 0.0, 1),
-    (1, 90, 0.0, 8, 0.0, 110, 0.0, 1),
-    (1, 200, 0.05, 150, 0.0, 12, 0.0, 1),
-    (1, 2, 0.0, 45, 0.0, 1, 0.0, 1),
-    (1, 7, 0.0, 5, 0.0, 2, 0.0, 1),
-    (1, 11, 0.0, 30, 0.0, 4, 0.0, 1),
-    (1, 4, 0.0, 6, 0.0, 3, 1.0, 1),
-    (1, 9, 0.0, 2, 0.0, 6, 1.0, 1),
-    (1, 16, 0.0, 70, 0.0, 12, 1.0, 1),
-    (1, 24, 0.0, 4, 1.0, 2, 1.0, 1),
-    (1, 26, 0.1, 18, 0.0, 8, 0.5, 1),
-    (1, 3, 0.0, 1, 1.0, 0, 0.0, 1),
-    (1, 13, 0.0, 9, 0.0, 0, 0.0, 1),
-    (1, 55, 0.0, 22, 0.0, 0, 0.0, 1),
-    (1, 1, 1.0, 60, 0.0, 70, 0.0, 1),
-    (1, 6, 1.0, 45, 0.0, 50, 0.0, 1),
-    (1, 5, 1.0, 4, 1.0, 5, 1.0, 0),
-    (1, 7, 1.0, 6, 1.0, 8, 1.0, 0),
-    (1, 3, 1.0, 2, 1.0, 4, 1.0, 0),
-    (0, 1, 1.0, 1, 1.0, 2, 1.0, 0),
-    (0, 2, 1.0, 0, 0.0, 1, 1.0, 0),
-    (0, 6, 0.9, 5, 1.0, 7, 1.0, 0),
-    (0, 3, 0.0, 2, 1.0, 1, 1.0, 0),
-    (0, 5, 0.0, 0, 0.0, 3, 1.0, 0),
-    (0, 6, 0.0, 7, 0.0, 4, 0.0, 0),
-    (0, 8, 0.0, 4, 0.0, 0, 0.0, 0),
-    (0, 3, 0.0, 5, 0.0, 2, 0.0, 0),
-    (0, 11, 0.0, 3, 0.0, 3, 0.5, 0),
-    (0, 9, 0.5, 3, 0.0, 6, 0.6, 0),
-    (0, 25, 0.7, 30, 0.8, 20, 0.6, 0),
-    (0, 40, 0.6, 4, 1.0, 8, 1.0, 0),
-    (0, 7, 0.0, 2, 1.0, 55, 0.0, 1),
-    (0, 3, 0.0, 4, 0.5, 20, 0.0, 1),
-    (0, 2, 0.0, 21, 0.0, 23, 0.0, 1),
-    (0, 5, 0.0, 1, 1.0, 24, 0.0, 1),
-    (0, 8, 0.0, 60, 0.0, 70, 0.0, 1),
-    (0, 4, 0.0, 45, 0.0, 50, 0.0, 1),
-    (0, 10, 0.1, 80, 0.0, 30, 0.0, 1),
-    (0, 22, 0.0, 6, 0.0, 5, 0.0, 1),
-    (0, 35, 0.1, 40, 0.0, 2, 1.0, 1),
-    (0, 21, 0.0, 3, 0.0, 2, 0.0, 1),
-    (0, 45, 0.0, 2, 0.0, 3, 0.0, 1),
-    (0, 90, 0.0, 5, 0.0, 1, 1.0, 1),
-    (0, 30, 0.0, 3, 1.0, 4, 1.0, 1),
-    (0, 60, 0.0, 8, 0.0, 75, 0.1, 1),
-    (0, 150, 0.05, 2, 1.0, 90, 0.0, 1),
+    (-1, 0, 1, 1.0, 0, 0.0, 1, 1.0, 0),
+    (-1, 0, 2, 1.0, 1, 1.0, 2, 1.0, 0),
+    (-1, 0, 9, 0.0, 1, 1.0, 12, 0.0, 0),
+    (-1, 0, 14, 0.0, 80, 0.0, 0, 0.0, 0),
+    (-1, 0, 35, 0.1, 4, 0.0, 60, 0.0, 0),
+    (-1, 0, 60, 0.0, 12, 0.2, 45, 0.0, 0),
+    (-1, 0, 120, 0.0, 90, 0.0, 70, 0.0, 0),
+    (-1, 0, 250, 0.0, 3, 0.0, 30, 0.1, 0),
+    (-1, 0, 3, 0.0, 70, 0.0, 85, 0.0, 0),
+    (-1, 0, 8, 0.0, 40, 0.0, 55, 0.0, 0),
+    (-1, 0, 18, 0.0, 22, 0.0, 24, 0.0, 0),
+    (-1, 0, 22, 0.0, 7, 0.0, 65, 0.0, 0),
+    (-1, 0, 28, 0.0, 33, 0.0, 140, 0.0, 0),
+    (-1, 0, 45, 0.0, 26, 0.0, 20, 0.0, 0),
+    (-1, 0, 75, 0.0, 55, 0.0, 95, 0.0, 0),
+    (1, 0, 1, 0.0, 40, 0.0, 60, 0.0, 1),
+    (1, 0, 2, 0.0, 0, 0.0, 90, 0.0, 1),
+    (1, 0, 3, 0.0, 3, 0.0, 1, 0.0, 1),
+    (1, 0, 8, 0.0, 9, 0.0, 75, 0.0, 1),
+    (1, 0, 12, 0.3, 50, 0.0, 80, 0.0, 1),
+    (1, 0, 30, 0.1, 12, 0.0, 25, 0.0, 1),
+    (1, 0, 90, 0.0, 8, 0.0, 110, 0.0, 1),
+    (1, 0, 200, 0.05, 150, 0.0, 12, 0.0, 1),
+    (1, 0, 2, 0.0, 45, 0.0, 1, 0.0, 1),
+    (1, 0, 7, 0.0, 5, 0.0, 2, 0.0, 1),
+    (1, 0, 11, 0.0, 30, 0.0, 4, 0.0, 1),
+    (1, 0, 4, 0.0, 6, 0.0, 3, 1.0, 1),
+    (1, 0, 9, 0.0, 2, 0.0, 6, 1.0, 1),
+    (1, 0, 16, 0.0, 70, 0.0, 12, 1.0, 1),
+    (1, 0, 24, 0.0, 4, 1.0, 2, 1.0, 1),
+    (1, 0, 26, 0.1, 18, 0.0, 8, 0.5, 1),
+    (1, 0, 3, 0.0, 1, 1.0, 0, 0.0, 1),
+    (1, 0, 13, 0.0, 9, 0.0, 0, 0.0, 1),
+    (1, 0, 55, 0.0, 22, 0.0, 0, 0.0, 1),
+    (1, 0, 1, 1.0, 60, 0.0, 70, 0.0, 1),
+    (1, 0, 6, 1.0, 45, 0.0, 50, 0.0, 1),
+    (1, 0, 5, 1.0, 4, 1.0, 5, 1.0, 0),
+    (1, 0, 7, 1.0, 6, 1.0, 8, 1.0, 0),
+    (1, 0, 3, 1.0, 2, 1.0, 4, 1.0, 0),
+    (0, 0, 1, 1.0, 1, 1.0, 2, 1.0, 0),
+    (0, 0, 2, 1.0, 0, 0.0, 1, 1.0, 0),
+    (0, 0, 1, 1.0, 1, 1.0, 70, 0.0, 0),
+    (0, 0, 3, 1.0, 2, 1.0, 40, 0.0, 0),
+    (0, 0, 6, 0.9, 5, 1.0, 7, 1.0, 0),
+    (0, 0, 3, 0.0, 2, 1.0, 1, 1.0, 0),
+    (0, 0, 5, 0.0, 0, 0.0, 3, 1.0, 0),
+    (0, 0, 6, 0.0, 7, 0.0, 4, 0.0, 0),
+    (0, 0, 8, 0.0, 4, 0.0, 0, 0.0, 0),
+    (0, 0, 3, 0.0, 5, 0.0, 2, 0.0, 0),
+    (0, 0, 11, 0.0, 3, 0.0, 3, 0.5, 0),
+    (0, 0, 9, 0.5, 3, 0.0, 6, 0.6, 0),
+    (0, 0, 25, 0.7, 30, 0.8, 20, 0.6, 0),
+    (0, 0, 40, 0.6, 4, 1.0, 8, 1.0, 0),
+    (0, 0, 7, 0.0, 2, 1.0, 55, 0.0, 1),
+    (0, 0, 3, 0.0, 4, 0.5, 20, 0.0, 1),
+    (0, 0, 2, 0.0, 21, 0.0, 23, 0.0, 1),
+    (0, 0, 5, 0.0, 1, 1.0, 24, 0.0, 1),
+    (0, 0, 8, 0.0, 60, 0.0, 70, 0.0, 1),
+    (0, 0, 4, 0.0, 45, 0.0, 50, 0.0, 1),
+    (0, 0, 10, 0.1, 80, 0.0, 30, 0.0, 1),
+    (0, 0, 22, 0.0, 6, 0.0, 5, 0.0, 1),
+    (0, 0, 35, 0.1, 40, 0.0, 2, 1.0, 1),
+    (0, 0, 21, 0.0, 3, 0.0, 2, 0.0, 1),
+    (0, 0, 45, 0.0, 2, 0.0, 3, 0.0, 1),
+    (0, 0, 90, 0.0, 5, 0.0, 1, 1.0, 1),
+    (0, 0, 30, 0.0, 3, 1.0, 4, 1.0, 1),
+    (0, 0, 60, 0.0, 8, 0.0, 75, 0.1, 1),
+    (0, 0, 150, 0.05, 2, 1.0, 90, 0.0, 1),
+    # inside an element whose class name holds such a word, but speaks of the layout
+    (0, 1, 60, 0.0, 5, 0.0, 80, 0.0, 1),
+    (0, 1, 35, 0.05, 60, 0.0, 40, 0.0, 1),
+    (0, 1, 25, 0.1, 40, 0.0, 3, 1.0, 1),
+    (0, 1, 5, 0.0, 1, 1.0, 60, 0.0, 1),
+    (0, 1, 4, 0.0, 70, 0.0, 55, 0.0, 1),
+    (0, 1, 2, 1.0, 1, 1.0, 3, 1.0, 0),
+    (0, 1, 8, 0.0, 3, 1.0, 2, 1.0, 0),
+    (0, 1, 24, 0.8, 5, 1.0, 9, 1.0, 0),
+    (0, 1, 1, 1.0, 1, 1.0, 55, 0.0, 0),
+    (0, 1, 2, 1.0, 3, 1.0, 95, 0.0, 0),
+    (1, 1, 90, 0.0, 8, 0.0, 110, 0.0, 1),
+    (1, 1, 40, 0.1, 90, 0.0, 0, 0.0, 1),
+    (1, 1, 4, 0.0, 0, 0.0, 60, 0.0, 1),
+    (1, 1, 7, 0.0, 2, 0.0, 3, 0.0, 1),
+    (1, 1, 3, 1.0, 2, 1.0, 4, 1.0, 0),
+    # inside an element whose class name says plainly that it stands beside the text: only a row of long texts overrules it
+    (0, 2, 1, 1.0, 0, 0.0, 1, 1.0, 0),
+    (0, 2, 9, 0.0, 2, 1.0, 70, 0.0, 0),
+    (0, 2, 30, 0.0, 60, 0.0, 80, 0.0, 0),
+    (0, 2, 45, 0.1, 4, 0.0, 30, 0.0, 0),
+    (0, 2, 95, 0.0, 12, 0.0, 40, 0.0, 0),
+    (1, 2, 3, 1.0, 50, 0.0, 2, 1.0, 0),
+    (1, 2, 8, 0.0, 90, 0.0, 85, 0.0, 0),
+    (1, 2, 40, 0.0, 70, 0.0, 65, 0.0, 0),
+    (1, 2, 60, 0.0, 5, 0.0, 12, 0.0, 0),
+    (0, 2, 1, 1.0, 1, 1.0, 45, 0.0, 0),
+    (0, 2, 2, 1.0, 2, 1.0, 90, 0.0, 0),
+    (0, 2, 5, 0.0, 1, 1.0, 60, 0.0, 0),
+    (1, 2, 2, 1.0, 3, 1.0, 80, 0.0, 0),
+    (0, 2, 240, 0.0, 150, 0.0, 180, 0.0, 1),
+    (1, 2, 210, 0.02, 190, 0.0, 160, 0.0, 1),
+    (1, 2, 220, 0.0, 6, 0.0, 230, 0.0, 1),
 )
 
 
@@ -136,27 +177,44 @@ class Block:
     words: int
     linked: int
     place: int  # SIDE, UNKNOWN or MAIN
+    named: int = UNNAMED  # or LAYOUT, BESIDE
 
     @property
     def link_density(self) -> float:
         return self.linked / self.words if self.words else 0.0
 
 
-def _place(name: str, rest: str, around: int) -> int:
-    """What an element says about its content; elements that say nothing pass on what is around them."""
-    if name in ("body", "html"):
-        return UNKNOWN
-    if name in _MAIN_ELEMENTS and around != SIDE:
-        around = MAIN
-    if name == "header" and around == MAIN:
-        return MAIN  # the headline of an article
-    if name in _SIDE_ELEMENTS:
+def _named(name: str) -> int:
+    """What one class name, id or role says about its element; ``SIDE`` for what is never main text."""
+    parts = {p.lower() for p in _NAME_PARTS.findall(name)}
+    if not parts & _SIDE_NAMES:
+        return UNNAMED
+    if parts & _STATE_NAMES:
+        return LAYOUT
+    if parts & _OWN_ARTICLES:
         return SIDE
+    return LAYOUT if parts & _TEXT_NAMES else BESIDE
+
+
+def _place(name: str, rest: str, around: tuple[int, int]) -> tuple[int, int]:
+    """What an element says about its content, by its kind and by its names; one that says nothing passes on what is around it."""
+    place, named = around
+    if name in ("body", "html"):
+        return UNKNOWN, UNNAMED
+    if place == SIDE:
+        return around
+    if name in _MAIN_ELEMENTS:
+        return MAIN, BESIDE if named == BESIDE else UNNAMED
+    if name in _SIDE_ELEMENTS and not (name == "header" and place == MAIN):  # an article's header holds its headline
+        return SIDE, named
     for values in _ATTRIBUTE.findall(rest) if "=" in rest else ():
-        parts = {p.lower() for p in _NAME_PARTS.findall("".join(values))}
-        if parts & _SIDE_NAMES and name not in _MAIN_ELEMENTS:
-            return SIDE if around == SIDE or parts & _OWN_ARTICLES else WRAPPER
-    return around
+        for one in "".join(values).split():
+            said = _named(one)
+            if said == SIDE:
+                return SIDE, named
+            if not (place == MAIN and one.lower() == "header"):
+                named = max(named, said)
+    return place, named
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -164,14 +222,14 @@ def text_blocks(html: str) -> list[Block]:
     blocks: list[Block] = []
     pieces: list[str] = []
     links: list[str] = []
-    open_elements: list[tuple[str, int]] = []
+    open_elements: list[tuple[str, tuple[int, int]]] = []
     silent, in_link, at = "", False, 0
 
     def end_block() -> None:
         words = unescape("".join(pieces)).split()
         if words:
-            place = max(SIDE, open_elements[-1][1]) if open_elements else UNKNOWN
-            blocks.append(Block(" ".join(words), len(words), min(len(words), len(unescape(" ".join(links)).split())), place))
+            place = open_elements[-1][1] if open_elements else (UNKNOWN, UNNAMED)
+            blocks.append(Block(" ".join(words), len(words), min(len(words), len(unescape(" ".join(links)).split())), *place))
         pieces.clear()
         links.clear()
 
@@ -211,7 +269,7 @@ def text_blocks(html: str) -> list[Block]:
             if name in _SELF_CLOSING and any(n == name for n, _ in open_elements[-3:]):
                 while open_elements.pop()[0] != name:
                     pass
-            around = open_elements[-1][1] if open_elements else UNKNOWN
+            around = open_elements[-1][1] if open_elements else (UNKNOWN, UNNAMED)
             place = _place(name, tag["rest"], around)
             if name in _INLINE and place != around:
                 end_block()
@@ -272,7 +330,7 @@ def main_text(html: str | None, tree: Node | None = None) -> str:
     edge = Block("", 0, 0, UNKNOWN)
     kept = []
     for before, b, after in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        row = (b.place, b.words, b.link_density, before.words, before.link_density, after.words, after.link_density)
+        row = (b.place, b.named, b.words, b.link_density, before.words, before.link_density, after.words, after.link_density)
         if tree.keeps(row):
             kept.append(b.text)
     return " ".join(kept)
