@@ -72,9 +72,19 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), p["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
+    def add_block(acc: Column, block: Column) -> Column:
+        spans = F.aggregate(block, F.struct(acc["at"].alias("at"), none.alias("spans")), add, lambda a: a["spans"])
+        end = F.aggregate(block, acc["at"], lambda at, p: at + p["skip"] + F.length(p["value"]))
+        return F.struct(end.alias("at"), F.concat(acc["spans"], spans).alias("spans"))
+
     # the text behind the last match comes without one
     matched = F.filter(pairs, lambda p: p["value"].isNotNull())
-    walked = F.aggregate(matched, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda a: a["spans"])
+    # adding to an array copies it, so many matches are gathered in blocks first; the outer array binds them, as
+    # a lambda evaluates what isn't its own variable for every element again
+    size = F.ceil(F.sqrt(F.size(found))).cast("int")
+    bound = F.array(F.struct(matched.alias("all"), size.alias("size")))
+    blocks = F.transform(bound, lambda m: F.transform(F.sequence(F.lit(1), F.size(m["all"]), m["size"]), lambda i: F.slice(m["all"], i, m["size"])))[0]
+    walked = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none.alias("spans")), add_block, lambda a: a["spans"])
     return F.when(F.size(found) > 0, walked).otherwise(none)
 
 
@@ -92,8 +102,7 @@ def _battery(strings: DataFrame) -> DataFrame:
     for _, holds, needs, symbols in reversed(ENCODINGS):
         alphabet = F.when(F.col("value").rlike(f"^{holds}$") & F.col("value").rlike(needs), symbols).otherwise(alphabet)
     rows = strings.withColumn("alphabet", alphabet).where("alphabet is not null")
-    url_safe = F.translate("value", "-_", "+/")
-    drawn = F.transform(F.sequence(F.lit(1), n), lambda i: F.instr(F.col("alphabet"), F.substring(url_safe, i, F.lit(1))).cast("double"))
+    drawn = F.transform(F.split(F.translate("value", "-_", "+/"), ""), lambda c: F.instr(F.col("alphabet"), c).cast("double"))
     rows = rows.withColumns({"n": n.cast("double"), "a": F.length("alphabet").cast("double"), "x": drawn})
     zero = F.lit(0.0)
     # squares of the symbols' counts
