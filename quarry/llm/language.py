@@ -12,7 +12,6 @@ its size depends on ``BUCKETS`` and the number of languages only.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,17 +26,22 @@ from quarry.llm.common import as_text, small_batches
 BUCKETS = 1 << 17
 #: Labelled documents of each language in the fit, and the longest text that goes into it.
 SAMPLE_ROWS, SAMPLE_CHARS = 300, 100_000
-#: More values than this in the language column are taken for an error.
+#: Characters in the whole fit, shared out evenly among the languages.
+SAMPLE_TOTAL = 200_000_000
+#: Of more languages than this, the most frequent ones are learned.
 MAX_LANGUAGES = 200
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # a-z and every byte of a multi-byte character belong to words
 _IN_WORD = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
 _POWERS = np.cumprod(np.full(64, 0x100000001B3, dtype=np.uint64))
 
 
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _slot(codes: np.ndarray, kind: int) -> np.ndarray:
     codes = codes.astype(np.uint64) * np.uint64(8) + np.uint64(kind)
     return ((codes * _SPREAD) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
@@ -136,7 +140,7 @@ class Model:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and score of each text; ``und`` and 0 without letters."""
-        known = [i for i, t in enumerate(texts) if t and self.languages and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and self.languages and _has_letter(t)]
         out = [(UNDETERMINED, 0.0)] * len(texts)
         for i, p in zip(known, self.label([texts[i] for i in known])):
             mean = p.mean(0)
@@ -152,7 +156,7 @@ def fit(texts: list[str], languages: list[str], epochs: int = 4, batch: int = 64
     """
     names = sorted(set(languages))
     model = Model(names, np.zeros((BUCKETS, len(names)), np.float32), np.zeros((len(names), len(names))))
-    lines = [(line, names.index(lang)) for text, lang in zip(texts, languages) for line in text.split("\n") if _LETTER.search(line)]
+    lines = [(line, names.index(lang)) for text, lang in zip(texts, languages) for line in text.split("\n") if _has_letter(line)]
     rng = np.random.default_rng(seed)
     squares, moved = np.full(model.weights.shape, 1e-6, np.float32), np.full(model.transitions.shape, 1e-6)
     for _ in range(epochs if len(names) > 1 else 0):
@@ -186,15 +190,15 @@ def fit_languages(docs: DataFrame, labelled: Column, id_col: str = "doc_id", tex
 
     The ids choose the sample but never enter the model. Rows without a
     language or text aren't used, nor are texts of more than ``SAMPLE_CHARS``
-    characters. Without any row the model knows no language.
+    characters; together they have about ``SAMPLE_TOTAL`` at most. Without any row the model knows no language.
     """
     rows = docs.where(labelled & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.length(text_col) <= SAMPLE_CHARS))
-    counts = {r[0]: r[1] for r in rows.groupBy(F.col(lang_col).cast("string")).count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    by_language = rows.groupBy(F.col(lang_col).cast("string").alias("lang")).agg(F.count(F.lit(1)).alias("n"), F.sum(F.length(text_col)).alias("chars"))
+    counts = by_language.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()
     if not counts:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0)))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, SAMPLE_ROWS / n))])
+    shares = {r["lang"]: min(1.0, SAMPLE_ROWS / r["n"], SAMPLE_TOTAL / len(counts) / max(r["chars"], 1)) for r in counts}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     chosen = rows.where(draw < share[F.col(lang_col).cast("string")]).select(F.col(text_col).alias("t"), F.col(lang_col).cast("string").alias("l"))
     sample = sorted(tuple(r) for r in chosen.limit(2 * SAMPLE_ROWS * len(counts)).collect())

@@ -121,15 +121,14 @@ def kept_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id", text
     """``docs`` with the bitmaps applied to the text, and the columns ``__lines`` and ``__dropped``.
 
     All columns of ``docs`` stay. A null text stays null; it counts as one
-    empty line. A text that loses all its lines becomes empty.
+    empty line. A text that loses all its lines becomes empty. Repeated rows
+    stay, each with its own text. An empty table gives an empty result.
     """
-    doc, content = document_key(id_col, text_col)
-    keyed = docs.withColumn("__doc", doc).withColumn("__content", content)
-    marks = bitmaps.select(
-        F.col("doc").alias("__doc"), F.col("content").alias("__content"), F.col("n_dropped").alias("__n"), F.col("keep").alias("__keep")
-    )
-    joined = keyed.join(marks, ["__doc", "__content"], "left")
-    lines = F.when(F.col(text_col).isNull(), 1).otherwise(F.size(F.split(F.col(text_col), "\n", -1))).cast("long")
-    text = F.when(F.col("__keep").isNull(), F.col(text_col)).otherwise(_kept_text(F.col(text_col), F.col("__keep")))
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return joined.select(*columns, lines.alias("__lines"), F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias("__dropped"))
+    # the row stays together, so that no column's name can clash
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *document_key(id_col, text_col))
+    joined = keyed.join(bitmaps.select("doc", "content", "n_dropped", "keep"), ["doc", "content"], "left")
+    whole = F.col("row")[text_col]
+    lines = F.when(whole.isNull(), 1).otherwise(F.size(F.split(whole, "\n", -1))).cast("long")
+    text = F.when(F.col("keep").isNull(), whole).otherwise(_kept_text(whole, F.col("keep")))
+    columns = [(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns]
+    return joined.select(*columns, lines.alias("__lines"), F.coalesce(F.col("n_dropped"), F.lit(0)).cast("long").alias("__dropped"))

@@ -76,3 +76,22 @@ def test_stages_take_empty_tables(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_language_stage_drops_other_languages_and_mixtures(spark):
+    words = {"en": "the and this that with from have are", "fr": "le les des une est dans avec pour", "de": "der die und ist nicht ein mit auf"}
+    rows = [(10 * i + j, f"{text} {text}", lang, "s", 0, 0.5) for j, (lang, text) in enumerate(words.items()) for i in range(1, 40)]
+    rows += [(1000, " ".join(words.values()), None, "s", 0, 0.5), (1001, "½ ² 3", None, "s", 0, 0.5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    kept = {r["doc_id"] for r in corpus_pipeline.with_language(spark, df, "").collect()}
+    assert kept == {r[0] for r in rows} - {1000, 1001}
+    french = corpus_pipeline.with_language(spark, df, "", languages=["fr"]).collect()
+    assert len(french) == 39 and {r["lang"] for r in french} == {"fr"}
+
+
+def test_columns_with_any_name_pass(spark, docs):
+    named = docs.withColumns({c: F.col("doc_id") + 1 for c in ("__doc", "__content", "__n", "__keep", "doc", "content", "row", "keep", "a.b")})
+    for stage in (corpus_pipeline.without_shared_lines, corpus_pipeline.without_near_duplicates):
+        kept = stage(spark, named, "")
+        assert kept.columns == named.columns
+        assert all(r["__doc"] == r["row"] == r["a.b"] == r["doc_id"] + 1 for r in kept.where("doc_id is not null").collect())
