@@ -46,8 +46,10 @@ STEP = 512
 BLOCK_IDS = 1 << 20
 BLOCKS_IN_FILE = 16
 
-#: How byte-level vocabularies split ASCII text before they merge bytes.
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Text of these characters is split here, as byte-level vocabularies do before they merge bytes; other text is left to the library.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_LATIN = re.compile(f"[\\x00-\\x7f{_LETTERS}]*")
+_PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+", re.ASCII)
 
 
 def _visible_bytes() -> dict[int, int]:
@@ -61,7 +63,7 @@ class _Encoder(WordEncoder):
     """The library's ids for whole texts, with those of words remembered.
 
     The library spends most of a short call outside its merges. Pieces of
-    ASCII words therefore go to its merges directly.
+    Latin words therefore go to its merges directly.
     """
 
     def __init__(self, described: str):
@@ -69,17 +71,23 @@ class _Encoder(WordEncoder):
         self.library = Tokenizer.from_str(described)
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.added_tokens = re.compile("|".join(map(re.escape, added))) if added else None
-        self.letters = _visible_bytes()
+        self.merged, self.letters = self.library.model.tokenize, _visible_bytes()
+        self.space = chr(self.letters[ord(" ")])
 
     def _whole(self, text: str) -> bytes:
         ids = self.library.encode(text, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
+    def _shown(self, piece: str) -> str:
+        """A piece in the vocabulary's letters, one for each byte."""
+        if piece.isascii() and piece.isprintable():
+            return piece.replace(" ", self.space)
+        return piece.encode().decode("latin-1").translate(self.letters)
+
     def _ids(self, text: str) -> bytes:
-        if not text.isascii():
+        if not _LATIN.fullmatch(text):
             return self._whole(text)
-        merged = self.library.model.tokenize
-        ids = [t.id for piece in _ASCII_PIECES.findall(text) for t in merged(piece.translate(self.letters))]
+        ids = [t.id for piece in _PIECES.findall(text) for t in self.merged(self._shown(piece))]
         return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:

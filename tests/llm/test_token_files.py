@@ -32,7 +32,7 @@ def test_files_hold_the_librarys_ids_in_order(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "BLOCKS_IN_FILE", 1)
     texts = {
         3: "It's  two spaces,\n\n a  tab\t and 12 words we'll split. ", -7: "", 12: "ein süßer Käse – <|endoftext|> behind", 5: " x" * 3000,
-        8: "a\x1cb \x85 c\x00d \x7f", 9: "don't 'tis 'S rock'n'roll ... !!", 40: "z" * 5000, 41: " ", 42: "日本 語", 2**40: "last\n",
+        8: "a\x1cb \x85 c\x00d \x7f", 9: "don't 'tis 'S rock'n'roll ... !!", 40: "z" * 5000, 41: " ", 42: "日本 語", 43: "Œuvre × 3÷1 ²½ naïve\x7fÿ ǀx it’s l'été", 44: "Ünter'll\x1d d'or 'Re 7Ж", 2**40: "last\n",
     }
     rows = [*texts.items(), (None, None), (3, texts[3])]
     docs = spark.createDataFrame([(i, t, "other", 0) for i, t in rows], "doc_id long, text string, ids string, start int").repartition(5)
