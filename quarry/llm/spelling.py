@@ -62,7 +62,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _with_letters(words: DataFrame) -> DataFrame:
-    """Add the hash of each part of a word's letter vector, their sum, and the vector folded into 64 bits."""
+    """Add the hash of each part of a word's letter vector, and the vector folded into 32 bits."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dimensions: dict[tuple[str, int], tuple[int, int, int]] = {}
@@ -75,7 +75,7 @@ def _with_letters(words: DataFrame) -> DataFrame:
                     one = letter, times[letter]
                     if one not in dimensions:
                         h = xxhash.xxh3_64_intdigest(f"{one[1]}{letter}".encode())
-                        dimensions[one] = h, h % PARTS, 1 << (h >> 58)
+                        dimensions[one] = h, h % PARTS, 1 << (h >> 59)
                     h, part, bit = dimensions[one]
                     parts[part] += h
                     bits |= bit
@@ -93,7 +93,9 @@ def _signatures() -> Column:
 
     def signature(side: int, gone: tuple[int, ...], n: Column) -> Column:
         left = [F.col("parts")[i] for i in range(PARTS) if i not in gone]
-        return F.struct(F.lit(side).cast("byte").alias("side"), F.xxhash64(F.lit(PARTS * gone[0] + gone[-1]), n, *left).alias("key"))
+        # 40 bits tell enough signatures apart and take less room in shuffles
+        key = F.shiftrightunsigned(F.xxhash64(F.lit(PARTS * gone[0] + gone[-1]), n, *left), 24)
+        return F.struct(F.lit(side).cast("byte").alias("side"), key.alias("key"))
 
     replaced = [signature(0, gone, length) for gone in itertools.combinations(range(PARTS), 2)]
     inserted = [signature(side, (gone,), length - (side - 1)) for gone in range(PARTS) for side in (1, 2)]
@@ -101,12 +103,13 @@ def _signatures() -> Column:
 
 
 def _joined(rows: DataFrame, key: str, pairs: Column) -> DataFrame:
-    """Both directions of the pairs of words that share ``key`` and are one edit apart."""
+    """The pairs of words that share ``key`` and are one edit apart: ``word, n, near, near_n``, the smaller word first."""
     a, b = rows.alias("a"), rows.alias("b")
     near = F.levenshtein(F.col("a.word"), F.col("b.word"), 1) == 1
     found = a.join(b, (F.col(f"a.{key}") == F.col(f"b.{key}")) & pairs & near)
-    both = [F.struct(F.col(f"{x}.word").alias("word"), F.col(f"{y}.word").alias("near"), F.col(f"{y}.n").alias("near_n")) for x, y in ("ab", "ba")]
-    return found.select(F.explode(F.array(*both)).alias("p")).select("p.*")
+    one, other = (F.struct(f"{x}.word", f"{x}.n") for x in "ab")
+    found = found.select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+    return found.select("one.*", F.col("other.word").alias("near"), F.col("other.n").alias("near_n"))
 
 
 def _by_gaps(words: DataFrame) -> DataFrame:
@@ -133,14 +136,19 @@ def near_words(words: DataFrame, bucket: int = BUCKET) -> DataFrame:
     lettered = stored(_with_letters(words))
     signed = lettered.select("word", "n", "bits", F.explode(_signatures()).alias("s")).select("word", "n", "bits", "s.*")
     large = stored(signed.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > bucket).select("key"))
-    one_length = (F.col("a.side") == 0) & (F.col("a.word") < F.col("b.word"))
-    two_lengths = (F.col("a.side") == 1) & (F.col("b.side") == 2)
-    close = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2
     # a few megabytes of signatures are much work, so they don't shrink to a few tasks by size
-    dealt = signed.join(large, "key", "left_anti").repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
-    found = _joined(dealt, "key", (one_length | two_lengths) & close)
-    crowded = signed.join(large, "key", "left_semi").select("word", "n").distinct()
-    return found.unionByName(_by_gaps(crowded)).distinct()
+    dealt = signed.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    # one expression over both sides can't filter either of them before the shuffle, so they share it
+    sides = F.col("a.side") * 3 + F.col("b.side")
+    fit = ((sides == 0) & (F.col("a.word") < F.col("b.word"))) | (sides == 5)
+    fit &= F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2
+    if large.isEmpty():
+        pairs = _joined(dealt, "key", fit)
+    else:
+        crowded = dealt.join(large, "key", "left_semi").select("word", "n").distinct()
+        pairs = _joined(dealt.join(large, "key", "left_anti"), "key", fit).unionByName(_by_gaps(crowded))
+    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    return pairs.distinct().select(F.explode(both).alias("p")).select("p.*")
 
 
 def spelling_variants(docs: DataFrame, min_letters: int = 5, min_count: int = 3, times: float = 2, text_col: str = "text") -> DataFrame:
