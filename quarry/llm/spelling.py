@@ -62,7 +62,7 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _with_letters(words: DataFrame) -> DataFrame:
-    """Add the hash of each part of a word's letter vector, and the vector folded into 32 bits."""
+    """Add the hash of each part of a word's letter vector, and the vector folded into 64 bits."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dimensions: dict[tuple[str, int], tuple[int, int, int]] = {}
@@ -75,7 +75,7 @@ def _with_letters(words: DataFrame) -> DataFrame:
                     one = letter, times[letter]
                     if one not in dimensions:
                         h = xxhash.xxh3_64_intdigest(f"{one[1]}{letter}".encode())
-                        dimensions[one] = h, h % PARTS, 1 << (h >> 59)
+                        dimensions[one] = h, h % PARTS, 1 << (h >> 58)
                     h, part, bit = dimensions[one]
                     parts[part] += h
                     bits |= bit
@@ -140,8 +140,8 @@ def near_words(words: DataFrame, bucket: int = BUCKET) -> DataFrame:
     dealt = signed.repartition(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
     # one expression over both sides can't filter either of them before the shuffle, so they share it
     sides = F.col("a.side") * 3 + F.col("b.side")
-    fit = ((sides == 0) & (F.col("a.word") < F.col("b.word"))) | (sides == 5)
-    fit &= F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2
+    fit = (sides % 5 == 0) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2)
+    fit &= (sides == 5) | (F.col("a.word") < F.col("b.word"))
     if large.isEmpty():
         pairs = _joined(dealt, "key", fit)
     else:
