@@ -83,8 +83,9 @@ def test_language_stage_drops_other_languages_and_mixtures(spark):
     rows = [(10 * i + j, f"{text} {text}", lang, "s", 0, 0.5) for j, (lang, text) in enumerate(words.items()) for i in range(1, 40)]
     rows += [(1000, " ".join(words.values()), None, "s", 0, 0.5), (1001, "½ ² 3", None, "s", 0, 0.5)]
     df = spark.createDataFrame(rows, SCHEMA)
-    kept = {r["doc_id"] for r in corpus_pipeline.with_language(spark, df, "").collect()}
-    assert kept == {r[0] for r in rows} - {1000, 1001}
+    for share, gone in ((0.0, {1001}), (0.5, {1000, 1001})):
+        kept = {r["doc_id"] for r in corpus_pipeline.with_language(spark, df, "", least_share=share).collect()}
+        assert kept == {r[0] for r in rows} - gone
     french = corpus_pipeline.with_language(spark, df, "", languages=["fr"]).collect()
     assert len(french) == 39 and {r["lang"] for r in french} == {"fr"}
 
