@@ -20,22 +20,19 @@ from quarry.session import fresh_name, store_path
 from quarry.sources.tables import read_table
 
 
-#: A document stays if one language holds at least this share of its words.
-LEAST_SHARE = 0.5
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each row with its key. The row stays together, so that no column's name can clash."""
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *document_key())
 
 
 def with_language(
-    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None, least_share: float = LEAST_SHARE
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None, least_share: float = 0.0
 ) -> DataFrame:
     """Keep the documents that are written in one of ``languages``, by default in any that the labelled ones teach.
 
-    Documents without text or letters go, and so do those in which no language
-    reaches ``least_share`` of the words. Repeated rows fare alike. If no
+    Documents without text or letters go. With ``least_share``, so do those in
+    which no language reaches that mean probability over the words; clean texts
+    may score below 0.5, so none go by default. Repeated rows fare alike. If no
     document has a language to learn from, all that hold a letter stay.
     """
     model = language.fit_languages(docs, F.lit(True))
