@@ -32,7 +32,7 @@ from quarry.operators.prep import MeanFill, Standardize
 from quarry.operators.sampling import split_parts
 from quarry.operators.scoring import predictions, score_saved_model
 from quarry.plans.common import FEATURES_7, observations, observations_with_row_id
-from quarry.session import store_path
+from quarry.session import side_by_side, store_path
 from quarry.sources import store
 from quarry.sources.tables import input_fingerprint, read_table, table_path
 
@@ -294,22 +294,21 @@ def score_all_saved_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model of every savable kind, load each again by its id, and score new records.
 
     ``before_save`` is the prediction of the fitted model that was never
-    stored, so a kind that comes back changed shows at once. The scored rows
-    are stored by their key.
+    stored, so a kind that comes back changed shows at once. The models are
+    fitted several at a time. The scored rows are stored by their key.
     """
     obs = observations_with_row_id(spark, data_dir)
     new = read_table(spark, data_dir, "new_observations").withColumn("record_id", F.col("obs_id"))
     docs = read_table(spark, data_dir, "doc_terms").withColumn("record_id", F.col("doc_id"))
     pairs = read_table(spark, data_dir, "ratings").select("user_id", "item_id").distinct().withColumn("record_id", F.col("user_id").cast("long"))
+
+    def fitted(kind: str) -> PipelineModel:
+        return train_evaluate_score(spark, obs, kind, **SUPERVISED[kind])[0] if kind in SUPERVISED else _fit_unsupervised(spark, data_dir, kind)
+
     parts = []
-    for kind in SAVABLE_KINDS:
-        if kind in SUPERVISED:
-            fitted, _, _ = train_evaluate_score(spark, obs, kind, **SUPERVISED[kind])
-            records = new
-        else:
-            fitted = _fit_unsupervised(spark, data_dir, kind)
-            records = pairs if kind == "als_ratings" else docs
-        before = predictions(fitted, kind, records).withColumnRenamed("prediction", "before_save")
+    for kind, model in zip(SAVABLE_KINDS, side_by_side(spark, fitted, SAVABLE_KINDS)):
+        records = new if kind in SUPERVISED else pairs if kind == "als_ratings" else docs
+        before = predictions(model, kind, records).withColumnRenamed("prediction", "before_save")
         item = F.col("item_id") if kind == "als_ratings" else F.lit(0)
         parts.append(
             score_saved_model(spark, kind, before)

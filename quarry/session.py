@@ -11,10 +11,16 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 STORE_CONF = "quarry.store.dir"
+#: Independent jobs that are submitted at a time; each holds its own rows in memory.
+AT_ONCE = 6
 
 
 def build_session(master: str = "local[*]", app: str = "quarry", partitions: int = 8) -> SparkSession:
@@ -68,3 +74,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_name(prefix: str) -> str:
     """A unique folder name for one write."""
     return f"{prefix}{uuid.uuid4().hex}"
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Any], Any], items: Iterable) -> list:
+    """``work`` on each item, several at a time, so that small independent jobs share the cluster instead of queueing.
+
+    Results come in the order of the items. The first error is raised once the running jobs have ended; jobs not yet
+    started are then left out.
+    """
+    shared_dir(spark)  # a local session settles on its folder before the jobs ask for it
+    with ThreadPoolExecutor(max_workers=AT_ONCE) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        try:
+            return [job.result() for job in jobs]
+        except BaseException:
+            pool.shutdown(wait=False, cancel_futures=True)
+            raise

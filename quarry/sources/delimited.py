@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.store import write_version
-from quarry.session import store_path
+from quarry.session import side_by_side, store_path
 
 BOM = "﻿"
 NUMERIC_TYPES = {"int": "int", "long": "bigint", "double": "double"}
@@ -103,11 +103,14 @@ def write_datasets(spark: SparkSession, parsed: DataFrame, registry: DataFrame,
     """
     lines_path = write_version(parsed, posixpath.join(root, "lines"), partition_by=["dataset_id", "status"])
     lines = spark.read.schema(parsed.schema).parquet(lines_path)  # else folder names decide the types
-    # the registry is metadata (one row per dataset); each dataset's typed table is its own write
-    for e in registry.select("dataset_id", "dataset_name", "col_names", "col_types").collect():
+
+    def write_one(e: Row) -> None:
         mine = lines.where(F.col("dataset_id") == e["dataset_id"])
         table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
         write_version(table, posixpath.join(root, "datasets", str(e["dataset_id"])))
+
+    # the registry is metadata (one row per dataset); each dataset's typed table is its own write
+    side_by_side(spark, write_one, registry.select("dataset_id", "col_names", "col_types").collect())
     write_version(lines.where(F.col("status") != "ok"), posixpath.join(root, "quarantine"))
     counts = lines.groupBy("dataset_id").agg(
         F.count_if(F.col("status") == "ok").alias("rows"), F.count_if(F.col("status") != "ok").alias("quarantined")

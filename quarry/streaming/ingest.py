@@ -18,11 +18,11 @@ from __future__ import annotations
 import hashlib
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from quarry.session import fresh_name, store_path
+from quarry.session import fresh_name, side_by_side, store_path
 from quarry.sources.delimited import PARSED_COLUMNS, parse_lines, typed_rows
 from quarry.sources.store import read_current, write_version
 from quarry.sources.tables import input_files
@@ -92,10 +92,13 @@ def start_ingest(spark: SparkSession, source: str, registry: DataFrame, root: st
             part = f"batch={batch_id:012d}"
             parsed.write.mode("overwrite").parquet(posixpath.join(root, "lines", part))
             parsed.where(F.col("status") != "ok").write.mode("overwrite").parquet(posixpath.join(root, "quarantine", part))
-            for e in reg:
+
+            def write_one(e: Row) -> None:
                 mine = parsed.where(F.col("dataset_id") == e["dataset_id"])
                 table = typed_rows(mine, e["col_names"].split(","), e["col_types"].split(","))
                 table.write.mode("overwrite").parquet(posixpath.join(root, "datasets", str(e["dataset_id"]), part))
+
+            side_by_side(batch.sparkSession, write_one, reg)
         finally:
             parsed.unpersist()
             fresh.unpersist()
