@@ -191,7 +191,9 @@ def find_leaks(
     than ``SEGMENT``, with up to ``edits`` changed characters for each of its
     characters. So every quote of ``SEGMENT + STRIDE`` bytes is found.
     Null and empty texts match nothing on either side, nor do benchmark texts
-    shorter than ``Q`` bytes. A benchmark text without an id is item -1.
+    shorter than ``Q`` bytes; in one of under 32 bytes, edits that leave no
+    ``Q`` bytes in a row whole go unseen. A benchmark text without an id is
+    item -1.
     """
     found = None
     for items in _blocks(benchmark, item_col, text_col):
