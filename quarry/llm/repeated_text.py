@@ -37,6 +37,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.ranks import with_position
 from quarry.llm.common import as_bytes, document_key, small_batches, stored
 
 LENGTH = 400
@@ -314,19 +315,20 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
     shared = stored(all_anchors.join(shared, "gram"))
     place = F.struct("doc", "content", "first", "last", "anchor")
     kinds = stored(shared.groupBy("gram", "f1", "f2").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("place")))
-    many = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")))
-    kinds = stored(kinds.join(many, "gram"))
 
     whole = kinds.where("copies > 1").select("gram", "f1", "f2")
     whole = shared.join(whole, ["gram", "f1", "f2"]).select("doc", "content", F.array(F.struct("first", "last")).alias("runs"))
 
     # one of each kind, wherever a stretch isn't repeated as a whole but shares its anchor
-    open_ = kinds.where("kinds > 1 and fewest = 1").select("place.*", "gram", "kinds")
-    by_doc = open_.groupBy("doc", "content").agg(F.collect_list(F.struct("first", "last", "anchor", "gram", "kinds")).alias("stretches"))
+    many = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("copies").alias("fewest")).where("kinds > 1 and fewest = 1")
+    # dealt out in turn, the largest first, so that no task gets several large groups while others have none
+    turns = with_position(many.select("gram", "kinds"), [-F.col("kinds")], name="turn")
+    open_ = kinds.join(turns, "gram").select("place.*", "gram", "kinds", "turn")
+    by_doc = open_.groupBy("doc", "content").agg(F.collect_list(F.struct("first", "last", "anchor", "gram", "kinds", "turn")).alias("stretches"))
     cut = texts.join(by_doc, ["doc", "content"]).select("doc", "content", F.col("text").cast("binary").alias("text"), F.explode("stretches").alias("s"))
     cut = stored(cut.select("doc", "content", "s.*", F.substring("text", F.col("s.first") + 1, F.col("s.last") - F.col("s.first") + length).alias("stretch")))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = cut.where(F.col("kinds") <= SORTED).repartition(n, "gram").sortWithinPartitions("gram")
+    few = cut.where(F.col("kinds") <= SORTED).repartitionById(n, F.pmod("turn", F.lit(n)).cast("int")).sortWithinPartitions("gram")
     runs_type = "doc long, content long, runs array<struct<first:int,last:int>>"
     found = few.mapInPandas(_sort_groups(length), runs_type).unionByName(_count_windows(cut.where(F.col("kinds") > SORTED), length)).unionByName(whole)
     return found.groupBy("doc", "content").agg(F.flatten(F.collect_list("runs")).alias("runs"))
