@@ -268,7 +268,10 @@ REGRESSORS = ("linear_regression", "decision_tree_regressor", "random_forest_reg
 
 
 def fit_supervised(df: DataFrame, kind: str, features: Sequence[str], label: str, **params) -> PipelineModel:
-    """Fit one supervised learner on the rows with a label and every feature."""
+    """Fit one supervised learner on the rows with a label and every feature.
+
+    A ``df`` that the caller persisted is read as it is, not held a second time.
+    """
     rows = complete_rows(df, [label, *features])
     if kind == "naive_bayes":
         lows = rows.agg(*[F.min(c).alias(c) for c in features]).first()
@@ -284,15 +287,15 @@ def fit_supervised(df: DataFrame, kind: str, features: Sequence[str], label: str
         return PipelineModel(stages=[learned])
     if kind == "isotonic_regression":
         return _wrap(features, fit_isotonic(rows, features[0], label, FEATURES, params.get("isotonic", True)))
-    # iterative learners read the training rows many times: keep the assembled rows for the fit only
-    assembled = (
-        CompleteRowAssembler(inputCols=list(features)).transform(rows).select(FEATURES, label)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    assembled = CompleteRowAssembler(inputCols=list(features)).transform(rows).select(FEATURES, label)
+    held = df.storageLevel.useMemory or df.storageLevel.useDisk
+    if not held:  # iterative learners read the training rows many times: keep the assembled rows for the fit only
+        assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = _estimator(kind, label, params).fit(assembled)
     finally:
-        assembled.unpersist()
+        if not held:
+            assembled.unpersist()
     return _wrap(features, model)
 
 

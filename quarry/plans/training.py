@@ -360,29 +360,39 @@ COMPARED = [
 ]
 
 
+def _compared_predictions(models: dict[str, PipelineModel], test: DataFrame) -> DataFrame:
+    """``model_kind, label, prediction`` of every model for every row, from one reading of ``test``."""
+    rows = test.select("label", *FEATURES_7)
+    for kind, model in models.items():
+        rows = model.transform(rows).withColumnRenamed("prediction", kind)
+    told = F.explode(F.array(*[F.struct(F.lit(k).alias("model_kind"), F.col(k).alias("prediction")) for k in models])).alias("told")
+    return rows.select("label", told).select("told.model_kind", "label", "told.prediction")
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every binary classifier on one shared 70/30 split, compared on the held-out part.
 
-    The training part is persisted once and the six learners are fitted from
-    concurrent driver threads, so their Spark jobs share the cluster instead
-    of queueing one model after another.
+    The training part is persisted once, with only the columns that the
+    learners read, and the six are fitted from concurrent driver threads, so
+    their Spark jobs share the cluster instead of queueing one model after
+    another. The held-out part is read once for all models and metrics.
     """
     obs = complete_rows(observations_with_row_id(spark, data_dir), ["label", *FEATURES_7])
     train, test = split_parts(obs, 0.7, seed=11)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.select("label", *FEATURES_7).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with ThreadPoolExecutor(max_workers=len(COMPARED)) as pool:
-            models = list(pool.map(lambda c: fit_supervised(train, c[0], c[1], "label", num_classes=2, **c[2]), COMPARED))
+            fitted = list(pool.map(lambda c: fit_supervised(train, c[0], c[1], "label", num_classes=2, **c[2]), COMPARED))
     finally:
         train.unpersist()
-    parts = [m.transform(test).select("label", "prediction", F.lit(c[0]).alias("model_kind")) for m, c in zip(models, COMPARED)]
-    scored = reduce(DataFrame.unionByName, parts)
-    held = metrics.binary_metrics(scored, group="model_kind")
-    acc = metrics.accuracy(scored, group="model_kind")
-    result = held.join(acc, "model_kind").select(
-        "model_kind", F.col("rows").alias("held_out_rows"), "accuracy", "roc_area", "pr_area"
-    ).collect()
-    for (kind, _, _), model in zip(COMPARED, models):
-        found = [r.asDict() for r in result if r["model_kind"] == kind]
+    models = {c[0]: m for c, m in zip(COMPARED, fitted)}
+    result = []
+    for c in metrics.confusion_counts(_compared_predictions(models, test), group="model_kind").collect():
+        areas = metrics.areas_of(c["tp"], c["fp"], c["fn"], c["tn"])
+        right = (c["tp"] + c["tn"]) / areas["rows"]
+        result.append((c["model_kind"], areas["rows"], right, areas["roc_area"], areas["pr_area"]))
+    names = ["model_kind", "held_out_rows", "accuracy", "roc_area", "pr_area"]
+    for kind, model in models.items():
+        found = [dict(zip(names, r)) for r in result if r[0] == kind]
         save_model(spark, f"compare_{kind}", kind, model, found[0] if found else {})
     return spark.createDataFrame(result, "model_kind string, held_out_rows bigint, accuracy double, roc_area double, pr_area double")

@@ -215,3 +215,19 @@ def test_compare_classifiers_on_one_split(spark, sf001):
             assert 0.0 <= row[c] <= 1.0
         if kind != "naive_bayes":
             assert row["accuracy"] >= 0.66, kind
+
+
+def test_compare_classifiers_holds_and_reads_rows_once(spark, tiny, monkeypatch):
+    frame, held, scored = type(spark.range(1)), [], []
+    persist, counts = frame.persist, training.metrics.confusion_counts
+    monkeypatch.setattr(frame, "persist", lambda self, *a: held.append(self.columns) or persist(self, *a))
+    monkeypatch.setattr(training.metrics, "confusion_counts", lambda df, *a, **b: scored.append(df) or counts(df, *a, **b))
+    training.compare_classifiers(spark, tiny)
+    # the shared training rows, and the margins' own columns of the support vector machine
+    assert sorted(map(len, held)) == [5, 8]
+
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("parquet")
+
+    (df,) = scored
+    assert scans(df) == scans(training.observations_with_row_id(spark, tiny))
