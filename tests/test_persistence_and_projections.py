@@ -65,6 +65,9 @@ def test_saved_model_scores_like_the_fitted_one(spark, tiny, model_id, monkeypat
     b = before.transform(data).toPandas()
     out = [c for c in a.columns if c in ("prediction", "topicDistribution", "probability")]
     assert out
+    if kind == "als_ratings":  # factors are joined to the pairs, which leaves the order of rows open
+        pair = ["user_id", "item_id"]
+        a, b, out = a.sort_values(pair), b.sort_values(pair), [*pair, *out]
     for c in out:
         left, right = a[c].tolist(), b[c].tolist()
         assert [str(x) for x in left] == [str(x) for x in right]
